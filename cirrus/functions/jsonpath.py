@@ -16,21 +16,20 @@ def node(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
 
+# Leading word of ``schema_of_variant`` -> JSON type; any other numeric type is "number".
+_KINDS = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean",
+          "VOID": "null", "BIGINT": "integer"}
+_KIND_MAP = F.create_map(*[F.lit(x) for kv in _KINDS.items() for x in kv])
+
+
 def json_kind(v: Column) -> Column:
     """JSON type of a variant: object, array, string, boolean, null, integer or number.
 
     An integer is a number written without fraction or exponent; SQL NULL (absent)
-    stays NULL.
+    stays NULL. The variant's schema is derived once per value.
     """
-    s = F.schema_of_variant(v)
-    return (F.when(v.isNull(), F.lit(None).cast("string"))
-            .when(s.startswith("OBJECT"), F.lit("object"))
-            .when(s.startswith("ARRAY"), F.lit("array"))
-            .when(s == "STRING", F.lit("string"))
-            .when(s == "BOOLEAN", F.lit("boolean"))
-            .when(s == "VOID", F.lit("null"))
-            .when(s == "BIGINT", F.lit("integer"))
-            .otherwise(F.lit("number")))
+    head = F.regexp_extract(F.schema_of_variant(v), "^[A-Z]+", 0)
+    return F.when(v.isNotNull(), F.coalesce(F.element_at(_KIND_MAP, head), F.lit("number")))
 
 
 def is_number_kind(kind: Column) -> Column:

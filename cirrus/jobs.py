@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cirrus.functions.calendar import utc_date
-from cirrus.operators import marts, quality, rolling, staging, versions
-from cirrus.sources.tables import read_raw, read_responses
+from cirrus.operators import backfill, climate, coverage, marts, quality, rolling, staging, versions
+from cirrus.sources import records, responses
+from cirrus.sources.tables import read_pending, read_raw, read_responses, read_stations
 
 # Run clock used when a job is not given one: the instant the jobs treat as "now".
 DEFAULT_NOW = dt.datetime(2027, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -25,6 +26,14 @@ def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.enriched_observations(read_raw(spark, data_dir))
 
 
+def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging.staged_observations(read_raw(spark, data_dir))
+
+
+def _cursor(spark: SparkSession, data_dir: str, now) -> DataFrame:
+    return backfill.backfill_cursor(read_stations(spark, data_dir), read_raw(spark, data_dir), now)
+
+
 # --- scans -------------------------------------------------------------------------
 
 def raw_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,4 +119,126 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.raw_column_profile(read_raw(spark, data_dir))
 
 
+# --- responses and records ---------------------------------------------------------
+
+def flatten_responses(spark: SparkSession, data_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    """Accepted landed responses as typed observation rows, keyed by response."""
+    return responses.flatten_responses(read_responses(spark, data_dir), now)
+
+
+def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.rejected_responses(read_responses(spark, data_dir))
+
+
+def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.reject_reason_counts(read_responses(spark, data_dir))
+
+
+def response_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.response_status_summary(read_responses(spark, data_dir))
+
+
+def pending_batch_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.pending_batch_check(read_pending(spark, data_dir))
+
+
+# --- backfill ----------------------------------------------------------------------
+
+def oldest_stored_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backfill.oldest_stored_date(read_raw(spark, data_dir))
+
+
+def backfill_cursor(spark: SparkSession, data_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    return _cursor(spark, data_dir, now)
+
+
+def backfill_calendar(spark: SparkSession, data_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    return backfill.backfill_calendar(_cursor(spark, data_dir, now))
+
+
+def backfill_progress(spark: SparkSession, data_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    return backfill.backfill_progress(_cursor(spark, data_dir, now))
+
+
+def backfill_batch(spark: SparkSession, data_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    calendar = backfill.backfill_calendar(_cursor(spark, data_dir, now))
+    return backfill.backfill_batch(calendar, read_responses(spark, data_dir), now)
+
+
+def retry_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backfill.retry_candidates(read_responses(spark, data_dir), read_raw(spark, data_dir))
+
+
+# --- coverage ----------------------------------------------------------------------
+
+def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.station_coverage(read_raw(spark, data_dir))
+
+
+def missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.missing_days(read_raw(spark, data_dir))
+
+
+def gap_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.gap_spans(read_raw(spark, data_dir))
+
+
+def monthly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.monthly_completeness(read_raw(spark, data_dir))
+
+
+def daily_series_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.daily_series_filled(_staged(spark, data_dir))
+
+
+def gap_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.gap_interpolation(_staged(spark, data_dir))
+
+
+# --- climate -----------------------------------------------------------------------
+
+def climatology_normals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.climatology_normals(_staged(spark, data_dir))
+
+
+def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.temperature_anomalies(_staged(spark, data_dir))
+
+
+def year_over_year_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.year_over_year_monthly(_staged(spark, data_dir))
+
+
+def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.wind_rose(_enriched(spark, data_dir))
+
+
+def condition_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.condition_transitions(_staged(spark, data_dir))
+
+
+def condition_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.condition_vocabulary(read_raw(spark, data_dir))
+
+
+def top_wettest_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.top_wettest_days(_staged(spark, data_dir))
+
+
+def rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.rain_spells(_staged(spark, data_dir))
+
+
+def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.approx_temperature_quantiles(_staged(spark, data_dir))
+
+
+def approx_distinct_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.approx_distinct_days(read_raw(spark, data_dir))
+
+
+def country_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.country_monthly_stats(_staged(spark, data_dir), read_stations(spark, data_dir))
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("dt", "F", "DataFrame", "SparkSession")]
