@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 from cirrus.functions.calendar import utc_date
 from cirrus.operators import backfill, climate, coverage, marts, quality, rolling, staging, versions
 from cirrus.sources import records, responses
-from cirrus.sources.tables import read_pending, read_raw, read_responses, read_stations
+from cirrus.plans import export, loading, refresh, views
+from cirrus.plans.storage import ObservationLog
+from cirrus.schemas import RAW_SCHEMA, STAGED_COLUMNS
+from cirrus.session import work_folder
+from cirrus.sources.tables import read_pending, read_raw, read_responses, read_stations, table_path
 
 # Run clock used when a job is not given one: the instant the jobs treat as "now".
 DEFAULT_NOW = dt.datetime(2027, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -241,4 +245,54 @@ def country_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.country_monthly_stats(_staged(spark, data_dir), read_stations(spark, data_dir))
 
 
+# --- plans that write --------------------------------------------------------------
+
+def _log(spark: SparkSession, data_dir: str, work: str) -> ObservationLog:
+    """The observation log: the stored table plus batches committed by this library."""
+    return ObservationLog(spark, f"{work}/weather_raw", RAW_SCHEMA,
+                          base_paths=[table_path(data_dir, "weather_raw")])
+
+
+def typed_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every fully valid landed file into the log; returns the loaded typed rows."""
+    work = work_folder(spark, "typed_json_load")
+    result = loading.load_pending_files(spark, read_pending(spark, data_dir),
+                                        _log(spark, data_dir, work), work)
+    return result.rows
+
+
+def backfill_run(spark: SparkSession, data_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    """One backfill run for every station, appended to the log; per-station report."""
+    work = work_folder(spark, "backfill_run")
+    result = loading.run_backfill(spark, read_stations(spark, data_dir), _log(spark, data_dir, work),
+                                  read_responses(spark, data_dir), f"{work}/quarantine", now)
+    return result.report
+
+
+def layered_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the seven views over the log and list them."""
+    return views.publish_views(spark, read_raw(spark, data_dir))
+
+
+def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source tests, then the seven tables rebuilt from one snapshot; row counts."""
+    work = work_folder(spark, "refresh_marts")
+    _, counts = refresh.refresh_marts(spark, read_raw(spark, data_dir), f"{work}/warehouse")
+    return counts
+
+
+def raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log rewritten without exact repeats, published as a new version."""
+    work = work_folder(spark, "raw_compaction")
+    return export.compact_log(spark, read_raw(spark, data_dir), f"{work}/weather_raw")
+
+
+def staged_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows exported by station and year, read back from the folder."""
+    work = work_folder(spark, "staged_export")
+    staged = _staged(spark, data_dir)
+    export.export_staged(staged, f"{work}/staged")
+    return export.read_export(spark, f"{work}/staged", staged.schema).select(*STAGED_COLUMNS)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("dt", "F", "DataFrame", "SparkSession")]

@@ -1,0 +1,74 @@
+"""Keyed tables updated in place: only the hash buckets a batch touches are rewritten.
+
+A keyed table is a set of bucket folders (``bucket = pmod(xxhash64(keys), n)``) listed
+by a manifest. An upsert reads the current folders of the buckets the batch touches,
+merges their rows with the batch, writes the touched buckets to a new folder in one job,
+and then publishes a new manifest (a numbered file created only if absent). Readers
+follow the newest manifest, so they see the table before or after an upsert, never a
+mix; a stopped upsert leaves the previous table readable and can be rerun. Upserts are
+idempotent when ``merge`` is (such as "keep the best version of each key").
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from cirrus.plans.storage import FileSystem
+
+
+def bucket_of(keys: list[str], buckets: int):
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, table_dir: str, schema: T.StructType,
+                 keys: list[str], buckets: int = 64):
+        self.spark, self.dir, self.schema = spark, table_dir.rstrip("/"), schema
+        self.keys, self.buckets = keys, buckets
+        self.fs = FileSystem(spark, self.dir)
+
+    def _manifest(self) -> tuple[int, dict[str, str]]:
+        names = [n for n in self.fs.children(f"{self.dir}/_manifest") if n.isdigit()]
+        if not names:
+            return -1, {}
+        seq = max(int(n) for n in names)
+        return seq, json.loads(self.fs.read_text(f"{self.dir}/_manifest/{seq:010d}"))
+
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def read(self) -> DataFrame:
+        _, buckets = self._manifest()
+        return self._read_paths([f"{self.dir}/{folder}/bucket={b}" for b, folder in sorted(buckets.items())])
+
+    def upsert(self, batch: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+        seq, current = self._manifest()
+        batch = batch.select(*self.schema.fieldNames())
+        touched = [str(r[0]) for r in
+                   batch.select(bucket_of(self.keys, self.buckets).alias("b")).distinct().collect()]
+        if not touched:
+            return
+        old = self._read_paths([f"{self.dir}/{current[b]}/bucket={b}" for b in touched if b in current])
+        combined = merge(old.unionByName(batch)).select(*self.schema.fieldNames())
+        folder = f"merge-{uuid.uuid4().hex[:12]}"
+        (combined.withColumn("bucket", bucket_of(self.keys, self.buckets))
+         .repartition("bucket").write.partitionBy("bucket").parquet(f"{self.dir}/{folder}"))
+        written = {n.split("=", 1)[1] for n in self.fs.children(f"{self.dir}/{folder}")
+                   if n.startswith("bucket=")}
+        manifest = dict(current)
+        for b in touched:
+            if b in written:
+                manifest[b] = folder
+            else:
+                manifest.pop(b, None)
+        self.fs.mkdirs(f"{self.dir}/_manifest")
+        if not self.fs.create_text(f"{self.dir}/_manifest/{seq + 1:010d}", json.dumps(manifest)):
+            raise RuntimeError(f"concurrent upsert of {self.dir}")

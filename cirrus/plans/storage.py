@@ -118,6 +118,41 @@ class ObservationLog:
         return rows
 
 
+    def append_ordered(self, batches: DataFrame, batch_col: str, order: list) -> list[tuple[object, int]]:
+        """Commit many batches in the given order, writing them all in one distributed job.
+
+        ``batches`` holds every batch's rows tagged by ``batch_col``; each tag value is one
+        batch. All batches are written to a hidden staging folder in one job (a folder per
+        batch); the batch folders are then committed one by one, in ``order``, by rename.
+        Returns (batch, rows written) per batch, counted from the committed files, so a
+        batch that wrote nothing commits nothing and counts 0.
+        """
+        data = batches.drop(batch_col)
+        if not same_columns(data.schema, self.schema):
+            raise ValueError(f"batch schema {data.schema.simpleString()} differs from "
+                             f"log schema {self.schema.simpleString()}")
+        run = uuid.uuid4().hex[:12]
+        staging = f"{self.root}/_staging-{run}"
+        tagged = batches.withColumn("_batch", F.coalesce(F.col(batch_col).cast("string"), F.lit("null")))
+        tagged.drop(batch_col).repartition("_batch").write.partitionBy("_batch").parquet(staging)
+        written = {r["_batch"]: int(r["n"]) for r in
+                   self.spark.read.parquet(staging).groupBy("_batch").count()
+                   .withColumnRenamed("count", "n").collect()}
+        out = []
+        seq = len(self.commits())
+        for value in order:
+            key = "null" if value is None else str(value)
+            folder = f"{staging}/_batch={key}"
+            n = written.get(key, 0)
+            if n and self.fs.exists(folder):
+                if not self.fs.rename(folder, f"{self.root}/commit-{seq:08d}-{run}"):
+                    raise RuntimeError(f"could not commit {folder}")
+                seq += 1
+            out.append((value, n))
+        self.fs.delete(staging)
+        return out
+
+
 def publish_version(spark: SparkSession, df: DataFrame, table_dir: str,
                     partition_by: list[str] | None = None) -> tuple[str, int]:
     """Write a new version of a table and make it current in one step."""
