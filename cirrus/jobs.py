@@ -20,7 +20,9 @@ from cirrus.plans import export, loading, refresh, views
 from cirrus.plans.storage import ObservationLog
 from cirrus.schemas import RAW_SCHEMA, STAGED_COLUMNS
 from cirrus.session import work_folder
-from cirrus.sources.tables import read_pending, read_raw, read_responses, read_stations, table_path
+from cirrus.sources.tables import (
+    landing_glob, read_pending, read_raw, read_responses, read_stations, table_path,
+)
 
 # Run clock used when a job is not given one: the instant the jobs treat as "now".
 DEFAULT_NOW = dt.datetime(2027, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -295,4 +297,79 @@ def staged_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.read_export(spark, f"{work}/staged", staged.schema).select(*STAGED_COLUMNS)
 
 
+# --- streams -----------------------------------------------------------------------
+
+def _ingest(spark: SparkSession, data_dir: str, name: str):
+    from cirrus.streaming import ingest
+    work = work_folder(spark, name)
+    log = ingest.response_log(spark, f"{work}/weather_raw")
+    quarantine = ingest.quarantine_log(spark, f"{work}/quarantine")
+    ingest.ingest_responses(spark, landing_glob(data_dir, "responses"), log, quarantine,
+                            f"{work}/checkpoint")
+    return log, quarantine
+
+
+def streaming_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses streamed into the log; returns the appended observation rows."""
+    log, _ = _ingest(spark, data_dir, "streaming_ingest")
+    return log.read()
+
+
+def streaming_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses streamed through the quarantine; returns the refused ones."""
+    _, quarantine = _ingest(spark, data_dir, "streaming_rejects")
+    return quarantine.read().select("response_id", "station_id", "target_ts", "http_status", "reason")
+
+
+def streaming_pending_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record files streamed into the log, all or nothing per file; loaded rows."""
+    from cirrus.streaming import ingest
+    work = work_folder(spark, "streaming_pending_load")
+    log = ingest.response_log(spark, f"{work}/weather_raw")
+    loaded = ingest.ddl_log(spark, f"{work}/loaded", ingest.LOADED_DDL)
+    refused = ingest.ddl_log(spark, f"{work}/refused", ingest.REFUSED_DDL)
+    ingest.load_record_files(spark, landing_glob(data_dir, "pending_records"), log, loaded, refused,
+                             f"{work}/checkpoint")
+    return loaded.read()
+
+
+def streaming_latest_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log streamed into a latest-per-day table; returns it with staged names."""
+    from cirrus.streaming import marts as smarts
+    work = work_folder(spark, "streaming_latest_per_day")
+    table = smarts.latest_by_station(spark, f"{work}/latest")
+    smarts.keep_latest_per_day(spark, landing_glob(data_dir, "weather_raw"), table, f"{work}/checkpoint")
+    return staging.rename_to_staged(table.read())
+
+
+def _month_marts(spark: SparkSession, data_dir: str, name: str):
+    from cirrus.streaming import marts as smarts
+    work = work_folder(spark, name)
+    latest = smarts.latest_by_month(spark, f"{work}/latest")
+    stats = smarts.derived_table(spark, f"{work}/monthly", smarts.STATS_DDL, ["station_id", "year_month"])
+    counts = smarts.derived_table(spark, f"{work}/conditions", smarts.COUNTS_DDL, ["station_id", "year_month"])
+    smarts.keep_month_marts(spark, landing_glob(data_dir, "weather_raw"), latest, stats, counts,
+                            f"{work}/checkpoint")
+    return stats, counts
+
+
+def streaming_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    stats, _ = _month_marts(spark, data_dir, "streaming_monthly_stats")
+    return stats.read().drop("_v").orderBy(F.col("year_month").desc_nulls_last())
+
+
+def streaming_condition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, counts = _month_marts(spark, data_dir, "streaming_condition_counts")
+    return counts.read().drop("_v")
+
+
+def streaming_rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cirrus.streaming import marts as smarts
+    work = work_folder(spark, "streaming_rain_spells")
+    latest = smarts.latest_by_station(spark, f"{work}/latest")
+    spells = smarts.derived_table(spark, f"{work}/spells", smarts.SPELLS_DDL, ["station_id"])
+    smarts.keep_rain_spells(spark, landing_glob(data_dir, "weather_raw"), latest, spells, f"{work}/checkpoint")
+    return spells.read().where(~F.col("_marker")).drop("_v", "_marker")
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("dt", "F", "DataFrame", "SparkSession")]

@@ -22,15 +22,19 @@ from pyspark.sql import types as T
 from cirrus.plans.storage import FileSystem
 
 
-def bucket_of(keys: list[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def bucket_of(keys: list, buckets: int):
+    cols = [F.col(k) if isinstance(k, str) else k for k in keys]
+    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
 
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, table_dir: str, schema: T.StructType,
-                 keys: list[str], buckets: int = 64):
+                 keys: list[str], buckets: int = 64, bucket_by: list | None = None):
+        """``keys`` identify a row for ``merge``; ``bucket_by`` (default the keys) places
+        rows, so rows that are recomputed together can share a bucket."""
         self.spark, self.dir, self.schema = spark, table_dir.rstrip("/"), schema
         self.keys, self.buckets = keys, buckets
+        self.bucket_by = bucket_by or keys
         self.fs = FileSystem(spark, self.dir)
 
     def _manifest(self) -> tuple[int, dict[str, str]]:
@@ -49,17 +53,24 @@ class KeyedTable:
         _, buckets = self._manifest()
         return self._read_paths([f"{self.dir}/{folder}/bucket={b}" for b, folder in sorted(buckets.items())])
 
+    def read_buckets_of(self, keys_df: DataFrame) -> DataFrame:
+        """Rows of the buckets that ``keys_df`` (holding the bucket_by columns) falls in."""
+        _, current = self._manifest()
+        touched = [str(r[0]) for r in
+                   keys_df.select(bucket_of(self.bucket_by, self.buckets).alias("b")).distinct().collect()]
+        return self._read_paths([f"{self.dir}/{current[b]}/bucket={b}" for b in touched if b in current])
+
     def upsert(self, batch: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
         seq, current = self._manifest()
         batch = batch.select(*self.schema.fieldNames())
         touched = [str(r[0]) for r in
-                   batch.select(bucket_of(self.keys, self.buckets).alias("b")).distinct().collect()]
+                   batch.select(bucket_of(self.bucket_by, self.buckets).alias("b")).distinct().collect()]
         if not touched:
             return
         old = self._read_paths([f"{self.dir}/{current[b]}/bucket={b}" for b in touched if b in current])
         combined = merge(old.unionByName(batch)).select(*self.schema.fieldNames())
         folder = f"merge-{uuid.uuid4().hex[:12]}"
-        (combined.withColumn("bucket", bucket_of(self.keys, self.buckets))
+        (combined.withColumn("bucket", bucket_of(self.bucket_by, self.buckets))
          .repartition("bucket").write.partitionBy("bucket").parquet(f"{self.dir}/{folder}"))
         written = {n.split("=", 1)[1] for n in self.fs.children(f"{self.dir}/{folder}")
                    if n.startswith("bucket=")}
@@ -72,3 +83,18 @@ class KeyedTable:
         self.fs.mkdirs(f"{self.dir}/_manifest")
         if not self.fs.create_text(f"{self.dir}/_manifest/{seq + 1:010d}", json.dumps(manifest)):
             raise RuntimeError(f"concurrent upsert of {self.dir}")
+
+
+def newest_per_group(group_keys: list[str], version_col: str = "_v"):
+    """A merge that keeps, per group, only the rows of the newest version.
+
+    Used for derived tables recomputed whole per group (all condition counts of a
+    station-month, all spells of a station): a recomputation replaces the group, and
+    rows that no longer exist disappear with the old version.
+    """
+    from pyspark.sql import Window
+
+    def merge(df: DataFrame) -> DataFrame:
+        newest = F.max(version_col).over(Window.partitionBy(*group_keys))
+        return df.withColumn("_newest", newest).where(F.col(version_col) == F.col("_newest")).drop("_newest")
+    return merge

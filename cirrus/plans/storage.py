@@ -59,14 +59,10 @@ class FileSystem:
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._Path(path))
-        data = bytearray()
-        while True:
-            b = stream.read()
-            if b < 0:
-                break
-            data.append(b)
-        stream.close()
-        return data.decode("utf-8")
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
 
 
 def observed_write(df: DataFrame, path: str, mode: str = "errorifexists",
@@ -118,6 +114,27 @@ class ObservationLog:
         return rows
 
 
+    def append_once(self, batch: DataFrame, commit_id: str) -> int:
+        """Commit ``batch`` under a fixed id; a replay of an id already committed is a no-op.
+
+        Streaming micro-batches use their epoch as the id, so a batch re-run after a
+        restart never appends twice.
+        """
+        name = f"commit-{commit_id}"
+        if self.fs.exists(f"{self.root}/{name}"):
+            return 0
+        if not same_columns(batch.schema, self.schema):
+            raise ValueError(f"batch schema {batch.schema.simpleString()} differs from "
+                             f"log schema {self.schema.simpleString()}")
+        staging = f"{self.root}/_staging-{commit_id}-{uuid.uuid4().hex[:8]}"
+        rows = observed_write(batch, staging)
+        if rows == 0:
+            self.fs.delete(staging)
+            return 0
+        if not self.fs.rename(staging, f"{self.root}/{name}"):
+            raise RuntimeError(f"could not commit {staging}")
+        return rows
+
     def append_ordered(self, batches: DataFrame, batch_col: str, order: list) -> list[tuple[object, int]]:
         """Commit many batches in the given order, writing them all in one distributed job.
 

@@ -19,12 +19,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that cut lineage or keep tables between steps write below it, so their output
     survives the loss of an executor. The setting is read, never invented here.
     """
-    conf = spark.sparkContext.getConf()
-    root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = (sc.getConf().get("spark.checkpoint.dir", None)
+            or spark.conf.get("spark.checkpoint.dir", None)
+            or sc.getCheckpointDir())
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that keep state need a shared folder")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

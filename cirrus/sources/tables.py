@@ -30,6 +30,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def landing_glob(data_dir: str, name: str) -> str:
+    """Files landed for a table in a data folder (``<name>*.parquet``), for file streams."""
+    return f"{data_dir.rstrip('/')}/{name}*.parquet"
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet at ``path`` with ``schema``, failing if the files disagree with it."""
     use_utc(spark)
