@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cirrus.functions.calendar import utc_date
-from cirrus.operators import backfill, climate, coverage, marts, quality, rolling, staging, versions
+from cirrus.operators import (
+    backfill, climate, coverage, learning, marts, networks, quality, rolling, staging, versions,
+)
 from cirrus.sources import records, responses
 from cirrus.plans import export, loading, refresh, views
 from cirrus.plans.storage import ObservationLog
@@ -144,6 +146,10 @@ def response_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.response_status_summary(read_responses(spark, data_dir))
 
 
+def body_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.body_field_profile(read_responses(spark, data_dir))
+
+
 def pending_batch_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.pending_batch_check(read_pending(spark, data_dir))
 
@@ -247,6 +253,22 @@ def country_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.country_monthly_stats(_staged(spark, data_dir), read_stations(spark, data_dir))
 
 
+def station_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return networks.station_networks(read_stations(spark, data_dir))
+
+
+def condition_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.condition_classifier(_staged(spark, data_dir))
+
+
+def temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.temperature_forecast(_staged(spark, data_dir))
+
+
+def station_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.station_clusters(_staged(spark, data_dir), read_stations(spark, data_dir))
+
+
 # --- plans that write --------------------------------------------------------------
 
 def _log(spark: SparkSession, data_dir: str, work: str) -> ObservationLog:

@@ -45,21 +45,22 @@ def column_profile(df: DataFrame, columns: list[str] | None = None,
                    rsd: float = 0.01) -> DataFrame:
     """Per column: exact nulls and non-nulls, approximate distinct non-null values.
 
-    One pass; each distinct estimate is a HyperLogLog++ sketch merged across tasks, so
-    no column's values are shuffled.
+    The columns are unpivoted to (column name, 64-bit hash of the value) so one
+    HyperLogLog++ sketch per column is merged across tasks; no column's values are
+    shuffled, and the aggregation buffer stays small whatever the number of columns.
     """
     columns = columns or df.columns
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(columns):
-        aggs.append(F.count(F.col(c)).alias(f"nn{i}"))
-        aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"ad{i}"))
-    wide = df.agg(*aggs)
-    entries = ", ".join(f"'{c}', nn{i}, ad{i}" for i, c in enumerate(columns))
-    long = wide.selectExpr("__rows",
-                           f"stack({len(columns)}, {entries}) as (column_name, non_nulls, approx_distinct)")
-    return long.select(
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"),
+                 F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("h"))
+        for c in columns]))
+    prof = (df.select(cells.alias("cell")).select("cell.*")
+            .groupBy("column_name")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count("h").alias("non_nulls"),
+                 F.approx_count_distinct("h", rsd).alias("approx_distinct")))
+    return prof.select(
         "column_name",
-        (F.col("__rows") - F.col("non_nulls")).cast("long").alias("nulls"),
+        (F.col("rows") - F.col("non_nulls")).cast("long").alias("nulls"),
         F.col("non_nulls").cast("long"),
         F.col("approx_distinct").cast("double"),
     )

@@ -163,3 +163,45 @@ def response_status_summary(responses: DataFrame) -> DataFrame:
                  F.count_distinct(utc_date("target_ts")).cast("long").alias("days"),
                  F.min("received_at").alias("first_received_at"),
                  F.max("received_at").alias("last_received_at")))
+
+
+def body_field_profile(responses: DataFrame, max_depth: int = 64) -> DataFrame:
+    """Which paths and JSON types occur in the response bodies, and how often.
+
+    Bodies that parse as a JSON object are walked level by level: objects explode into
+    (key, value) pairs (path joined with '.'), arrays into their elements (path + '[]').
+    Each level's frontier is checkpointed to the shared checkpoint folder, which cuts the
+    lineage and lets the loop stop as soon as a level is empty. Counting is two combining
+    aggregates: per (path, type, document), then per (path, type).
+    """
+    from cirrus.session import checkpoint_root
+    checkpoint_root(responses.sparkSession)
+    docs = (responses
+            .where(F.col("body").rlike(r"^\s*\{"))
+            .select("response_id", F.try_parse_json("body").alias("value"))
+            .where(F.col("value").isNotNull()))
+    frontier = docs.select("response_id", F.lit("").alias("path"), "value")
+    levels = []
+    for _ in range(max_depth):
+        classified = frontier.withColumn("kind", json_kind(F.col("value")))
+        levels.append(classified.select("response_id", "path", "kind"))
+        members = (classified.where(F.col("kind") == "object")
+                   .select("response_id", "path", F.explode(
+                       F.try_variant_get("value", "$", "map<string,variant>")).alias("key", "value"))
+                   .select("response_id",
+                           F.when(F.col("path") == "", F.col("key"))
+                           .otherwise(F.concat("path", F.lit("."), "key")).alias("path"),
+                           "value"))
+        elements = (classified.where(F.col("kind") == "array")
+                    .select("response_id", F.concat("path", F.lit("[]")).alias("path"),
+                            F.explode(F.try_variant_get("value", "$", "array<variant>")).alias("value")))
+        frontier = members.unionByName(elements).checkpoint()
+        if frontier.isEmpty():
+            break
+    nodes = levels[0]
+    for level in levels[1:]:
+        nodes = nodes.unionByName(level)
+    per_doc = nodes.groupBy("path", "kind", "response_id").agg(F.count(F.lit(1)).alias("n"))
+    return (per_doc.groupBy("path", F.col("kind").alias("json_type"))
+            .agg(F.count(F.lit(1)).cast("long").alias("documents"),
+                 F.sum("n").cast("long").alias("occurrences")))
