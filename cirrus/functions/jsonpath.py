@@ -19,7 +19,10 @@ def node(v: Column, path: str) -> Column:
 # Leading word of ``schema_of_variant`` -> JSON type; any other numeric type is "number".
 _KINDS = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean",
           "VOID": "null", "BIGINT": "integer"}
-_KIND_MAP = F.create_map(*[F.lit(x) for kv in _KINDS.items() for x in kv])
+
+
+def _kind_map() -> Column:
+    return F.create_map(*[F.lit(x) for kv in _KINDS.items() for x in kv])
 
 
 def json_kind(v: Column) -> Column:
@@ -29,7 +32,7 @@ def json_kind(v: Column) -> Column:
     stays NULL. The variant's schema is derived once per value.
     """
     head = F.regexp_extract(F.schema_of_variant(v), "^[A-Z]+", 0)
-    return F.when(v.isNotNull(), F.coalesce(F.element_at(_KIND_MAP, head), F.lit("number")))
+    return F.when(v.isNotNull(), F.coalesce(F.element_at(_kind_map(), head), F.lit("number")))
 
 
 def is_number_kind(kind: Column) -> Column:

@@ -8,8 +8,6 @@ shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +25,7 @@ from cirrus.sources.tables import (
 )
 
 # Run clock used when a job is not given one: the instant the jobs treat as "now".
-DEFAULT_NOW = dt.datetime(2027, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
+DEFAULT_NOW = backfill.DEFAULT_NOW
 
 
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -394,4 +392,4 @@ def streaming_rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return spells.read().where(~F.col("_marker")).drop("_v", "_marker")
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("dt", "F", "DataFrame", "SparkSession")]
+__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "DataFrame", "SparkSession")]

@@ -22,7 +22,8 @@ from cirrus.sources.responses import flatten, parse_responses
 
 FLOOR = dt.datetime(1993, 1, 1, tzinfo=dt.timezone.utc)
 MAX_DAYS = 900
-ONE_DAY = F.expr("INTERVAL 1 DAY")
+# Run clock used when a run is not given one.
+DEFAULT_NOW = dt.datetime(2027, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def instant(value) -> Column:
@@ -39,7 +40,7 @@ def oldest_stored_date(raw: DataFrame) -> DataFrame:
 def backfill_cursor(stations: DataFrame, raw: DataFrame, now) -> DataFrame:
     """Per station in the fetch list: oldest stored date and the next run's start."""
     oldest = raw.groupBy("station_id").agg(F.min("date").alias("oldest_date"))
-    start = F.coalesce(F.col("oldest_date").cast("timestamp"), instant(now)) - ONE_DAY
+    start = F.coalesce(F.col("oldest_date").cast("timestamp"), instant(now)) - F.expr("INTERVAL 1 DAY")
     return (stations.select("station_id").join(oldest, "station_id", "left")
             .select("station_id", "oldest_date", start.alias("start_ts")))
 
@@ -129,3 +130,34 @@ def retry_candidates(responses: DataFrame, raw: DataFrame) -> DataFrame:
             .select("station_id", "target_date", "attempts",
                     F.col("_last.http_status").alias("last_status"),
                     F.col("_last.reason").alias("last_reason")))
+
+
+# Reference SQL (DuckDB dialect) with the default clock, floor and cap, used by the tests.
+_NOW_SQL = "TIMESTAMPTZ '2027-01-01 00:00:00+00'"
+_FLOOR_SQL = "TIMESTAMPTZ '1993-01-01 00:00:00+00'"
+
+OLDEST_STORED_DATE_SQL = """
+SELECT station_id, min(date) AS oldest_date, count(*) AS rows FROM weather_raw GROUP BY station_id
+"""
+
+BACKFILL_CURSOR_SQL = f"""
+SELECT s.station_id, o.oldest_date,
+       coalesce(CAST(o.oldest_date AS TIMESTAMPTZ), {_NOW_SQL}) - INTERVAL 1 DAY AS start_ts
+FROM stations s LEFT JOIN (SELECT station_id, min(date) AS oldest_date FROM weather_raw GROUP BY 1) o
+  USING (station_id)
+"""
+
+BACKFILL_CALENDAR_SQL = f"""
+WITH c AS ({BACKFILL_CURSOR_SQL}),
+k AS (SELECT station_id, start_ts, CAST(unnest(range(0, {MAX_DAYS})) AS INTEGER) AS day_index FROM c)
+SELECT station_id, day_index, start_ts - to_days(day_index) AS target_ts
+FROM k WHERE start_ts - to_days(day_index) >= {_FLOOR_SQL}
+"""
+
+BACKFILL_PROGRESS_SQL = f"""
+WITH c AS ({BACKFILL_CURSOR_SQL})
+SELECT station_id, oldest_date, CAST(start_ts AS DATE) AS cursor_date,
+       CAST(greatest(CAST(start_ts AS DATE) - DATE '1993-01-01' + 1, 0) AS BIGINT) AS days_to_floor,
+       CAST(ceil(greatest(CAST(start_ts AS DATE) - DATE '1993-01-01' + 1, 0) / {MAX_DAYS}) AS BIGINT) AS runs_needed
+FROM c
+"""

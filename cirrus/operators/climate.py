@@ -162,3 +162,85 @@ def country_monthly_stats(staged: DataFrame, stations: DataFrame,
                  F.sum("n").cast("long").alias("station_days"),
                  F.try_divide(F.sum("t_sum"), F.sum("t_n")).cast("double").alias("avg_temperature_c"),
                  F.sum("r_sum").cast("double").alias("total_rain_mm")))
+
+
+# Reference SQL (DuckDB dialect), used by the tests against an independent engine.
+def _staged_sql(body: str, enriched: bool = False) -> str:
+    from cirrus.operators.staging import ENRICHED_OBSERVATIONS_SQL, STAGED_OBSERVATIONS_SQL
+    src = ENRICHED_OBSERVATIONS_SQL if enriched else STAGED_OBSERVATIONS_SQL
+    return f"WITH staged AS ({src})\n{body}"
+
+
+CLIMATOLOGY_NORMALS_SQL = _staged_sql("""
+SELECT station_id, CAST(month(weather_date) AS INTEGER) AS month, avg(temp_celsius) AS avg_temp_c,
+       avg(rain_mm) AS avg_rain_mm, count(*) AS days, count(DISTINCT year(weather_date)) AS years
+FROM staged WHERE weather_date IS NOT NULL GROUP BY 1, 2
+""")
+
+TEMPERATURE_ANOMALIES_SQL = _staged_sql("""
+SELECT station_id, weather_date, temp_celsius,
+       avg(temp_celsius) OVER (PARTITION BY station_id, month(weather_date)) AS normal_temp,
+       temp_celsius - avg(temp_celsius) OVER (PARTITION BY station_id, month(weather_date)) AS anomaly
+FROM staged WHERE weather_date IS NOT NULL AND temp_celsius IS NOT NULL
+""")
+
+YEAR_OVER_YEAR_MONTHLY_SQL = _staged_sql("""
+, m AS (SELECT station_id, CAST(date_trunc('month', weather_date) AS DATE) AS m, avg(temp_celsius) AS v
+        FROM staged WHERE weather_date IS NOT NULL GROUP BY 1, 2)
+SELECT a.station_id, strftime(a.m, '%Y-%m') AS year_month, a.v AS avg_temp_c,
+       b.v AS prev_year_avg_temp_c, a.v - b.v AS change
+FROM m a LEFT JOIN m b ON b.station_id = a.station_id AND b.m = a.m - INTERVAL 1 YEAR
+""")
+
+WIND_ROSE_SQL = _staged_sql("""
+, c AS (SELECT station_id, season, wind_direction_category, count(*) AS days, avg(wind_speed) AS s
+        FROM staged WHERE weather_date IS NOT NULL GROUP BY 1, 2, 3)
+SELECT station_id, season, wind_direction_category, days,
+       days / sum(days) OVER (PARTITION BY station_id, season) AS share, s AS avg_wind_speed
+FROM c
+""", enriched=True)
+
+CONDITION_TRANSITIONS_SQL = _staged_sql("""
+SELECT a.station_id, a.weather_condition AS from_condition, b.weather_condition AS to_condition,
+       count(*) AS transitions
+FROM staged a JOIN staged b ON b.station_id = a.station_id AND b.weather_date = a.weather_date + 1
+GROUP BY ALL
+""")
+
+# Unicode white space (the White_Space property) as an RE2 character class.
+_WS = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+CONDITION_VOCABULARY_SQL = f"""
+WITH s AS (SELECT weather_main, weather_description, count(*) AS n FROM weather_raw GROUP BY ALL)
+SELECT lower(regexp_replace(weather_main, '^{_WS}+|{_WS}+$', '', 'g')) AS main_norm,
+       regexp_replace(lower(regexp_replace(weather_description, '^{_WS}+|{_WS}+$', '', 'g')),
+                      '{_WS}+', ' ', 'g') AS description_norm,
+       CAST(sum(n) AS BIGINT) AS rows, count(*) AS spellings
+FROM s GROUP BY 1, 2
+"""
+
+TOP_WETTEST_DAYS_SQL = _staged_sql("""
+SELECT * FROM (
+  SELECT station_id,
+         CAST(row_number() OVER (PARTITION BY station_id
+                                 ORDER BY rain_mm DESC, weather_date ASC NULLS LAST) AS INTEGER) AS rank,
+         weather_date, rain_mm
+  FROM staged WHERE rain_mm IS NOT NULL) WHERE rank <= 10
+""")
+
+RAIN_SPELLS_SQL = _staged_sql("""
+, w AS (SELECT station_id, weather_date, rain_mm,
+               weather_date - CAST(row_number() OVER (PARTITION BY station_id ORDER BY weather_date) AS INTEGER) AS g
+        FROM staged WHERE weather_date IS NOT NULL AND rain_mm > 0)
+SELECT station_id, min(weather_date) AS start_date, max(weather_date) AS end_date, count(*) AS days,
+       sum(rain_mm) AS total_rain_mm, max(rain_mm) AS max_rain_mm
+FROM w GROUP BY station_id, g
+""")
+
+COUNTRY_MONTHLY_STATS_SQL = _staged_sql("""
+SELECT st.country_code, strftime(s.weather_date, '%Y-%m') AS year_month,
+       count(DISTINCT s.station_id) AS stations, count(*) AS station_days,
+       avg(s.temp_celsius) AS avg_temperature_c, sum(s.rain_mm) AS total_rain_mm
+FROM staged s JOIN stations st ON st.station_id = s.station_id
+WHERE s.weather_date IS NOT NULL GROUP BY 1, 2
+""")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from cirrus.functions.calendar import month_label
 
-_BY_STATION = Window.partitionBy("station_id").orderBy("date")
 
 
 def stored_dates(raw: DataFrame) -> DataFrame:
@@ -23,7 +22,7 @@ def stored_dates(raw: DataFrame) -> DataFrame:
 
 def gap_spans(raw: DataFrame) -> DataFrame:
     """Maximal runs of missing days inside each station's stored span."""
-    nxt = F.lead("date").over(_BY_STATION)
+    nxt = F.lead("date").over(Window.partitionBy("station_id").orderBy("date"))
     return (stored_dates(raw).withColumn("_next", nxt)
             .where(F.datediff("_next", "date") > 1)
             .select("station_id", F.date_add("date", 1).alias("gap_start"),
@@ -109,3 +108,74 @@ def gap_interpolation(staged: DataFrame) -> DataFrame:
         F.col("ta") + (F.col("tb") - F.col("ta")) * F.datediff("d", "a") / F.datediff("b", "a"))
     return spread.select("station_id", F.col("d").alias("weather_date"),
                          value.cast("double").alias("temp_celsius"), (~on_known).alias("interpolated"))
+
+
+# Reference SQL (DuckDB dialect), used by the tests against an independent engine.
+def _staged_cte() -> str:
+    from cirrus.operators.staging import STAGED_OBSERVATIONS_SQL
+    return f"WITH staged AS ({STAGED_OBSERVATIONS_SQL})\n"
+
+
+STATION_COVERAGE_SQL = """
+SELECT station_id, min(date) AS first_date, max(date) AS last_date,
+       count(DISTINCT date) AS staged_days,
+       CAST(max(date) - min(date) + 1 - count(DISTINCT date) AS BIGINT) AS missing_days,
+       count(*) AS raw_rows, count(*) FILTER (WHERE date IS NULL) AS null_date_rows
+FROM weather_raw GROUP BY station_id
+"""
+
+MISSING_DAYS_SQL = """
+WITH span AS (SELECT station_id, min(date) AS a, max(date) AS b FROM weather_raw
+              WHERE date IS NOT NULL GROUP BY station_id),
+cal AS (SELECT station_id, CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS d FROM span)
+SELECT station_id, d AS missing_date FROM cal
+WHERE NOT EXISTS (SELECT 1 FROM weather_raw r WHERE r.station_id = cal.station_id AND r.date = cal.d)
+"""
+
+GAP_SPANS_SQL = """
+WITH d AS (SELECT DISTINCT station_id, date FROM weather_raw WHERE date IS NOT NULL),
+n AS (SELECT station_id, date, lead(date) OVER (PARTITION BY station_id ORDER BY date) AS nxt FROM d)
+SELECT station_id, date + 1 AS gap_start, nxt - 1 AS gap_end, CAST(nxt - date - 1 AS BIGINT) AS days
+FROM n WHERE nxt - date > 1
+"""
+
+MONTHLY_COMPLETENESS_SQL = """
+WITH d AS (SELECT DISTINCT station_id, date FROM weather_raw WHERE date IS NOT NULL),
+span AS (SELECT station_id, date_trunc('month', min(date)) AS a, date_trunc('month', max(date)) AS b
+         FROM d GROUP BY station_id),
+months AS (SELECT station_id, CAST(unnest(generate_series(a, b, INTERVAL 1 MONTH)) AS DATE) AS m FROM span),
+stored AS (SELECT station_id, CAST(date_trunc('month', date) AS DATE) AS m, count(*) AS n FROM d GROUP BY 1, 2)
+SELECT months.station_id, strftime(months.m, '%Y-%m') AS year_month,
+       CAST(day(last_day(months.m)) AS BIGINT) AS days_in_month,
+       CAST(coalesce(n, 0) AS BIGINT) AS stored_days,
+       coalesce(n, 0) / day(last_day(months.m)) AS completeness
+FROM months LEFT JOIN stored USING (station_id, m)
+"""
+
+DAILY_SERIES_FILLED_SQL = _staged_cte() + """
+, s AS (SELECT * FROM staged WHERE weather_date IS NOT NULL),
+span AS (SELECT station_id, min(weather_date) AS a, max(weather_date) AS b FROM s GROUP BY station_id),
+cal AS (SELECT station_id, CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS d FROM span)
+SELECT cal.station_id, cal.d AS weather_date, s.weather_date IS NOT NULL AS present,
+       s.temp_celsius, s.humidity, s.pressure, s.cloudiness, s.wind_speed, s.wind_direction_in_degrees,
+       s.rain_mm, s.snow_mm, s.weather_condition
+FROM cal LEFT JOIN s ON s.station_id = cal.station_id AND s.weather_date = cal.d
+"""
+
+GAP_INTERPOLATION_SQL = _staged_cte() + """
+, k AS (SELECT station_id, weather_date AS d, temp_celsius AS t FROM staged
+        WHERE weather_date IS NOT NULL AND temp_celsius IS NOT NULL),
+span AS (SELECT station_id, min(d) AS a, max(d) AS b FROM k GROUP BY station_id),
+cal AS (SELECT station_id, CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS d FROM span),
+j AS (
+  SELECT cal.station_id, cal.d, k.t,
+         (SELECT max(k2.d) FROM k k2 WHERE k2.station_id = cal.station_id AND k2.d <= cal.d) AS pa,
+         (SELECT min(k2.d) FROM k k2 WHERE k2.station_id = cal.station_id AND k2.d >= cal.d) AS pb
+  FROM cal LEFT JOIN k ON k.station_id = cal.station_id AND k.d = cal.d)
+SELECT j.station_id, j.d AS weather_date,
+       CASE WHEN j.t IS NOT NULL THEN j.t
+            ELSE ka.t + (kb.t - ka.t) * (j.d - j.pa) / (j.pb - j.pa) END AS temp_celsius,
+       j.t IS NULL AS interpolated
+FROM j LEFT JOIN k ka ON ka.station_id = j.station_id AND ka.d = j.pa
+       LEFT JOIN k kb ON kb.station_id = j.station_id AND kb.d = j.pb
+"""

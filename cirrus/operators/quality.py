@@ -68,3 +68,22 @@ def column_profile(df: DataFrame, columns: list[str] | None = None,
 
 def raw_column_profile(raw: DataFrame) -> DataFrame:
     return column_profile(raw, RAW_ALL_COLUMNS, rsd=0.01)
+
+
+# Reference SQL (DuckDB dialect), used by the tests against an independent engine.
+NOT_NULL_VIOLATIONS_SQL = "SELECT * FROM weather_raw WHERE date IS NULL"
+
+UNIQUE_VIOLATIONS_SQL = """
+SELECT station_id, date, count(*) AS n_records FROM weather_raw
+WHERE date IS NOT NULL GROUP BY station_id, date HAVING count(*) > 1
+"""
+
+SOURCE_TESTS_SQL = f"""
+WITH t AS (
+  SELECT 'not_null_date' AS test_name, (SELECT count(*) FROM weather_raw WHERE date IS NULL) AS failures
+  UNION ALL
+  SELECT 'unique_date', (SELECT count(*) FROM ({UNIQUE_VIOLATIONS_SQL}))
+)
+SELECT test_name, CAST(failures AS BIGINT) AS failures,
+       CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM t
+"""

@@ -49,3 +49,36 @@ def calendar_rolling_means(staged: DataFrame, short: int = 7, long: int = 30) ->
         cols.append(F.avg(col).over(w_long).cast("double").alias(f"avg_{long}d_{suffix}"))
     return (staged.where(F.col("weather_date").isNotNull())
             .select("station_id", "weather_date", *cols))
+
+
+def _r2(expr: str) -> str:
+    return f"CAST(round(CAST({expr} AS DECIMAL(28,10)), 2) AS DOUBLE)"
+
+
+def _rolling_sql() -> str:
+    from cirrus.operators.staging import ENRICHED_OBSERVATIONS_SQL
+    cols = []
+    for suffix, col, rounded in ROLLING_MEASURES:
+        for n in (7, 30):
+            frame = (f"avg({col}) OVER (PARTITION BY station_id ORDER BY weather_date ASC NULLS FIRST "
+                     f"ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)")
+            cols.append(f"{_r2(frame) if rounded else frame} AS rolling_{n}day_avg_{suffix}")
+    return (f"WITH enriched AS ({ENRICHED_OBSERVATIONS_SQL})\n"
+            f"SELECT station_id, weather_date,\n  " + ",\n  ".join(cols) + "\nFROM enriched")
+
+
+def _calendar_sql() -> str:
+    from cirrus.operators.staging import STAGED_OBSERVATIONS_SQL
+    cols = []
+    for suffix, col, _ in ROLLING_MEASURES:
+        for n in (7, 30):
+            cols.append(f"avg({col}) OVER (PARTITION BY station_id ORDER BY weather_date "
+                        f"RANGE BETWEEN INTERVAL {n - 1} DAY PRECEDING AND CURRENT ROW) AS avg_{n}d_{suffix}")
+    return (f"WITH staged AS ({STAGED_OBSERVATIONS_SQL})\n"
+            f"SELECT station_id, weather_date,\n  " + ",\n  ".join(cols) +
+            "\nFROM staged WHERE weather_date IS NOT NULL")
+
+
+# Reference SQL (DuckDB dialect), used by the tests against an independent engine.
+ROLLING_MEANS_SQL = _rolling_sql()
+CALENDAR_ROLLING_MEANS_SQL = _calendar_sql()

@@ -115,3 +115,28 @@ def instants_per_day(raw: DataFrame) -> DataFrame:
             .select("station_id", "date", F.col("rows").cast("long"),
                     F.col("instants").cast("long"), F.col("loads").cast("long"),
                     (F.col("rows") - F.col("distinct_rows")).cast("long").alias("exact_repeats")))
+
+
+# Reference SQL (DuckDB dialect), used by the tests against an independent engine.
+_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in RANK_ORDER)
+_ALL_SQL = ", ".join(RAW_ALL_COLUMNS)
+
+DAILY_VERSION_RANK_SQL = f"""
+SELECT {_ALL_SQL},
+       CAST(row_number() OVER (PARTITION BY station_id, date ORDER BY {_ORDER_SQL}) AS BIGINT) AS dns_rank
+FROM weather_raw
+"""
+
+EXACT_DUPLICATE_ROWS_SQL = f"""
+SELECT {_ALL_SQL}, count(*) AS copies FROM weather_raw GROUP BY ALL HAVING count(*) >= 2
+"""
+
+RAW_COMPACTION_SQL = f"SELECT DISTINCT {_ALL_SQL} FROM weather_raw"
+
+INSTANTS_PER_DAY_SQL = f"""
+WITH d AS (SELECT {_ALL_SQL}, count(*) AS copies FROM weather_raw GROUP BY ALL)
+SELECT station_id, date, CAST(sum(copies) AS BIGINT) AS rows,
+       count(DISTINCT timestamp) AS instants, count(DISTINCT ingested_at) AS loads,
+       CAST(sum(copies) - count(*) AS BIGINT) AS exact_repeats
+FROM d GROUP BY station_id, date
+"""

@@ -205,3 +205,17 @@ def body_field_profile(responses: DataFrame, max_depth: int = 64) -> DataFrame:
     return (per_doc.groupBy("path", F.col("kind").alias("json_type"))
             .agg(F.count(F.lit(1)).cast("long").alias("documents"),
                  F.sum("n").cast("long").alias("occurrences")))
+
+
+# Reference SQL (DuckDB dialect), used by the tests against an independent engine.
+RESPONSE_SCAN_SQL = """
+SELECT response_id, station_id, target_ts, CAST(target_ts AS DATE) AS target_date, http_status, body,
+       received_at
+FROM responses
+"""
+
+RESPONSE_STATUS_SUMMARY_SQL = """
+SELECT station_id, http_status, count(*) AS responses, count(DISTINCT CAST(target_ts AS DATE)) AS days,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM responses GROUP BY station_id, http_status
+"""

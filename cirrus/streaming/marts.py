@@ -24,13 +24,16 @@ from cirrus.plans.keyed import KeyedTable, newest_per_group
 from cirrus.schemas import RAW_SCHEMA
 from cirrus.streaming.common import file_stream, run_available
 
-_MONTH = month_label("date")
+
+
+def _month():
+    return month_label("date")
 
 
 def latest_by_month(spark: SparkSession, root: str, buckets: int = 64) -> KeyedTable:
     """Latest version per station-day, bucketed by station-month."""
     return KeyedTable(spark, root, RAW_SCHEMA, ["station_id", "date"], buckets,
-                      bucket_by=["station_id", _MONTH])
+                      bucket_by=["station_id", _month()])
 
 
 def latest_by_station(spark: SparkSession, root: str, buckets: int = 64) -> KeyedTable:
@@ -57,9 +60,9 @@ def keep_month_marts(spark: SparkSession, raw_path: str, latest: KeyedTable,
     def handle(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         latest.upsert(batch, latest_per_day)
-        months = batch.select("station_id", _MONTH.alias("year_month")).distinct()
+        months = batch.select("station_id", _month().alias("year_month")).distinct()
         rows = (latest.read_buckets_of(batch.select("station_id", "date"))
-                .withColumn("_ym", _MONTH))
+                .withColumn("_ym", _month()))
         rows = rows.join(months, [rows["station_id"] == months["station_id"],
                                   rows["_ym"].eqNullSafe(months["year_month"])], "left_semi").drop("_ym")
         enriched = staging.enrich(staging.rename_to_staged(rows))

@@ -39,16 +39,51 @@ def _norm(v, places: int):
     return v
 
 
-def normalized(rows, places: int = 6) -> Counter:
-    return Counter(tuple(_norm(v, places) for v in r) for r in rows)
+def _split(row, places):
+    """(exact part, float part) of a row; floats are compared with a tolerance."""
+    exact, floats = [], []
+    for v in row:
+        v = _norm(v, places)
+        if isinstance(v, float):
+            exact.append("<float>")
+            floats.append(v)
+        else:
+            exact.append(v)
+    return tuple(exact), tuple(floats)
 
 
-def assert_same_rows(spark_df, sql: str, data_dir: str, places: int = 6) -> None:
+def _close(a: tuple, b: tuple) -> bool:
+    return all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) for x, y in zip(a, b))
+
+
+def diff_rows(expected, got, places: int = 12):
+    """Rows missing from ``got`` and extra in ``got``, as multisets with float tolerance."""
+    groups: dict = {}
+    for r in expected:
+        k, f = _split(r, places)
+        groups.setdefault(k, ([], []))[0].append(f)
+    for r in got:
+        k, f = _split(r, places)
+        groups.setdefault(k, ([], []))[1].append(f)
+    missing, extra = [], []
+    for k, (e, g) in groups.items():
+        e, g = sorted(e), sorted(g)
+        unmatched = list(g)
+        for fe in e:
+            hit = next((i for i, fg in enumerate(unmatched) if _close(fe, fg)), None)
+            if hit is None:
+                missing.append((k, fe))
+            else:
+                unmatched.pop(hit)
+        extra += [(k, fg) for fg in unmatched]
+    return missing, extra
+
+
+def assert_same_rows(spark_df, sql: str, data_dir: str, places: int = 12) -> None:
     names, expected = duckdb_rows(sql, data_dir)
     got = [tuple(r) for r in spark_df.collect()]
     assert list(spark_df.columns) == names, (spark_df.columns, names)
-    e, g = normalized(expected, places), normalized(got, places)
-    missing, extra = e - g, g - e
+    missing, extra = diff_rows(expected, got, places)
     assert not missing and not extra, (
-        f"{sum(missing.values())} missing, {sum(extra.values())} extra; "
-        f"missing e.g. {list(missing)[:3]}; extra e.g. {list(extra)[:3]}")
+        f"{len(missing)} missing, {len(extra)} extra; "
+        f"missing e.g. {missing[:3]}; extra e.g. {extra[:3]}")
