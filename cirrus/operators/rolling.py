@@ -13,28 +13,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cirrus.functions.calendar import days_since_epoch
-from cirrus.functions.numeric import exact, round2
+from cirrus.functions.numeric import EXACT, exact, round2
 from cirrus.schemas import ROLLING_MEASURES
 
 
 def rolling_means(enriched: DataFrame, short: int = 7, long: int = 30) -> DataFrame:
     """Trailing ``short``-row and ``long``-row means of seven measures, per station.
 
-    Rows are ordered by date ascending with the null-date row first. The humidity and
-    snow means are unrounded; the others are rounded to 2 places.
+    Rows are ordered by date ascending with the null-date row first. Each frame mean is
+    a difference of running decimal sums and counts (``lag(n)``), so the cost per row is
+    constant whatever the frame length and the sums are exact. The humidity and snow
+    means are unrounded; the others are rounded to 2 places, half away from zero.
     """
     order = Window.partitionBy("station_id").orderBy(F.col("weather_date").asc_nulls_first())
-    w_short = order.rowsBetween(-(short - 1), Window.currentRow)
-    w_long = order.rowsBetween(-(long - 1), Window.currentRow)
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {}
+    for suffix, col, _ in ROLLING_MEASURES:
+        sums[f"_s_{suffix}"] = F.coalesce(F.sum(exact(col)).over(running), F.lit(0).cast(EXACT))
+        sums[f"_c_{suffix}"] = F.count(col).over(running)
+    acc = enriched.select("station_id", "weather_date", *[v.alias(k) for k, v in sums.items()])
     cols = []
-    for suffix, col, rounded in ROLLING_MEASURES:
-        for n, w in ((short, w_short), (long, w_long)):
-            if rounded:
-                mean = round2(F.avg(exact(col)).over(w))
-            else:
-                mean = F.avg(col).over(w).cast("double")
+    for suffix, _, rounded in ROLLING_MEASURES:
+        s_, c_ = F.col(f"_s_{suffix}"), F.col(f"_c_{suffix}")
+        for n in (short, long):
+            total = s_ - F.coalesce(F.lag(s_, n).over(order), F.lit(0).cast(EXACT))
+            count = c_ - F.coalesce(F.lag(c_, n).over(order), F.lit(0))
+            mean = F.when(count > 0, total / count)
+            mean = round2(mean) if rounded else mean.cast("double")
             cols.append(mean.alias(f"rolling_{n}day_avg_{suffix}"))
-    return enriched.select("station_id", "weather_date", *cols)
+    return acc.select("station_id", "weather_date", *cols)
 
 
 def calendar_rolling_means(staged: DataFrame, short: int = 7, long: int = 30) -> DataFrame:

@@ -21,6 +21,8 @@ Reasons, first that applies:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -108,7 +110,11 @@ def parse_responses(responses: DataFrame) -> DataFrame:
               .when(~F.coalesce(condition_ok, F.lit(False)), F.lit("no_condition"))
               .when(~(_precip_ok("rain") & _precip_ok("snow")), F.lit("bad_precipitation"))
               .when(~types_ok, F.lit("bad_type")))
-    return parsed.withColumn("reason", reason)
+    # Count parsed responses as an observed metric. The observation point also keeps
+    # Catalyst from copying the parsing expressions into later filters on ``reason``,
+    # so each body is parsed once.
+    return (parsed.withColumn("reason", reason)
+            .observe(f"responses_parsed_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("responses")))
 
 
 def flatten(parsed: DataFrame, now, keep: list[str] | None = None) -> DataFrame:
