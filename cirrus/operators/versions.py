@@ -39,7 +39,10 @@ def latest_per_day(raw: DataFrame) -> DataFrame:
     then one row per key crosses the shuffle.
     """
     best = raw.groupBy(*DAY_KEY).agg(F.max(version_struct()).alias("v"))
-    return best.select("station_id", *[F.col(f"v.{c}").alias(c) for c in RAW_COLUMNS])
+    # ``date`` is taken from the grouping key, so a caller's date filter is pushed
+    # through the aggregate into the Parquet scan.
+    return best.select("station_id", "date",
+                       *[F.col(f"v.{c}").alias(c) for c in RAW_COLUMNS if c != "date"])
 
 
 def distinct_versions(raw: DataFrame) -> DataFrame:
