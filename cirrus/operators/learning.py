@@ -87,6 +87,11 @@ def temperature_forecast(staged: DataFrame, split=SPLIT, lags: int = 7) -> DataF
     # Readings outside -80..60 degC are sensor faults; they are not learned from.
     train = rows.where((F.col("weather_date") < split_lit) & F.col("temp_celsius").between(-80, 60))
     score = rows.where(F.col("weather_date") >= split_lit)
+    if train.isEmpty():
+        # No older forecastable days to learn from: fall back to the mean of the seven
+        # previous days, a baseline that needs no fitting.
+        lag_mean = sum(F.col(f"lag_{k}") for k in range(1, lags + 1)) / F.lit(float(lags))
+        return score.select("station_id", "weather_date", lag_mean.alias("predicted_temp"))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="temp_celsius", loss="huber"),
