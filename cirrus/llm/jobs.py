@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.llm import bpe, mixing
+from cirrus.llm import bpe, chat, mixing, secrets
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,3 +29,32 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", "source")
     return mixing.mix_sources(docs).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts and a digest of the plain patterns, and all spans."""
+    found = secrets.scan_secrets(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+    def spans(array: Column) -> Column:
+        return F.array_join(F.transform(array, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("secrets", lambda s: s["kind"] != "guess")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(spans(base), 256).alias("base_sha256"), spans(F.col("secrets")).alias("spans"),
+                        F.array_max(F.col("secrets")["bits"]).alias("hardest_bits"))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format all conversations and digest what can be read back from the formatted text."""
+    out = chat.format_chats(turns)
+    lines = F.transform(F.col("turns"), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return (out.withColumn("turns", chat.read_turns(F.col("formatted")))
+            .withColumn("loss_text", chat.read_loss_text(F.col("segments")))
+            .select("conv_id", F.size("turns").cast("long").alias("n_turns"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+                    F.length("loss_text").cast("long").alias("loss_chars"),
+                    F.sha2("loss_text", 256).alias("loss_sha256"),
+                    F.length("formatted").cast("long").alias("formatted_chars"), "bad_turn"))
