@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.llm import bpe, chat, mixing, secrets
+from cirrus.llm import bpe, chat, mixing, ngram_join, secrets
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,3 +58,9 @@ def chat_digests(turns: DataFrame) -> DataFrame:
                     F.length("loss_text").cast("long").alias("loss_chars"),
                     F.sha2("loss_text", 256).alias("loss_sha256"),
                     F.length("formatted").cast("long").alias("formatted_chars"), "bad_turn"))
+
+
+def ngram_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents: shingles and component of every document."""
+    return ngram_join.link_documents(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_shingles", "component_id")
