@@ -11,10 +11,10 @@ join finds every such pair without comparing all:
    single one says little. Such a prefix is extended by ``m`` shingles: the two sets then share more
    than ``m`` frequent ones, and with the frequent shingles dealt into ``m`` slots two of them meet
    in one slot. Pairs of frequent shingles within a slot are the signatures.
-4. Members that share a signature are first compared with the smallest of them, their leader. Where that leaves
-   a signature's members in different components, all pairs across the components are compared, so
-   no link between components is lost and a large group of near copies costs one comparison per
-   member instead of all pairs.
+4. Members that share a signature are first compared with one of them, their leader. Where that
+   leaves them in different components, all pairs across the components are compared whose size
+   and place in the order allow a link. No link between components is lost, and a large group of
+   near copies costs about one comparison per member instead of all pairs.
 
 Candidates are verified on the shingles of their whole texts.
 """
@@ -40,32 +40,36 @@ def text_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hash_shingles(*hash_words(*text_buffers(texts)), width)
 
 
-def signatures(found: np.ndarray, counts: np.ndarray, frequent: float, percent: int) -> np.ndarray:
-    """Signatures of one set of shingle hashes.
+def signatures(found: np.ndarray, counts: np.ndarray, frequent: float, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of one set of shingle hashes, and the place of each.
 
-    ``counts`` are the corpus counts of ``found``; those above ``frequent`` are frequent.
+    ``counts`` are the corpus counts of ``found``; those above ``frequent`` are frequent. For two
+    sets that overlap enough, one common signature at places i and j has all common shingles
+    but none of the first i of one set and the first j of the other.
     """
     n = len(found)
     order = np.lexsort((found, counts))
     found, common = found[order], counts[order] > frequent
     prefix = n - -(-percent * n // 100) + 1
-    single = found[:prefix][~common[:prefix]]
-    if n < 2 or not common[:prefix].any():
-        return single
-    made = [single]
+    single = np.flatnonzero(~common[:prefix])
+    if n < 2 or len(single) == prefix:
+        return found[single], single
+    made, places = [found[single]], [single]
     # The smaller set of a pair settles how many slots both use.
     for level in range(int(-(-percent * n // 100)).bit_length(), n.bit_length() + 1):
         slots = max(1, (1 << level) >> 5)
-        reach = found[:prefix + slots][common[:prefix + slots]]
-        slot = mix(reach) % np.uint64(slots)
+        at = np.flatnonzero(common[:prefix + slots])
+        slot = mix(found[at]) % np.uint64(slots)
         by_slot = np.argsort(slot, kind="stable")
-        reach, slot = reach[by_slot], slot[by_slot]
-        for step in range(1, len(reach)):
+        at, slot = at[by_slot], slot[by_slot]
+        for step in range(1, len(at)):
             same = slot[step:] == slot[:-step]
             if not same.any():
                 break
-            made.append(mix(reach[:-step][same] * _FIRST + reach[step:][same] * _SECOND + np.uint64(level)))
-    return np.concatenate(made)
+            one, two = at[:-step][same], at[step:][same]
+            made.append(mix(found[one] * _FIRST + found[two] * _SECOND + np.uint64(level)))
+            places.append(np.maximum(one - slots + 1, 0))  # fewer than `slots` common ones come before it
+    return np.concatenate(made), np.concatenate(places)
 
 
 def _members(df: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
@@ -78,24 +82,27 @@ def _members(df: DataFrame, key: str, text: str, width: int, percent: int) -> Da
     def build():
         def sign(texts: pa.Array) -> list:
             values, bounds = text_shingles(texts, width)
-            sizes, classes, lists = [], [], []
+            sizes, classes, lists, places = [], [], [], []
             for found in distinct_sets(values, bounds):
                 sizes.append(len(found))
                 if len(found):
                     whole = mix(np.array([(mix(found) * _FIRST).sum() + np.uint64(len(found))], np.uint64))
                     classes.append(int(whole.view(np.int64)[0]))
-                    lists.append(signatures(found, shared.value[sketch.slots(found)], frequent, percent))
+                    signed = signatures(found, shared.value[sketch.slots(found)], frequent, percent)
+                    lists.append(signed[0])
+                    places.append(signed[1])
                 else:
                     classes.append(None)
                     lists.append(found)
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32)
-            flat = np.concatenate(lists).view(np.int64) if lists else np.empty(0, np.int64)
+            offsets = pa.array(np.concatenate([[0], np.cumsum([len(x) for x in lists])]), pa.int32())
+            flat, at = (np.concatenate([np.empty(0, np.int64), *(x.view(np.int64) for x in xs)]) for xs in (lists, places))
             return [pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))]
+                    pa.ListArray.from_arrays(offsets, pa.array(flat)),
+                    pa.ListArray.from_arrays(offsets, pa.array(at, pa.int32()))]
         return sign
 
     rows = df.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
-    return append_columns(rows, ["text"], "n_shingles bigint, class bigint, signatures array<bigint>",
+    return append_columns(rows, ["text"], "n_shingles bigint, class bigint, signatures array<bigint>, places array<int>",
                           build).drop("text")
 
 
@@ -131,26 +138,37 @@ def link_documents(df: DataFrame, key: str = "doc_id", text: str = "text", width
     classes = members.where("class is not null").groupBy("class")
     first = classes.agg(F.min(F.struct(F.col("key").isNull(), "key", "text_hash")).alias("first"),
                         F.min("n_shingles").alias("n")).select("class", "n", "first.key", "first.text_hash")
-    rows = classes.agg(F.min("n_shingles").alias("n"), F.first("signatures").alias("signatures")).select(
-        F.explode("signatures").alias("signature"), "n", "class")
-    sharing = settle(sharing_rows(rows, ["n", "class"]), "ngram-sharing").withColumnRenamed("first_class", "leader")
-
+    signed = F.first(F.struct("signatures", "places")).alias("signed")
+    rows = (classes.agg(F.min("n_shingles").alias("n"), signed)
+            .select("class", "n", F.explode(F.arrays_zip("signed.signatures", "signed.places")).alias("s"))
+            .select(F.col("s.signatures").alias("signature"), "class",
+                    (F.shiftleft("n", 32) + F.col("s.places")).alias("size_place")))
+    sharing = settle(sharing_rows(rows, ["class"]).select(
+        "signature", "class", F.shiftright("size_place", 32).alias("n"),
+        F.col("size_place").bitwiseAND(2**32 - 1).alias("place")), "ngram-sharing")
+
+    # All common shingles lie behind the first common one, in either set.
+    may_link = F.expr(f"(100 + {percent}) * least(a.n - a.place, b.n - b.place) >= {percent} * (a.n + b.n)")
     needed = sharing.select("class").distinct().join(first, "class")
     source = df.select(F.col(key).alias("k"), F.col(text).alias("text"), F.xxhash64(text).alias("h"))
     texts = settle(source.join(needed, F.col("k").eqNullSafe(F.col("key")) & (F.col("h") == F.col("text_hash")))
                    .select("class", "text").dropDuplicates(["class"]), "ngram-texts")
 
-    led = sharing.where(f"class <> leader and 100 * first_n >= {percent} * n").select(F.col("class").alias("src"), F.col("leader").alias("dst")).distinct()
+    # A text with few changes of its own shares the most signatures: the best leader of its copies.
+    ranked = sharing.join(sharing.groupBy("class").agg(F.count(F.lit(1)).alias("shared")), "class")
+    leaders = ranked.groupBy("signature").agg(F.max(F.struct("shared", "class", "n", "place")).alias("leader"))
+    led = (sharing.alias("a").join(leaders.select("signature", "leader.*").alias("b"), "signature")
+           .where(F.col("a.class") != F.col("b.class")).where(may_link)
+           .select(F.col("a.class").alias("src"), F.col("b.class").alias("dst")).distinct())
     links = settle(_verified(led, texts, width, percent), "ngram-links")
     labels = component_labels(links)
     labelled = sharing.join(labels.withColumnRenamed("node", "class"), "class", "left").withColumn(
         "component", F.coalesce("component", "class"))
     mixed = (labelled.groupBy("signature").agg(F.min("component").alias("a"), F.max("component").alias("b"))
              .where("a <> b").select("signature"))
-    rest = settle(labelled.join(mixed, "signature"), "ngram-rest")
-    a, b = rest.alias("a"), rest.alias("b")
-    across = (a.join(b, F.expr(f"a.signature = b.signature and a.component < b.component and a.leader <> b.class"
-                               f" and b.leader <> a.class and 100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)"))
+    rest = labelled.join(mixed, "signature")
+    across = (rest.alias("a").join(rest.alias("b"), "signature")
+              .where(F.col("a.component") < F.col("b.component")).where(may_link)
               .select(F.col("a.class").alias("src"), F.col("b.class").alias("dst")).distinct())
     more = _verified(across, texts, width, percent)
     labels = component_labels(links.unionByName(more)).withColumnRenamed("node", "class")

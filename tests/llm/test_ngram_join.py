@@ -75,7 +75,9 @@ def test_frequent_shingles_keep_all_links():
             made = [ngram_join.signatures(s, (s % np.uint64(7)).astype(np.int64), -1.0, 75)
                     for s in (np.sort(ids[:n]), np.sort(ids[n - both:]))]
             if 100 * both >= 75 * (n + m - both) and n + m > 2 * both:
-                assert np.intersect1d(*made).size, (n, m, both)
+                _, i, j = np.intersect1d(made[0][0], made[1][0], return_indices=True)
+                left = np.minimum(n - made[0][1][i], m - made[1][1][j])
+                assert (175 * left >= 75 * (n + m)).any(), (n, m, both)
 
 
 def test_groups_span_batches(spark):
