@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.llm import bpe, chat, mixing, ngram_join, secrets
+from cirrus.llm import bpe, chat, mixing, neighbours, ngram_join, secrets
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,8 @@ def ngram_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents: shingles and component of every document."""
     return ngram_join.link_documents(_table(spark, data_dir, "documents")).select(
         "doc_id", "n_shingles", "component_id")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return neighbours.nearest_neighbours(_table(spark, data_dir, "embeddings"), "vec_id % 100 = 0")
