@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.llm import bpe, chat, mixing, neighbours, ngram_join, secrets
+from cirrus.llm import bpe, chat, mixing, near_vectors, neighbours, ngram_join, secrets
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,3 +69,8 @@ def ngram_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return neighbours.nearest_neighbours(_table(spark, data_dir, "embeddings"), "vec_id % 100 = 0")
+
+
+def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate embeddings: links and component of every vector."""
+    return near_vectors.link_vectors(_table(spark, data_dir, "embeddings"))
