@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.llm import bpe, chat, mixing, near_vectors, neighbours, ngram_join, secrets
+from cirrus.llm import bpe, chat, language, mixing, near_vectors, neighbours, ngram_join, secrets
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,3 +74,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate embeddings: links and component of every vector."""
     return near_vectors.link_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; null where no language explains its text."""
+    docs = _table(spark, data_dir, "documents")
+    model = language.fit_language_model(docs)
+    return language.identify_language(docs, model, declared="lang", host="source").select(
+        "doc_id", "language", "probability", F.col("language").isNotNull().alias("kept"))
