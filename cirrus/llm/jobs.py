@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.llm import bpe, chat, language, mixing, near_vectors, neighbours, ngram_join, secrets
+from cirrus.llm import bpe, chat, language, line_dedup, mixing, near_vectors, neighbours, ngram_join, secrets, wrappers
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,3 +82,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit_language_model(docs)
     return language.identify_language(docs, model, declared="lang", host="source").select(
         "doc_id", "language", "probability", F.col("language").isNotNull().alias("kept"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = wrappers.extract_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"),
+                        F.length("main_text").cast("long").alias("n_chars"))
+
+
+def line_dedup_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs)

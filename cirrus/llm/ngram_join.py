@@ -184,3 +184,17 @@ def link_documents(df: DataFrame, key: str = "doc_id", text: str = "text", width
         F.when(alone, F.col("key")).otherwise(F.col("component_id")).alias("component_id"),
         (alone | (F.col("key").eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.col("head_hash")))
          ).alias("kept"))
+
+
+def keep_one_of_each(df: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
+                     percent: int = 75) -> DataFrame:
+    """``df`` with one document of each group of near duplicates, as ``link_documents`` finds them.
+
+    That is the one with the smallest key. Of rows that repeat key and text one stays. Documents
+    without words are like no other and all stay.
+    """
+    kept = link_documents(df, key, text, width, percent).where("kept").select(
+        F.col(key).alias("kept_key"), F.col("text_hash").alias("kept_hash")).distinct()
+    rows = df.withColumn("row_hash", F.xxhash64(text))
+    return (rows.join(kept, rows[key].eqNullSafe(kept["kept_key"]) & (rows["row_hash"] == kept["kept_hash"]))
+            .dropDuplicates(["kept_key", "kept_hash"]).select(*df.columns))
