@@ -81,7 +81,8 @@ def _over_lines(docs: DataFrame, schema: str, width: int, least_words: int, make
 
 
 def _prefixes(percent: int):
-    """Prefix tokens of the lines that a task meets for the first time."""
+    """Prefix tokens of the lines that a task meets for the first time, and for every line one row
+    with what equal token sets share, its size set to -1."""
     def make(lines: Lines, doc: np.ndarray, seen: set[int]) -> list[np.ndarray]:
         new = np.zeros(len(doc), bool)
         for i in np.flatnonzero(lines.counted & (lines.size > 0)):
@@ -93,7 +94,10 @@ def _prefixes(percent: int):
         size = lines.size[lines.line]
         use = new[lines.line] & (place < size + (-percent * size // 100) + 1)
         line = lines.line[use]
-        return [lines.tokens[use].view(np.int64), doc[line], lines.number[line], (size[use] << 32) + place[use]]
+        every = np.flatnonzero(lines.counted & (lines.size > 0))
+        line = np.append(line, every)
+        return [np.append(lines.tokens[use].view(np.int64), lines.kind[every]), doc[line], lines.number[line],
+                np.append((size[use] << 32) + place[use], np.full(len(every), -1))]
     return make
 
 
@@ -148,27 +152,21 @@ def _removed_lines(docs: DataFrame, width: int, percent: int, least_words: int)
         left = f"least({n} - ({a} & 4294967295), {m} - ({b} & 4294967295))"
         return f"{100 + percent} * {left} >= {percent} * ({n} + {m})"
 
-    texts = settle(_line_texts(docs, sharing.select("doc", "line").distinct()), "line-texts")
-    led = sharing.where("doc <> first_doc or line <> first_line").where(may_link("size_place", "first_size_place"))
-    places = ["doc", "line", "first_doc", "first_line"]
-    repeats = settle(_similar(led.select(*places).distinct(), texts, width, percent), "line-repeats")
-    open_ = sharing.where("doc <> first_doc or line <> first_line").join(repeats, ["doc", "line"], "left_anti")
-    earlier = sharing.where("doc <> first_doc or line <> first_line").select(
+    later = "(doc <> first_doc or line <> first_line)"
+    copies = settle(sharing.where("size_place = -1").where(later).select("doc", "line"), "line-copies")
+    # The first line with a token is never a copy, as the line that it copies has all its tokens.
+    others = settle(sharing.where("size_place >= 0").join(copies, ["doc", "line"], "left_anti"), "line-others")
+    texts = settle(_line_texts(docs, others.select("doc", "line").distinct()), "line-texts")
+    led = (others.where(later).where(may_link("size_place", "first_size_place"))
+           .select("doc", "line", "first_doc", "first_line").distinct())
+    repeats = settle(_similar(led, texts, width, percent), "line-repeats")
+    earlier = others.where(later).select(
         "signature", F.col("doc").alias("d"), F.col("line").alias("l"), F.col("size_place").alias("s"))
-    rest = (open_.join(earlier, "signature").where("d < doc or d = doc and l < line").where(may_link("size_place", "s"))
+    rest = (others.where(later).join(repeats, ["doc", "line"], "left_anti").join(earlier, "signature")
+            .where("d < doc or d = doc and l < line").where(may_link("size_place", "s"))
             .select("doc", "line", F.col("d").alias("first_doc"), F.col("l").alias("first_line")).distinct())
     repeats = repeats.unionByName(_similar(rest, texts, width, percent))
-
-    def places_of(lines: Lines, doc: np.ndarray, _: set[int]) -> list[np.ndarray]:
-        at = lines.counted & (lines.size > 0)
-        return [lines.kind[at], doc[at], lines.number[at]]
-
-    lines = settle(_over_lines(docs, f"kind bigint, {_PLACE}", width, least_words, places_of), "line-places")
-    firsts = lines.groupBy("kind").agg(F.min(F.struct("doc", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
-    marked = (firsts.select("kind", "n", "first.*").join(repeats.withColumn("repeats", F.lit(True)), ["doc", "line"], "left")
-              .where("n > 1 or repeats").select("kind", F.col("doc").alias("d"), F.col("line").alias("l"), "repeats"))
-    return (lines.join(marked, "kind").where("repeats or doc <> d or line <> l")
-            .groupBy("doc").agg(F.collect_set("line").alias("lines")))
+    return copies.unionByName(repeats).groupBy("doc").agg(F.collect_set("line").alias("lines"))
 
 
 def _words_of_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -32,6 +32,8 @@ from cirrus.llm.hashing import distinct_sets, hash_shingles, hash_words, mix, te
 from cirrus.llm.sharing import sharing_rows
 from cirrus.operators.components import component_labels
 
+#: Occurrences beyond which one shared shingle says too little about two texts.
+FREQUENT = 10_000
 _FIRST, _SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -75,8 +77,7 @@ def signatures(found: np.ndarray, counts: np.ndarray, frequent: float, percent:
 def _members(df: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
     """Per row: key, text_hash, n_shingles, class id (null without words) and signatures."""
     counts = sketch.corpus_counts(df, text, lambda texts: text_shingles(texts, width)[0])
-    # An item of average luck shares its counter with this many others.
-    frequent = 2.0 * counts.sum() / sketch.COUNTERS + 32
+    frequent = FREQUENT + 2.0 * counts.sum() / sketch.COUNTERS  # most counters hold less than twice the mean
     shared = df.sparkSession.sparkContext.broadcast(counts.astype(np.uint32))
 
     def build():
