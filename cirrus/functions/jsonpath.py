@@ -11,6 +11,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def parse_whole_json(text: Column) -> Column:
+    """The variant that ``text`` is as a whole; NULL when anything but white space follows it.
+
+    The parser stops after the first value, so the text is parsed as the first of two array
+    elements, and the second must still be the marker.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end of text"]')))
+    second = F.try_variant_get(pair, "$[1]", "string")
+    return F.when((second == "end of text") & node(pair, "$[2]").isNull(), node(pair, "$[0]"))
+
+
 def node(v: Column, path: str) -> Column:
     """The variant at ``path`` (``$``-rooted), SQL NULL when absent."""
     return F.try_variant_get(v, path, "variant")

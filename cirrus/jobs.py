@@ -215,6 +215,14 @@ def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.temperature_anomalies(_staged(spark, data_dir))
 
 
+def temperature_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.temperature_trends(_staged(spark, data_dir))
+
+
+def station_daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.station_daily_extremes(_staged(spark, data_dir))
+
+
 def year_over_year_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.year_over_year_monthly(_staged(spark, data_dir))
 
@@ -255,6 +263,10 @@ def station_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.station_networks(read_stations(spark, data_dir))
 
 
+def network_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return networks.network_temperature_check(_staged(spark, data_dir), read_stations(spark, data_dir))
+
+
 def condition_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.condition_classifier(_staged(spark, data_dir))
 

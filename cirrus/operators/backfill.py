@@ -77,6 +77,11 @@ def planned_days(calendar: DataFrame) -> DataFrame:
     return calendar.select("station_id", utc_date("target_ts").alias("date"))
 
 
+def _for_days(responses: DataFrame, days: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Responses for (or, with "left_anti", not for) the given station-days, before any body is parsed."""
+    return responses.withColumn("date", utc_date("target_ts")).join(days, ["station_id", "date"], how).drop("date")
+
+
 def backfill_batch(calendar: DataFrame, responses: DataFrame, now) -> DataFrame:
     """The rows one run appends: per planned station-day, the latest accepted response.
 
@@ -85,8 +90,7 @@ def backfill_batch(calendar: DataFrame, responses: DataFrame, now) -> DataFrame:
     ``received_at`` wins, then the highest ``response_id``.
     """
     from cirrus.schemas import RAW_COLUMNS
-    flat = flatten(parse_responses(responses), now, keep=["received_at"])
-    planned = flat.join(planned_days(calendar), ["station_id", "date"], "left_semi")
+    planned = flatten(parse_responses(_for_days(responses, planned_days(calendar))), now, keep=["received_at"])
     best = (planned.groupBy("station_id", "date")
             .agg(F.max(F.struct("received_at", "response_id",
                                 *[c for c in RAW_COLUMNS if c != "date"])).alias("b")))
@@ -97,11 +101,10 @@ def backfill_batch(calendar: DataFrame, responses: DataFrame, now) -> DataFrame:
 def backfill_report(cursor: DataFrame, calendar: DataFrame, responses: DataFrame,
                     floor=FLOOR, max_days: int = MAX_DAYS) -> DataFrame:
     """Per station: start, days planned, days with an accepted response, rejected, missing."""
-    parsed = parse_responses(responses).select(
+    parsed = parse_responses(_for_days(responses, planned_days(calendar))).select(
         "station_id", utc_date("target_ts").alias("date"),
         F.col("reason").isNull().alias("accepted"))
-    matched = (parsed.join(planned_days(calendar), ["station_id", "date"], "left_semi")
-               .groupBy("station_id", "date").agg(F.max("accepted").alias("any_accepted")))
+    matched = (parsed.groupBy("station_id", "date").agg(F.max("accepted").alias("any_accepted")))
     per_station = (matched.groupBy("station_id")
                    .agg(F.count_if("any_accepted").alias("rows_appended"),
                         F.count_if(~F.col("any_accepted")).alias("days_rejected"),
@@ -116,17 +119,15 @@ def backfill_report(cursor: DataFrame, calendar: DataFrame, responses: DataFrame
 
 def retry_candidates(responses: DataFrame, raw: DataFrame) -> DataFrame:
     """Requested station-days with no accepted response and no stored observation."""
-    parsed = parse_responses(responses).select(
+    stored = raw.where(F.col("date").isNotNull()).select("station_id", "date").distinct()
+    parsed = parse_responses(_for_days(responses, stored, "left_anti")).select(
         "station_id", utc_date("target_ts").alias("target_date"), "received_at",
         "response_id", "http_status", "reason")
     per_day = (parsed.groupBy("station_id", "target_date")
                .agg(F.count(F.lit(1)).cast("long").alias("attempts"),
                     F.count_if(F.col("reason").isNull()).alias("_accepted"),
                     F.max(F.struct("received_at", "response_id", "http_status", "reason")).alias("_last")))
-    stored = (raw.where(F.col("date").isNotNull())
-              .select("station_id", F.col("date").alias("target_date")).distinct())
     return (per_day.where(F.col("_accepted") == 0)
-            .join(stored, ["station_id", "target_date"], "left_anti")
             .select("station_id", "target_date", "attempts",
                     F.col("_last.http_status").alias("last_status"),
                     F.col("_last.reason").alias("last_reason")))

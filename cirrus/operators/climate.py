@@ -38,6 +38,38 @@ def temperature_anomalies(staged: DataFrame) -> DataFrame:
             .withColumn("anomaly", F.col("temp_celsius") - F.col("normal_temp")))
 
 
+def temperature_trends(staged: DataFrame) -> DataFrame:
+    """Warming per decade of each station: the median slope between all pairs of its years.
+
+    A year counts with its mean anomaly, so it hardly matters which months are missing. A
+    station has one value per calendar year, which bounds the pairs.
+    """
+    yearly = (temperature_anomalies(staged).groupBy("station_id", F.year("weather_date").alias("y"))
+              .agg(F.avg("anomaly").alias("v")))
+    years = F.sort_array(F.collect_list(F.struct("y", "v")))
+    slopes = F.flatten(F.transform("all", lambda a: F.transform(
+        F.filter("all", lambda b: b["y"] > a["y"]), lambda b: (b["v"] - a["v"]) / (b["y"] - a["y"]))))
+    middle = F.size("slopes")
+    median = (F.get("slopes", F.floor((middle - 1) / 2).cast("int")) + F.get("slopes", F.floor(middle / 2).cast("int"))) / 2
+    return (yearly.groupBy("station_id").agg(years.alias("all")).withColumn("slopes", F.sort_array(slopes))
+            .select("station_id", F.size("all").cast("long").alias("years"), F.get("all", F.lit(0))["y"].alias("first_year"),
+                    F.element_at("all", -1)["y"].alias("last_year"),
+                    F.when(middle > 0, median * 10).alias("trend_c_per_decade")))
+
+
+def station_daily_extremes(staged: DataFrame) -> DataFrame:
+    """The warmest and the coldest stored day of each station and month; the earliest of equal ones."""
+    rows = _dated(staged).where(F.col("temp_celsius").isNotNull())
+    by_date = -F.datediff("weather_date", F.lit("1970-01-01").cast("date"))
+    top = F.max(F.struct("temp_celsius", by_date, "weather_date"))
+    low = F.min(F.struct("temp_celsius", "weather_date"))
+    return (rows.groupBy("station_id", month_label("weather_date").alias("year_month"))
+            .agg(top.alias("top"), low.alias("low"))
+            .select("station_id", "year_month", F.col("top.weather_date").alias("warmest_date"),
+                    F.col("top.temp_celsius").alias("max_temp_c"), F.col("low.weather_date").alias("coldest_date"),
+                    F.col("low.temp_celsius").alias("min_temp_c")))
+
+
 def year_over_year_monthly(staged: DataFrame) -> DataFrame:
     """Monthly mean temperature against the same month one year earlier."""
     monthly = (_dated(staged)
@@ -165,10 +197,9 @@ def country_monthly_stats(staged: DataFrame, stations: DataFrame,
 
 
 # Reference SQL (DuckDB dialect), used by the tests against an independent engine.
-def _staged_sql(body: str, enriched: bool = False) -> str:
-    from cirrus.operators.staging import ENRICHED_OBSERVATIONS_SQL, STAGED_OBSERVATIONS_SQL
-    src = ENRICHED_OBSERVATIONS_SQL if enriched else STAGED_OBSERVATIONS_SQL
-    return f"WITH staged AS ({src})\n{body}"
+def _staged_sql(body: str) -> str:
+    from cirrus.operators.staging import STAGED_OBSERVATIONS_SQL
+    return f"WITH staged AS ({STAGED_OBSERVATIONS_SQL})\n{body}"
 
 
 CLIMATOLOGY_NORMALS_SQL = _staged_sql("""
@@ -192,13 +223,14 @@ SELECT a.station_id, strftime(a.m, '%Y-%m') AS year_month, a.v AS avg_temp_c,
 FROM m a LEFT JOIN m b ON b.station_id = a.station_id AND b.m = a.m - INTERVAL 1 YEAR
 """)
 
-WIND_ROSE_SQL = _staged_sql("""
+# Over the relation ``enriched``: enriched observations.
+WIND_ROSE_SQL = """
 , c AS (SELECT station_id, season, wind_direction_category, count(*) AS days, avg(wind_speed) AS s
-        FROM staged WHERE weather_date IS NOT NULL GROUP BY 1, 2, 3)
+        FROM enriched WHERE weather_date IS NOT NULL GROUP BY 1, 2, 3)
 SELECT station_id, season, wind_direction_category, days,
        days / sum(days) OVER (PARTITION BY station_id, season) AS share, s AS avg_wind_speed
 FROM c
-""", enriched=True)
+"""
 
 CONDITION_TRANSITIONS_SQL = _staged_sql("""
 SELECT a.station_id, a.weather_condition AS from_condition, b.weather_condition AS to_condition,
@@ -244,3 +276,23 @@ SELECT st.country_code, strftime(s.weather_date, '%Y-%m') AS year_month,
 FROM staged s JOIN stations st ON st.station_id = s.station_id
 WHERE s.weather_date IS NOT NULL GROUP BY 1, 2
 """)
+
+STATION_DAILY_EXTREMES_SQL = _staged_sql("""
+SELECT station_id, strftime(weather_date, '%Y-%m') AS year_month,
+       first(weather_date ORDER BY temp_celsius DESC, weather_date) AS warmest_date, max(temp_celsius) AS max_temp_c,
+       first(weather_date ORDER BY temp_celsius, weather_date) AS coldest_date, min(temp_celsius) AS min_temp_c
+FROM staged WHERE weather_date IS NOT NULL AND temp_celsius IS NOT NULL GROUP BY 1, 2
+""")
+
+TEMPERATURE_TRENDS_SQL = _staged_sql("""
+, anomalies AS (
+  SELECT station_id, year(weather_date) AS y,
+         temp_celsius - avg(temp_celsius) OVER (PARTITION BY station_id, month(weather_date)) AS anomaly
+  FROM staged WHERE weather_date IS NOT NULL AND temp_celsius IS NOT NULL),
+yearly AS (SELECT station_id, y, avg(anomaly) AS v FROM anomalies GROUP BY 1, 2),
+slopes AS (SELECT a.station_id, median((b.v - a.v) / (b.y - a.y)) * 10 AS trend
+           FROM yearly a JOIN yearly b ON a.station_id = b.station_id AND a.y < b.y GROUP BY 1)
+SELECT station_id, count(*) AS years, CAST(min(y) AS INT) AS first_year, CAST(max(y) AS INT) AS last_year,
+       any_value(trend) AS trend_c_per_decade
+FROM yearly LEFT JOIN slopes USING (station_id) GROUP BY 1
+""")

@@ -14,11 +14,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,29 +75,32 @@ def forecast_rows(staged: DataFrame, lags: int = 7) -> DataFrame:
             .withColumns({"doy_sin": F.sin(doy), "doy_cos": F.cos(doy)}))
 
 
-def temperature_forecast(staged: DataFrame, split=SPLIT, lags: int = 7) -> DataFrame:
+def temperature_forecast(staged: DataFrame, split=SPLIT, lags: int = 7, penalty: float = 10.0) -> DataFrame:
     """Predicted temperature for every forecastable day on or after ``split``.
 
-    With at most one staged row per day, seven temperatures in the seven days before d
-    are exactly the seven previous rows, so the lags are plain ``lag`` windows.
+    The forecast is the mean of the seven days before and a ridge correction fitted to what that
+    mean missed on older days. One combining aggregate gives the normal equations; without older
+    days they are zero, and so is the correction. With at most one staged row per day, seven temperatures in the seven
+    days before d are exactly the seven previous rows, so the lags are plain ``lag`` windows.
     """
-    rows = forecast_rows(staged, lags)
-    split_lit = F.lit(split).cast("date")
-    cols = [f"lag_{k}" for k in range(1, lags + 1)] + ["doy_sin", "doy_cos"]
-    # Readings outside -80..60 degC are sensor faults; they are not learned from.
-    train = rows.where((F.col("weather_date") < split_lit) & F.col("temp_celsius").between(-80, 60))
-    score = rows.where(F.col("weather_date") >= split_lit)
-    if train.isEmpty():
-        # No older forecastable days to learn from: fall back to the mean of the seven
-        # previous days, a baseline that needs no fitting.
-        lag_mean = sum(F.col(f"lag_{k}") for k in range(1, lags + 1)) / F.lit(float(lags))
-        return score.select("station_id", "weather_date", lag_mean.alias("predicted_temp"))
-    model = Pipeline(stages=[
-        VectorAssembler(inputCols=cols, outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="temp_celsius", loss="huber"),
-    ]).fit(train)
-    return (model.transform(score.withColumn("temp_celsius", F.lit(0.0)))
-            .select("station_id", "weather_date", F.col("prediction").alias("predicted_temp")))
+    # Readings outside -80..60 degC are sensor faults; they enter only up to those bounds.
+    before = [F.greatest(F.least(F.col(f"lag_{k}"), F.lit(60.0)), F.lit(-80.0)) for k in range(1, lags + 1)]
+    mean = sum(before[1:], before[0]) / lags
+    features = [*[x - mean for x in before[:-1]], F.col("doy_sin"), F.col("doy_cos"), mean / 10, F.lit(1.0)]
+    rows = forecast_rows(staged, lags).withColumns(
+        {"_mean": mean, **{f"_x{i}": x for i, x in enumerate(features)}})
+    older = rows.where((F.col("weather_date") < F.lit(split).cast("date")) & F.col("temp_celsius").between(-80, 60))
+    n = len(features)
+    columns = [F.col(f"_x{i}") for i in range(n)] + [F.col("temp_celsius") - F.col("_mean")]
+    sums = older.agg(*[F.coalesce(F.sum(columns[i] * columns[j]), F.lit(0.0)) for i in range(n)
+                       for j in range(i, n + 1)]).first()
+    products = np.zeros((n, n + 1))
+    products[[i for i in range(n) for _ in range(i, n + 1)], [j for i in range(n) for j in range(i, n + 1)]] = sums
+    square = np.triu(products[:, :n]) + np.triu(products[:, :n], 1).T + penalty * np.eye(n)
+    weights = np.linalg.solve(square, products[:, n])
+    correction = sum((F.lit(float(w)) * F.col(f"_x{i}") for i, w in enumerate(weights)), F.lit(0.0))
+    return (rows.where(F.col("weather_date") >= F.lit(split).cast("date"))
+            .select("station_id", "weather_date", (F.col("_mean") + correction).alias("predicted_temp")))
 
 
 def station_clusters(staged: DataFrame, stations: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:

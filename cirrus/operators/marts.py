@@ -81,31 +81,33 @@ _MEASURES_SQL = ",\n  ".join([
 ])
 
 
-def _over_enriched(body: str) -> str:
-    from cirrus.operators.staging import ENRICHED_OBSERVATIONS_SQL
-    return f"WITH enriched AS ({ENRICHED_OBSERVATIONS_SQL})\n{body}"
+def _over_staged(body: str) -> str:
+    from cirrus.operators.staging import STAGED_OBSERVATIONS_SQL
+    return f"WITH staged AS ({STAGED_OBSERVATIONS_SQL})\n{body}"
 
 
-MONTHLY_STATS_SQL = _over_enriched(f"""
+MONTHLY_STATS_SQL = _over_staged(f"""
 SELECT station_id, strftime(weather_date, '%Y-%m') AS year_month,
   {_MEASURES_SQL}
-FROM enriched GROUP BY 1, 2 ORDER BY year_month DESC NULLS LAST
+FROM staged GROUP BY 1, 2 ORDER BY year_month DESC NULLS LAST
 """)
 
-SEASONAL_STATS_SQL = _over_enriched(f"""
+# Over the relation ``enriched``: enriched observations.
+SEASONAL_STATS_SQL = f"""
 SELECT station_id, CAST(year(weather_date) AS BIGINT) AS year_month, season,
   {_MEASURES_SQL}
 FROM enriched GROUP BY 1, 2, 3 ORDER BY year_month DESC NULLS LAST
-""")
+"""
 
-CONDITION_COUNTS_SQL = _over_enriched("""
+CONDITION_COUNTS_SQL = _over_staged("""
 SELECT station_id, strftime(weather_date, '%Y-%m') AS year_month, weather_condition,
        count(*) AS occurrence_count
-FROM enriched GROUP BY 1, 2, 3 ORDER BY year_month DESC NULLS LAST, occurrence_count DESC
+FROM staged GROUP BY 1, 2, 3 ORDER BY year_month DESC NULLS LAST, occurrence_count DESC
 """)
 
-WIND_COUNTS_SQL = _over_enriched("""
+# Over the relation ``enriched``: enriched observations.
+WIND_COUNTS_SQL = """
 SELECT station_id, strftime(weather_date, '%Y-%m') AS year_month, wind_direction_category,
        count(*) AS occurrence_count
 FROM enriched GROUP BY 1, 2, 3 ORDER BY year_month DESC NULLS LAST
-""")
+"""

@@ -6,12 +6,6 @@ distance of each other; such a cell is linked as a star to its smallest station,
 crowded cell costs one edge per station instead of all pairs. Only stations of different,
 neighbouring cells are paired and checked with the great-circle distance. Stations at
 identical coordinates always share a cell.
-
-Connected components use the alternating large-star / small-star rounds of Kiveris et
-al., "Connected Components in MapReduce and Beyond" (SoCC 2014): each round is a pair of
-combining aggregates and joins over the edge list, and every node ends up pointing to the
-smallest node of its component. Each round is checkpointed to the shared folder, which
-keeps the plan short and lets a lost executor recompute only the current round.
 """
 
 from __future__ import annotations
@@ -19,10 +13,11 @@ from __future__ import annotations
 import itertools
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cirrus.functions.geo import chord_for_km, haversine_km, unit_vector
+from cirrus.operators.components import component_labels
 
 
 def _cells(stations: DataFrame, side: float) -> DataFrame:
@@ -64,47 +59,34 @@ def candidate_edges(stations: DataFrame, km: float) -> DataFrame:
     return stars.unionByName(near).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, component): each node labelled with the smallest node id of its component.
-
-    ``nodes`` has a column ``id``; ``edges`` has ``src`` and ``dst``.
-    """
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    e = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    for _ in range(max_rounds):
-        # Large star: every neighbour larger than u attaches to min(N(u) + u).
-        m = e.groupBy("src").agg(F.min("dst").alias("m")).withColumn("m", F.least("m", "src"))
-        large = (e.join(m, "src").where(F.col("dst") > F.col("src"))
-                 .select(F.col("dst").alias("src"), F.col("m").alias("dst")))
-        large = large.unionByName(large.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        large = large.where(F.col("src") != F.col("dst")).distinct()
-        # Small star: u and its neighbours not larger than u attach to their minimum.
-        small_side = large.where(F.col("dst") <= F.col("src"))
-        ms = small_side.groupBy("src").agg(F.min("dst").alias("m"))
-        small = (small_side.join(ms, "src")
-                 .select(F.col("dst").alias("a"), F.col("m").alias("b"))
-                 .unionByName(ms.select(F.col("src").alias("a"), F.col("m").alias("b")))
-                 .where(F.col("a") != F.col("b"))
-                 .select(F.greatest("a", "b").alias("src"), F.least("a", "b").alias("dst")))
-        nxt = small.unionByName(small.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        nxt = nxt.distinct().checkpoint()
-        changed = (nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()) > 0
-        e = nxt
-        if not changed:
-            break
-    parent = e.where(F.col("dst") < F.col("src")).groupBy("src").agg(F.min("dst").alias("component"))
-    return (nodes.join(parent, nodes["id"] == parent["src"], "left")
-            .select(F.col("id").alias("node"), F.coalesce("component", "id").alias("component")))
-
-
 def station_networks(stations: DataFrame, km: float = 25.0) -> DataFrame:
     """Per station: the network (smallest station id in it) and the network's size."""
-    from cirrus.session import checkpoint_root
-    checkpoint_root(stations.sparkSession)
     points = stations.select("station_id", "lat", "lon")
-    comp = connected_components(points.select(F.col("station_id").alias("id")),
-                                candidate_edges(points, km))
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("network_size"))
-    return (comp.join(sizes, "component")
-            .select(F.col("node").alias("station_id"), F.col("component").alias("network_id"),
-                    "network_size"))
+    labels = component_labels(candidate_edges(points, km)).withColumnRenamed("node", "station_id")
+    found = (points.select("station_id").join(labels, "station_id", "left")
+             .select("station_id", F.coalesce("component", "station_id").alias("network_id")))
+    sizes = found.groupBy("network_id").agg(F.count(F.lit(1)).cast("long").alias("network_size"))
+    return found.join(sizes, "network_id").select("station_id", "network_id", "network_size")
+
+
+def network_temperature_check(staged: DataFrame, stations: DataFrame, km: float = 25.0) -> DataFrame:
+    """Each daily temperature against the median of the other stations of its network that day.
+
+    The temperatures of a network's day are sorted once; without the own reading, the median is
+    one or two places further where that stands before the middle.
+    """
+    networks = station_networks(stations, km).select("station_id", "network_id")
+    rows = (staged.where(F.col("weather_date").isNotNull() & F.col("temp_celsius").isNotNull())
+            .select("station_id", "weather_date", "temp_celsius").join(networks, "station_id"))
+    day = rows.groupBy("network_id", "weather_date").agg(F.sort_array(F.collect_list("temp_celsius")).alias("all"))
+    others = F.size("all") - 1
+    own = F.array_position("all", F.col("temp_celsius"))
+
+    def other(n: Column) -> Column:
+        return F.get("all", (n + F.when(n + 1 >= own, 1).otherwise(0)).cast("int"))
+
+    median = F.when(others > 0, (other(F.floor((others - 1) / 2)) + other(F.floor(others / 2))) / 2)
+    return (rows.join(day, ["network_id", "weather_date"])
+            .select("station_id", "weather_date", "network_id", "temp_celsius",
+                    others.cast("long").alias("other_stations"), median.alias("median_others_c"))
+            .withColumn("deviation_c", F.round(F.col("temp_celsius") - F.col("median_others_c"), 3)))

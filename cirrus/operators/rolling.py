@@ -63,15 +63,15 @@ def _r2(expr: str) -> str:
 
 
 def _rolling_sql() -> str:
-    from cirrus.operators.staging import ENRICHED_OBSERVATIONS_SQL
+    from cirrus.operators.staging import STAGED_OBSERVATIONS_SQL
     cols = []
     for suffix, col, rounded in ROLLING_MEASURES:
         for n in (7, 30):
             frame = (f"avg({col}) OVER (PARTITION BY station_id ORDER BY weather_date ASC NULLS FIRST "
                      f"ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)")
             cols.append(f"{_r2(frame) if rounded else frame} AS rolling_{n}day_avg_{suffix}")
-    return (f"WITH enriched AS ({ENRICHED_OBSERVATIONS_SQL})\n"
-            f"SELECT station_id, weather_date,\n  " + ",\n  ".join(cols) + "\nFROM enriched")
+    return (f"WITH staged AS ({STAGED_OBSERVATIONS_SQL})\n"
+            f"SELECT station_id, weather_date,\n  " + ",\n  ".join(cols) + "\nFROM staged")
 
 
 def _calendar_sql() -> str:

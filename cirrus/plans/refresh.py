@@ -72,12 +72,14 @@ def refresh_monthly_stats(stored_stats: DataFrame, stored_latest: DataFrame,
     """
     candidates = latest_per_day(new_raw)
     affected_days = candidates.select("station_id", "date").distinct()
-    old_days = stored_latest.join(affected_days, ["station_id", "date"], "left_semi")
+    same_day = [stored_latest["station_id"] == affected_days["station_id"],
+                stored_latest["date"].eqNullSafe(affected_days["date"])]
+    old_days = stored_latest.join(affected_days, same_day, "left_semi")
     merged_days = latest_per_day(old_days.unionByName(candidates))
     before = staging.rename_to_staged(old_days)
     after = staging.rename_to_staged(merged_days)
     months = touched_months(before, after)
-    latest = (stored_latest.join(affected_days, ["station_id", "date"], "left_anti")
+    latest = (stored_latest.join(affected_days, same_day, "left_anti")
               .unionByName(merged_days))
     staged = staging.rename_to_staged(latest).withColumn("_ym", month_label("weather_date"))
     month_rows = staged.join(months, _same_month(staged, months), "left_semi").drop("_ym")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cirrus.functions.jsonpath import json_kind, node
+from cirrus.functions.jsonpath import json_kind, node, parse_whole_json
 from cirrus.schemas import (
     DOUBLE_RAW_COLUMNS, INTEGER_RAW_COLUMNS, RAW_COLUMNS, RAW_FIELDS, TEXT_RAW_COLUMNS,
 )
@@ -39,8 +39,7 @@ def _ok(kind: Column, allowed: tuple[str, ...]) -> Column:
 
 def check_lines(records: DataFrame) -> DataFrame:
     """Records with ``reason``: the first rule a line breaks, null when valid."""
-    v = F.try_parse_json("record")
-    df = records.withColumn("_v", v)
+    df = records.withColumn("_v", parse_whole_json(F.col("record")))
     df = df.withColumns({
         "_is_obj": F.col("_v").isNotNull() & F.col("record").rlike(r"^\s*\{"),
         "_keys": F.map_keys(F.try_variant_get(F.col("_v"), "$", "map<string,variant>")),

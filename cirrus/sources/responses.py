@@ -21,13 +21,16 @@ Reasons, first that applies:
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cirrus.functions.calendar import utc_date
-from cirrus.functions.jsonpath import json_kind, node
+from cirrus.functions.jsonpath import json_kind, node, parse_whole_json
 
 REASONS = ["no_response", "http_error", "invalid_json", "no_data", "no_condition",
            "bad_precipitation", "bad_type"]
@@ -67,7 +70,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     Parsing happens in stages of plain columns (the variant, its parts, then their JSON
     kinds) so each expression stays small and whole-stage code generation applies.
     """
-    parsed = responses.withColumn("_v", F.try_parse_json("body"))
+    parsed = responses.withColumn("_v", parse_whole_json(F.col("body")))
     parsed = parsed.withColumns({
         # A parsed body is an object exactly when its first non-blank character is "{".
         "_k_root": F.when(F.col("_v").isNotNull() & F.col("body").rlike(r"^\s*\{"),
@@ -171,46 +174,67 @@ def response_status_summary(responses: DataFrame) -> DataFrame:
                  F.max("received_at").alias("last_received_at")))
 
 
-def body_field_profile(responses: DataFrame, max_depth: int = 64) -> DataFrame:
+def _unique_keys(pairs: list[tuple]) -> dict:
+    found = dict(pairs)
+    if len(found) < len(pairs):
+        raise ValueError("an object repeats a key")
+    return found
+
+
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is no JSON value")
+
+
+_KIND_OF = {dict: "object", list: "array", str: "string", bool: "boolean", int: "integer", float: "number",
+            type(None): "null"}
+
+
+def body_fields(body: str | None) -> Counter:
+    """How often each (path, JSON type) occurs in a document; empty unless it is one JSON object.
+
+    Object keys are joined with '.', elements of an array share its path and '[]'. An integer
+    is a number written without fraction or exponent, of any length.
+    """
+    found: Counter = Counter()
+    try:
+        document = json.loads(body or "", parse_int=lambda _: 0, parse_float=lambda _: 0.0,
+                              parse_constant=_no_constant, object_pairs_hook=_unique_keys)
+    except ValueError:
+        return found
+    open_ = [("", document)] if isinstance(document, dict) else []
+    while open_:
+        path, value = open_.pop()
+        found[path, _KIND_OF[type(value)]] += 1
+        if isinstance(value, dict):
+            open_ += [(f"{path}.{key}" if path else key, inner) for key, inner in value.items()]
+        elif isinstance(value, list):
+            open_ += [(f"{path}[]", inner) for inner in value]
+    return found
+
+
+def body_field_profile(responses: DataFrame) -> DataFrame:
     """Which paths and JSON types occur in the response bodies, and how often.
 
-    Bodies that parse as a JSON object are walked level by level: objects explode into
-    (key, value) pairs (path joined with '.'), arrays into their elements (path + '[]').
-    Each level's frontier is checkpointed to the shared checkpoint folder, which cuts the
-    lineage and lets the loop stop as soon as a level is empty. Counting is two combining
-    aggregates: per (path, type, document), then per (path, type).
+    Each task visits every value of its documents, however deep, and adds up what it finds;
+    the tasks' sums are then added by path and type.
     """
-    from cirrus.session import checkpoint_root
-    checkpoint_root(responses.sparkSession)
-    docs = (responses
-            .where(F.col("body").rlike(r"^\s*\{"))
-            .select("response_id", F.try_parse_json("body").alias("value"))
-            .where(F.col("value").isNotNull()))
-    frontier = docs.select("response_id", F.lit("").alias("path"), "value")
-    levels = []
-    for _ in range(max_depth):
-        classified = frontier.withColumn("kind", json_kind(F.col("value")))
-        levels.append(classified.select("response_id", "path", "kind"))
-        members = (classified.where(F.col("kind") == "object")
-                   .select("response_id", "path", F.explode(
-                       F.try_variant_get("value", "$", "map<string,variant>")).alias("key", "value"))
-                   .select("response_id",
-                           F.when(F.col("path") == "", F.col("key"))
-                           .otherwise(F.concat("path", F.lit("."), "key")).alias("path"),
-                           "value"))
-        elements = (classified.where(F.col("kind") == "array")
-                    .select("response_id", F.concat("path", F.lit("[]")).alias("path"),
-                            F.explode(F.try_variant_get("value", "$", "array<variant>")).alias("value")))
-        frontier = members.unionByName(elements).checkpoint()
-        if frontier.isEmpty():
-            break
-    nodes = levels[0]
-    for level in levels[1:]:
-        nodes = nodes.unionByName(level)
-    per_doc = nodes.groupBy("path", "kind", "response_id").agg(F.count(F.lit(1)).alias("n"))
-    return (per_doc.groupBy("path", F.col("kind").alias("json_type"))
-            .agg(F.count(F.lit(1)).cast("long").alias("documents"),
-                 F.sum("n").cast("long").alias("occurrences")))
+    def visit(batches):
+        for batch in batches:
+            documents: Counter = Counter()
+            occurrences: Counter = Counter()
+            for body in batch.column(0).to_pylist():
+                found = body_fields(body)
+                occurrences.update(found)
+                documents.update(found.keys())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([p for p, _ in documents], pa.string()), pa.array([k for _, k in documents], pa.string()),
+                 pa.array(documents.values(), pa.int64()), pa.array([occurrences[k] for k in documents], pa.int64())],
+                names=["path", "json_type", "documents", "occurrences"])
+
+    found = responses.select("body").mapInArrow(
+        visit, "path string, json_type string, documents bigint, occurrences bigint")
+    return found.groupBy("path", "json_type").agg(F.sum("documents").alias("documents"),
+                                                  F.sum("occurrences").alias("occurrences"))
 
 
 # Reference SQL (DuckDB dialect), used by the tests against an independent engine.

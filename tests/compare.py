@@ -11,11 +11,13 @@ import duckdb
 TABLES = ["weather_raw", "responses", "stations", "pending_records"]
 
 
-def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(sql: str, data_dir: str, **relations) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    for name, df in relations.items():
+        con.register(name, df.toArrow())
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return names, cur.fetchall()
@@ -79,8 +81,9 @@ def diff_rows(expected, got, places: int = 12):
     return missing, extra
 
 
-def assert_same_rows(spark_df, sql: str, data_dir: str, places: int = 12) -> None:
-    names, expected = duckdb_rows(sql, data_dir)
+def assert_same_rows(spark_df, sql: str, data_dir: str, places: int = 12, **relations) -> None:
+    """``relations`` are DataFrames that the SQL reads besides the stored tables."""
+    names, expected = duckdb_rows(sql, data_dir, **relations)
     got = [tuple(r) for r in spark_df.collect()]
     assert list(spark_df.columns) == names, (spark_df.columns, names)
     missing, extra = diff_rows(expected, got, places)

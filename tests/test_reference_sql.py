@@ -19,7 +19,6 @@ CASES = {
     "instants_per_day": versions.INSTANTS_PER_DAY_SQL,
     "raw_compaction": versions.RAW_COMPACTION_SQL,
     "staged_observations": staging.STAGED_OBSERVATIONS_SQL,
-    "enriched_observations": staging.ENRICHED_OBSERVATIONS_SQL,
     "staged_export": staging.STAGED_OBSERVATIONS_SQL,
     "monthly_stats": marts.MONTHLY_STATS_SQL,
     "seasonal_stats": marts.SEASONAL_STATS_SQL,
@@ -38,6 +37,8 @@ CASES = {
     "gap_interpolation": coverage.GAP_INTERPOLATION_SQL,
     "climatology_normals": climate.CLIMATOLOGY_NORMALS_SQL,
     "temperature_anomalies": climate.TEMPERATURE_ANOMALIES_SQL,
+    "temperature_trends": climate.TEMPERATURE_TRENDS_SQL,
+    "station_daily_extremes": climate.STATION_DAILY_EXTREMES_SQL,
     "year_over_year_monthly": climate.YEAR_OVER_YEAR_MONTHLY_SQL,
     "wind_rose": climate.WIND_ROSE_SQL,
     "condition_transitions": climate.CONDITION_TRANSITIONS_SQL,
@@ -60,4 +61,5 @@ CASES = {
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_reference_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
-    assert_same_rows(getattr(jobs, name)(spark, data_dir), CASES[name], data_dir)
+    assert_same_rows(getattr(jobs, name)(spark, data_dir), CASES[name], data_dir,
+                     enriched=jobs.enriched_observations(spark, data_dir))
