@@ -116,7 +116,7 @@ def mix_sources(df: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: fl
     rows = df.drop(*added).withColumns({
         "size": F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long"),
         "source_key": F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit("")),
-        "seeded": word_hash, "bucket": F.shiftrightunsigned(word_hash, 52)})
+        "seeded": word_hash, "bucket": F.shiftrightunsigned(word_hash, 52), "content": F.xxhash64(text)})
     counts = settle(rows.groupBy("source_key", "size", "bucket").agg(F.count(F.lit(1)).alias("n")), "mix-counts")
     totals = (counts.groupBy("source_key").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
               .withColumn("source", F.when(F.col("source_key") != "", F.expr("substring(source_key, 2)"))))
@@ -127,7 +127,7 @@ def mix_sources(df: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: fl
                .rowsBetween(Window.unboundedPreceding, -1))
     starts = (counts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
               .join(plan, ["source_key", "size"]))
-    inside = Window.partitionBy("source_key", "size", "bucket").orderBy("seeded", key, text)
+    inside = Window.partitionBy("source_key", "size", "bucket").orderBy("seeded", key, "content")
     ranked = rows.withColumn("rank", F.row_number().over(inside))
     copies = F.col("passes") + (F.col("before") + F.col("rank") <= F.col("extra")).cast("long")
     return (ranked.join(starts, ["source_key", "size", "bucket"]).withColumn("copies", copies)
