@@ -225,7 +225,7 @@ FROM m a LEFT JOIN m b ON b.station_id = a.station_id AND b.m = a.m - INTERVAL 1
 
 # Over the relation ``enriched``: enriched observations.
 WIND_ROSE_SQL = """
-, c AS (SELECT station_id, season, wind_direction_category, count(*) AS days, avg(wind_speed) AS s
+WITH c AS (SELECT station_id, season, wind_direction_category, count(*) AS days, avg(wind_speed) AS s
         FROM enriched WHERE weather_date IS NOT NULL GROUP BY 1, 2, 3)
 SELECT station_id, season, wind_direction_category, days,
        days / sum(days) OVER (PARTITION BY station_id, season) AS share, s AS avg_wind_speed
