@@ -8,6 +8,8 @@ shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +18,15 @@ from cirrus.operators import (
     backfill, climate, coverage, learning, marts, networks, quality, rolling, staging, versions,
 )
 from cirrus.sources import records, responses
-from cirrus.plans import export, loading, refresh, views
+from cirrus.plans import campaign, export, loading, refresh, views
 from cirrus.plans.storage import ObservationLog
 from cirrus.schemas import RAW_SCHEMA, STAGED_COLUMNS
 from cirrus.session import work_folder
 from cirrus.sources.tables import (
     landing_glob, read_pending, read_raw, read_responses, read_stations, table_path,
 )
+from cirrus.streaming import ingest
+from cirrus.streaming import marts as streamed
 
 # Run clock used when a job is not given one: the instant the jobs treat as "now".
 DEFAULT_NOW = backfill.DEFAULT_NOW
@@ -77,6 +81,11 @@ def version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.version_changes(read_raw(spark, data_dir))
 
 
+def observation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state a station-day has had, with the period it was the current one."""
+    return versions.observation_history(read_raw(spark, data_dir))
+
+
 def instants_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.instants_per_day(read_raw(spark, data_dir))
 
@@ -287,20 +296,35 @@ def _log(spark: SparkSession, data_dir: str, work: str) -> ObservationLog:
                           base_paths=[table_path(data_dir, "weather_raw")])
 
 
-def typed_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_json_load(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Load every fully valid landed file into the log; returns the loaded typed rows."""
-    work = work_folder(spark, "typed_json_load")
-    result = loading.load_pending_files(spark, read_pending(spark, data_dir),
-                                        _log(spark, data_dir, work), work)
+    state = state or work_folder(spark, "typed_json_load")
+    result = loading.load_pending_files(spark, read_pending(spark, data_dir), _log(spark, data_dir, state),
+                                        f"{state}/runs/{uuid.uuid4().hex[:12]}")
     return result.rows
 
 
-def backfill_run(spark: SparkSession, data_dir: str, now=DEFAULT_NOW) -> DataFrame:
-    """One backfill run for every station, appended to the log; per-station report."""
-    work = work_folder(spark, "backfill_run")
-    result = loading.run_backfill(spark, read_stations(spark, data_dir), _log(spark, data_dir, work),
-                                  read_responses(spark, data_dir), f"{work}/quarantine", now)
-    return result.report
+def backfill_run(spark: SparkSession, data_dir: str, now=DEFAULT_NOW, state: str | None = None) -> DataFrame:
+    """One backfill run for every station, appended to the log; per-station report.
+
+    A second run on the same ``state`` folder continues where the first one ended.
+    """
+    state = state or work_folder(spark, "backfill_run")
+    return loading.run_backfill(spark, read_stations(spark, data_dir), _log(spark, data_dir, state),
+                                read_responses(spark, data_dir), state, now).report
+
+
+def load_and_report(spark: SparkSession, data_dir: str, now=DEFAULT_NOW, state: str | None = None) -> DataFrame:
+    """All landed responses and record files appended to the log; monthly statistics of the new log."""
+    state = state or work_folder(spark, "load_and_report")
+    log = _log(spark, data_dir, state)
+    loading.load_landed(spark, read_responses(spark, data_dir), read_pending(spark, data_dir), log, state, now)
+    return marts.monthly_stats(staging.enriched_observations(log.read()))
+
+
+def backfill_campaign(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Backfill runs repeated until nothing older can be had, with the staged days as the service's answers."""
+    return campaign.run_campaign(spark, _staged(spark, data_dir), state or work_folder(spark, "backfill_campaign"))
 
 
 def layered_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,77 +355,62 @@ def staged_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- streams -----------------------------------------------------------------------
 
-def _ingest(spark: SparkSession, data_dir: str, name: str):
-    from cirrus.streaming import ingest
-    work = work_folder(spark, name)
+# Each stream keeps its tables and its checkpoint in ``state``, by default a new folder. A later
+# call with the same folder reads only what has landed since.
+
+def _ingest(spark: SparkSession, data_dir: str, work: str):
     log = ingest.response_log(spark, f"{work}/weather_raw")
-    quarantine = ingest.quarantine_log(spark, f"{work}/quarantine")
+    quarantine = loading.quarantine_log(spark, f"{work}/quarantine")
     ingest.ingest_responses(spark, landing_glob(data_dir, "responses"), log, quarantine,
                             f"{work}/checkpoint")
     return log, quarantine
 
 
-def streaming_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_ingest(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Responses streamed into the log; returns the appended observation rows."""
-    log, _ = _ingest(spark, data_dir, "streaming_ingest")
+    log, _ = _ingest(spark, data_dir, state or work_folder(spark, "streaming_ingest"))
     return log.read()
 
 
-def streaming_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_rejects(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Responses streamed through the quarantine; returns the refused ones."""
-    _, quarantine = _ingest(spark, data_dir, "streaming_rejects")
+    _, quarantine = _ingest(spark, data_dir, state or work_folder(spark, "streaming_rejects"))
     return quarantine.read().select("response_id", "station_id", "target_ts", "http_status", "reason")
 
 
-def streaming_pending_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_pending_load(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Record files streamed into the log, all or nothing per file; loaded rows."""
-    from cirrus.streaming import ingest
-    work = work_folder(spark, "streaming_pending_load")
-    log = ingest.response_log(spark, f"{work}/weather_raw")
-    loaded = ingest.ddl_log(spark, f"{work}/loaded", ingest.LOADED_DDL)
-    refused = ingest.ddl_log(spark, f"{work}/refused", ingest.REFUSED_DDL)
+    state = state or work_folder(spark, "streaming_pending_load")
+    log = ingest.response_log(spark, f"{state}/weather_raw")
+    loaded = ingest.ddl_log(spark, f"{state}/loaded", ingest.LOADED_DDL)
+    refused = ingest.ddl_log(spark, f"{state}/refused", ingest.REFUSED_DDL)
     ingest.load_record_files(spark, landing_glob(data_dir, "pending_records"), log, loaded, refused,
-                             f"{work}/checkpoint")
+                             f"{state}/checkpoint")
     return loaded.read()
 
 
-def streaming_latest_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_latest_per_day(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """The log streamed into a latest-per-day table; returns it with staged names."""
-    from cirrus.streaming import marts as smarts
-    work = work_folder(spark, "streaming_latest_per_day")
-    table = smarts.latest_by_station(spark, f"{work}/latest")
-    smarts.keep_latest_per_day(spark, landing_glob(data_dir, "weather_raw"), table, f"{work}/checkpoint")
+    table = streamed.keep_latest_per_day(spark, landing_glob(data_dir, "weather_raw"),
+                                         state or work_folder(spark, "streaming_latest_per_day"))
     return staging.rename_to_staged(table.read())
 
 
-def _month_marts(spark: SparkSession, data_dir: str, name: str):
-    from cirrus.streaming import marts as smarts
-    work = work_folder(spark, name)
-    latest = smarts.latest_by_month(spark, f"{work}/latest")
-    stats = smarts.derived_table(spark, f"{work}/monthly", smarts.STATS_DDL, ["station_id", "year_month"])
-    counts = smarts.derived_table(spark, f"{work}/conditions", smarts.COUNTS_DDL, ["station_id", "year_month"])
-    smarts.keep_month_marts(spark, landing_glob(data_dir, "weather_raw"), latest, stats, counts,
-                            f"{work}/checkpoint")
-    return stats, counts
-
-
-def streaming_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    stats, _ = _month_marts(spark, data_dir, "streaming_monthly_stats")
-    return stats.read().drop("_v").orderBy(F.col("year_month").desc_nulls_last())
+def streaming_monthly_stats(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    stats, _ = streamed.keep_month_marts(spark, landing_glob(data_dir, "weather_raw"),
+                                         state or work_folder(spark, "streaming_monthly_stats"))
+    return stats.read().orderBy(F.col("year_month").desc_nulls_last())
 
 
-def streaming_condition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, counts = _month_marts(spark, data_dir, "streaming_condition_counts")
-    return counts.read().drop("_v")
+def streaming_condition_counts(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    _, counts = streamed.keep_month_marts(spark, landing_glob(data_dir, "weather_raw"),
+                                          state or work_folder(spark, "streaming_condition_counts"))
+    return counts.read()
 
 
-def streaming_rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cirrus.streaming import marts as smarts
-    work = work_folder(spark, "streaming_rain_spells")
-    latest = smarts.latest_by_station(spark, f"{work}/latest")
-    spells = smarts.derived_table(spark, f"{work}/spells", smarts.SPELLS_DDL, ["station_id"])
-    smarts.keep_rain_spells(spark, landing_glob(data_dir, "weather_raw"), latest, spells, f"{work}/checkpoint")
-    return spells.read().where(~F.col("_marker")).drop("_v", "_marker")
+def streaming_rain_spells(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    return streamed.keep_rain_spells(spark, landing_glob(data_dir, "weather_raw"),
+                                     state or work_folder(spark, "streaming_rain_spells")).read()
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "DataFrame", "SparkSession")]

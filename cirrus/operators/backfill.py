@@ -82,15 +82,19 @@ def _for_days(responses: DataFrame, days: DataFrame, how: str = "left_semi") ->
     return responses.withColumn("date", utc_date("target_ts")).join(days, ["station_id", "date"], how).drop("date")
 
 
-def backfill_batch(calendar: DataFrame, responses: DataFrame, now) -> DataFrame:
-    """The rows one run appends: per planned station-day, the latest accepted response.
+def planned_responses(calendar: DataFrame, responses: DataFrame) -> DataFrame:
+    """The landed responses for the planned station-days, parsed.
 
     Responses match a planned instant on station and UTC date (the requested hour
-    varies between first and resumed runs). Among several accepted responses the latest
-    ``received_at`` wins, then the highest ``response_id``.
+    varies between first and resumed runs).
     """
+    return parse_responses(_for_days(responses, planned_days(calendar)))
+
+
+def accepted_rows(parsed: DataFrame, now) -> DataFrame:
+    """Per station-day the row of the latest accepted response: latest ``received_at``, then highest id."""
     from cirrus.schemas import RAW_COLUMNS
-    planned = flatten(parse_responses(_for_days(responses, planned_days(calendar))), now, keep=["received_at"])
+    planned = flatten(parsed, now, keep=["received_at"])
     best = (planned.groupBy("station_id", "date")
             .agg(F.max(F.struct("received_at", "response_id",
                                 *[c for c in RAW_COLUMNS if c != "date"])).alias("b")))
@@ -98,13 +102,18 @@ def backfill_batch(calendar: DataFrame, responses: DataFrame, now) -> DataFrame:
                        *[F.col(f"b.{c}").alias(c) for c in RAW_COLUMNS if c != "date"])
 
 
-def backfill_report(cursor: DataFrame, calendar: DataFrame, responses: DataFrame,
-                    floor=FLOOR, max_days: int = MAX_DAYS) -> DataFrame:
-    """Per station: start, days planned, days with an accepted response, rejected, missing."""
-    parsed = parse_responses(_for_days(responses, planned_days(calendar))).select(
-        "station_id", utc_date("target_ts").alias("date"),
-        F.col("reason").isNull().alias("accepted"))
-    matched = (parsed.groupBy("station_id", "date").agg(F.max("accepted").alias("any_accepted")))
+def backfill_batch(calendar: DataFrame, responses: DataFrame, now) -> DataFrame:
+    """The rows one run appends: one per planned station-day with an accepted response."""
+    return accepted_rows(planned_responses(calendar, responses), now)
+
+
+def backfill_report(cursor: DataFrame, parsed: DataFrame, floor=FLOOR, max_days: int = MAX_DAYS) -> DataFrame:
+    """Per station: start, days planned, days with an accepted response, rejected, missing.
+
+    ``parsed`` holds the run's ``planned_responses``.
+    """
+    matched = (parsed.groupBy("station_id", utc_date("target_ts").alias("date"))
+               .agg(F.max(F.col("reason").isNull()).alias("any_accepted")))
     per_station = (matched.groupBy("station_id")
                    .agg(F.count_if("any_accepted").alias("rows_appended"),
                         F.count_if(~F.col("any_accepted")).alias("days_rejected"),

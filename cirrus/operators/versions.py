@@ -107,6 +107,25 @@ def version_changes(raw: DataFrame) -> DataFrame:
                     changed.alias("changed_columns")))
 
 
+def observation_history(raw: DataFrame) -> DataFrame:
+    """Validity periods of each station-day's values, so that any past state can be read back.
+
+    The current version at an instant is the best row loaded until then (rows of unknown load time
+    count as the earliest). A period lasts as long as its values stay the same; it starts at the load
+    that brought them and ends where the next one starts (null while current). Only the best row of
+    each load is ever current, so all others are gone before the window orders a day's loads.
+    """
+    values = [c for c in RAW_COLUMNS if c not in ("date", "ingested_at")]
+    loads = raw.groupBy(*DAY_KEY, "ingested_at").agg(F.max(F.struct(*values)).alias("v"))
+    in_order = Window.partitionBy(*DAY_KEY).orderBy(F.col("ingested_at").asc_nulls_first())
+    first = F.row_number().over(in_order) == 1
+    starts = (loads.withColumn("starts", first | ~F.col("v").eqNullSafe(F.lag("v").over(in_order)))
+              .where("starts"))
+    return starts.select(*DAY_KEY, F.col("ingested_at").alias("valid_from"),
+                         F.lead("ingested_at").over(in_order).alias("valid_to"),
+                         *[F.col(f"v.{c}").alias(c) for c in values])
+
+
 def instants_per_day(raw: DataFrame) -> DataFrame:
     """Per station-day: rows, distinct instants, distinct loads and exact repeats."""
     versions = distinct_versions(raw)
@@ -143,3 +162,18 @@ SELECT station_id, date, CAST(sum(copies) AS BIGINT) AS rows,
        CAST(sum(copies) - count(*) AS BIGINT) AS exact_repeats
 FROM d GROUP BY station_id, date
 """
+
+_VALUES = [c for c in RAW_COLUMNS if c not in ("date", "ingested_at")]
+OBSERVATION_HISTORY_SQL = f"""
+WITH best AS (
+  SELECT {_ALL_SQL} FROM weather_raw
+  QUALIFY row_number() OVER (PARTITION BY station_id, date, ingested_at ORDER BY {_ORDER_SQL}) = 1
+), marked AS (
+  SELECT *, row_number() OVER w = 1 OR {" OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in _VALUES)} AS starts
+  FROM best WINDOW w AS (PARTITION BY station_id, date ORDER BY ingested_at NULLS FIRST)
+)
+SELECT station_id, date, ingested_at AS valid_from,
+       lead(ingested_at) OVER (PARTITION BY station_id, date ORDER BY ingested_at NULLS FIRST) AS valid_to,
+       {", ".join(_VALUES)}
+FROM marked WHERE starts
+"""

@@ -1,12 +1,15 @@
-"""Keyed tables updated in place: only the hash buckets a batch touches are rewritten.
-
-A keyed table is a set of bucket folders (``bucket = pmod(xxhash64(keys), n)``) listed
-by a manifest. An upsert reads the current folders of the buckets the batch touches,
-merges their rows with the batch, writes the touched buckets to a new folder in one job,
-and then publishes a new manifest (a numbered file created only if absent). Readers
-follow the newest manifest, so they see the table before or after an upsert, never a
-mix; a stopped upsert leaves the previous table readable and can be rerun. Upserts are
-idempotent when ``merge`` is (such as "keep the best version of each key").
+"""Keyed tables updated in place: only the hash buckets that a change touches are rewritten.
+
+A keyed table is a set of bucket folders (``bucket = pmod(xxhash64(bucket_by), n)``) listed by
+a manifest. A change reads the touched buckets, writes their new rows to a new folder in one
+job and then publishes a new manifest. Readers follow the newest manifest, so they see the
+table before or after a change, never a mix; a stopped change leaves the table as it was and
+can be rerun. There are two kinds of change:
+
+* ``upsert`` merges a batch into the stored rows of its buckets. It may be repeated whenever
+  ``merge`` may be, such as "keep the best version of each key".
+* ``replace`` puts newly computed rows in the place of whole groups. Doing so again changes
+  nothing.
 """
 
 from __future__ import annotations
@@ -14,29 +17,47 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cirrus.plans.storage import FileSystem
 
 
-def bucket_of(keys: list, buckets: int):
-    cols = [F.col(k) if isinstance(k, str) else k for k in keys]
-    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
+@dataclass
+class Change:
+    """Rewritten buckets: ``before`` and ``after`` can be read, ``commit`` makes them current."""
+    before: DataFrame
+    after: DataFrame
+    commit: Callable[[], None]
+
+
+def match_groups(rows: DataFrame, groups: DataFrame, by: dict[str, Column], how: str) -> DataFrame:
+    """Rows of the given groups ("left_semi") or of all others ("left_anti"), null keys matching nulls.
+
+    ``by`` names the columns of ``groups`` and gives their value in ``rows``.
+    """
+    tagged = rows.select("*", *[value.alias(f"_group_{name}") for name, value in by.items()])
+    same = [tagged[f"_group_{name}"].eqNullSafe(groups[name]) for name in by]
+    return tagged.join(groups, same, how).select(*rows.columns)
 
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, table_dir: str, schema: T.StructType,
-                 keys: list[str], buckets: int = 64, bucket_by: list | None = None):
-        """``keys`` identify a row for ``merge``; ``bucket_by`` (default the keys) places
-        rows, so rows that are recomputed together can share a bucket."""
+                 bucket_by: dict[str, Column], buckets: int = 16):
+        """``bucket_by`` names the columns of a group and gives their value in a stored row.
+
+        All rows of a group share a bucket. Large buckets are written by several tasks.
+        """
         self.spark, self.dir, self.schema = spark, table_dir.rstrip("/"), schema
-        self.keys, self.buckets = keys, buckets
-        self.bucket_by = bucket_by or keys
+        self.bucket_by, self.buckets = bucket_by, buckets
         self.fs = FileSystem(spark, self.dir)
 
+    def _bucket(self, values: list) -> Column:
+        return F.pmod(F.xxhash64(*values), F.lit(self.buckets)).cast("int").alias("bucket")
+
     def _manifest(self) -> tuple[int, dict[str, str]]:
         names = [n for n in self.fs.children(f"{self.dir}/_manifest") if n.isdigit()]
         if not names:
@@ -44,57 +65,48 @@ class KeyedTable:
         seq = max(int(n) for n in names)
         return seq, json.loads(self.fs.read_text(f"{self.dir}/_manifest/{seq:010d}"))
 
-    def _read_paths(self, paths: list[str]) -> DataFrame:
-        if not paths:
+    def _read(self, folders: dict[str, str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
+        paths = [f"{self.dir}/{folder}/bucket={b}" for b, folder in sorted(folders.items())]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read(self) -> DataFrame:
-        _, buckets = self._manifest()
-        return self._read_paths([f"{self.dir}/{folder}/bucket={b}" for b, folder in sorted(buckets.items())])
+        return self._read(self._manifest()[1])
 
-    def read_buckets_of(self, keys_df: DataFrame) -> DataFrame:
-        """Rows of the buckets that ``keys_df`` (holding the bucket_by columns) falls in."""
-        _, current = self._manifest()
-        touched = [str(r[0]) for r in
-                   keys_df.select(bucket_of(self.bucket_by, self.buckets).alias("b")).distinct().collect()]
-        return self._read_paths([f"{self.dir}/{current[b]}/bucket={b}" for b in touched if b in current])
-
-    def upsert(self, batch: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+    def _rewrite(self, touched: DataFrame, build: Callable[[DataFrame], DataFrame]) -> Change:
+        """Write anew, by ``build``, the rows of the buckets that ``touched`` lists."""
         seq, current = self._manifest()
-        batch = batch.select(*self.schema.fieldNames())
-        touched = [str(r[0]) for r in
-                   batch.select(bucket_of(self.bucket_by, self.buckets).alias("b")).distinct().collect()]
-        if not touched:
-            return
-        old = self._read_paths([f"{self.dir}/{current[b]}/bucket={b}" for b in touched if b in current])
-        combined = merge(old.unionByName(batch)).select(*self.schema.fieldNames())
-        folder = f"merge-{uuid.uuid4().hex[:12]}"
-        (combined.withColumn("bucket", bucket_of(self.bucket_by, self.buckets))
-         .repartition("bucket").write.partitionBy("bucket").parquet(f"{self.dir}/{folder}"))
-        written = {n.split("=", 1)[1] for n in self.fs.children(f"{self.dir}/{folder}")
+        buckets = {"0"} if self.buckets == 1 else {str(r[0]) for r in touched.distinct().collect()}
+        before = self._read({b: folder for b, folder in current.items() if b in buckets})
+        if not buckets:
+            return Change(before, before, lambda: None)
+        folder = f"change-{uuid.uuid4().hex[:12]}"
+        rows = build(before).select(*self.schema.fieldNames(), self._bucket(list(self.bucket_by.values())))
+        rows = rows if self.buckets == 1 else rows.hint("rebalance", "bucket")
+        rows.write.partitionBy("bucket").parquet(f"{self.dir}/{folder}")
+        written = {n.split("=", 1)[1]: folder for n in self.fs.children(f"{self.dir}/{folder}")
                    if n.startswith("bucket=")}
-        manifest = dict(current)
-        for b in touched:
-            if b in written:
-                manifest[b] = folder
-            else:
-                manifest.pop(b, None)
-        self.fs.mkdirs(f"{self.dir}/_manifest")
-        if not self.fs.create_text(f"{self.dir}/_manifest/{seq + 1:010d}", json.dumps(manifest)):
-            raise RuntimeError(f"concurrent upsert of {self.dir}")
-
-
-def newest_per_group(group_keys: list[str], version_col: str = "_v"):
-    """A merge that keeps, per group, only the rows of the newest version.
-
-    Used for derived tables recomputed whole per group (all condition counts of a
-    station-month, all spells of a station): a recomputation replaces the group, and
-    rows that no longer exist disappear with the old version.
-    """
-    from pyspark.sql import Window
+        manifest = {b: f for b, f in current.items() if b not in buckets} | written
+
+        def commit() -> None:
+            self.fs.mkdirs(f"{self.dir}/_manifest")
+            if not self.fs.create_text(f"{self.dir}/_manifest/{seq + 1:010d}", json.dumps(manifest)):
+                raise RuntimeError(f"another run changed {self.dir} at the same time")
+
+        return Change(before, self._read(written), commit)
+
+    def prepare_upsert(self, batch: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> Change:
+        """An upsert that takes effect once the caller commits it."""
+        batch = batch.select(*self.schema.fieldNames())
+        return self._rewrite(batch.select(self._bucket(list(self.bucket_by.values()))),
+                             lambda stored: merge(stored.unionByName(batch)))
+
+    def upsert(self, batch: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+        self.prepare_upsert(batch, merge).commit()
 
-    def merge(df: DataFrame) -> DataFrame:
-        newest = F.max(version_col).over(Window.partitionBy(*group_keys))
-        return df.withColumn("_newest", newest).where(F.col(version_col) == F.col("_newest")).drop("_newest")
-    return merge
+    def replace(self, groups: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of all stored rows of ``groups``; other groups stay as stored."""
+        self._rewrite(groups.select(self._bucket([F.col(name) for name in self.bucket_by])),
+                      lambda stored: match_groups(stored, groups, self.bucket_by, "left_anti")
+                      .unionByName(rows.select(*self.schema.fieldNames()))).commit()

@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.operators import backfill
-from cirrus.plans.storage import ObservationLog, observed_write
+from cirrus.operators import backfill, quality
+from cirrus.plans.storage import ObservationLog
 from cirrus.schemas import RAW_ALL_COLUMNS
 from cirrus.sources.records import load_records
-from cirrus.sources.responses import parse_responses
+from cirrus.sources.responses import flatten, parse_responses
+
+
+QUARANTINE_DDL = ("response_id bigint, station_id bigint, target_ts timestamp, "
+                  "http_status int, reason string, body string, received_at timestamp")
+
+
+def stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back, so that all later steps see the same rows."""
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 @dataclass
@@ -26,43 +37,72 @@ def load_pending_files(spark: SparkSession, records: DataFrame, log: Observation
     """Validate landed record files, append every loadable file to the log in one commit.
 
     Files holding any invalid line load nothing and are reported with their first invalid
-    line. The typed rows are materialised once in ``work_dir`` so the append and the
-    returned rows come from the same computation.
+    line. The typed rows and the report are stored in ``work_dir``.
     """
     rows, verdict = load_records(records)
-    typed_path = f"{work_dir}/typed"
-    observed_write(rows, typed_path)
-    typed = spark.read.parquet(typed_path)
+    typed = stored(spark, rows, f"{work_dir}/typed")
+    report = stored(spark, verdict, f"{work_dir}/files")
     written = log.append(typed.select(*RAW_ALL_COLUMNS))
-    return LoadResult(typed, verdict, written)
+    return LoadResult(typed, report, written)
+
+
+def quarantine_log(spark: SparkSession, root: str) -> ObservationLog:
+    """Refused responses, whole, with the reason."""
+    return ObservationLog(spark, root, spark.createDataFrame([], QUARANTINE_DDL).schema)
+
+
+def refused_responses(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("reason").isNotNull()).select(
+        "response_id", "station_id", "target_ts", "http_status", "reason", "body", "received_at")
+
+
+def quarantine_new(parsed: DataFrame, quarantine: ObservationLog) -> None:
+    """Store the refused responses that are not in quarantine yet, so repeating a run adds none twice."""
+    known = quarantine.read().select("response_id").distinct()
+    quarantine.append(refused_responses(parsed).join(known, "response_id", "left_anti")
+                      .select(*quarantine.schema.fieldNames()))
 
 
 def run_backfill(spark: SparkSession, stations: DataFrame, log: ObservationLog,
-                 responses: DataFrame, quarantine_dir: str, now,
+                 responses: DataFrame, state: str, now,
                  floor=backfill.FLOOR, max_days: int = backfill.MAX_DAYS) -> LoadResult:
     """One backfill run for every station.
 
     Plans each station's days from the log alone, takes the landed responses for them,
     quarantines the refused ones with their reason, appends the accepted rows to the log
-    in one commit (an empty batch commits nothing) and reports per station.
+    in one commit (an empty batch commits nothing) and reports per station. The log, the
+    quarantine and the reports lie below ``state``: the next run there continues further back.
+    A run stopped before its commit leaves the log unchanged and can be repeated.
     """
-    raw = log.read()
-    cursor = backfill.backfill_cursor(stations, raw, now)
-    calendar = backfill.backfill_calendar(cursor, floor, max_days)
-    report = backfill.backfill_report(cursor, calendar, responses, floor, max_days)
-    batch = backfill.backfill_batch(calendar, responses, now)
-
-    planned = backfill.planned_days(calendar)
-    parsed = parse_responses(responses).withColumn("date", F.to_date("target_ts"))
-    quarantine = (parsed.where(F.col("reason").isNotNull())
-                  .join(planned, ["station_id", "date"], "left_semi")
-                  .select("response_id", "station_id", "target_ts", "http_status", "reason",
-                          "body", "received_at"))
-    observed_write(quarantine, quarantine_dir, mode="append")
-
-    report_rows = report.cache()
+    run = f"{state}/runs/{uuid.uuid4().hex[:12]}"
+    cursor = stored(spark, backfill.backfill_cursor(stations, log.read(), now), f"{run}/cursor")
+    parsed = backfill.planned_responses(backfill.backfill_calendar(cursor, floor, max_days), responses).persist()
+    report = stored(spark, backfill.backfill_report(cursor, parsed, floor, max_days), f"{run}/report")
+    batch = stored(spark, backfill.accepted_rows(parsed, now).select(*RAW_ALL_COLUMNS), f"{run}/rows")
+    quarantine_new(parsed, quarantine_log(spark, f"{state}/quarantine"))
+    parsed.unpersist()
+    written = log.append(batch)
+    return LoadResult(batch, report, written)
+
+
+def load_landed(spark: SparkSession, responses: DataFrame, records: DataFrame, log: ObservationLog,
+                state: str, now) -> LoadResult:
+    """Append all that has landed, accepted responses and valid record files, in one commit.
+
+    Refused responses go to the quarantine below ``state``; the verdict on each record file, the
+    rows written per source and the source tests of the new log are stored below it as well.
+    The report gives the rows per source.
+    """
+    run = f"{state}/runs/{uuid.uuid4().hex[:12]}"
+    parsed = parse_responses(responses).persist()
+    rows, verdict = load_records(records)
+    landed = (flatten(parsed, now).select(*RAW_ALL_COLUMNS, F.lit("responses").alias("source"))
+              .unionByName(rows.select(*RAW_ALL_COLUMNS, F.lit("record files").alias("source"))))
+    batch = stored(spark, landed, f"{run}/rows")
+    stored(spark, verdict, f"{run}/files")
+    quarantine_new(parsed, quarantine_log(spark, f"{state}/quarantine"))
+    parsed.unpersist()
     written = log.append(batch.select(*RAW_ALL_COLUMNS))
-    expected = report_rows.agg(F.sum("rows_appended")).first()[0] or 0
-    if written != expected:
-        raise RuntimeError(f"backfill wrote {written} rows, planned {expected}")
-    return LoadResult(batch, report_rows, written)
+    report = stored(spark, batch.groupBy("source").agg(F.count(F.lit(1)).alias("rows_written")), f"{run}/sources")
+    stored(spark, quality.source_tests(log.read()), f"{run}/source_tests")
+    return LoadResult(batch, report, written)

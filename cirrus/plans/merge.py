@@ -1,20 +1,36 @@
-"""A persistent latest-per-day table kept current by merging load batches into it."""
+"""A persistent latest-per-day table, and marts that follow it.
+
+``latest_table`` holds the winning raw row of every station-day. ``merge_batch`` merges new rows
+into it. ``merge_and_follow`` also recomputes the groups (station-months, or stations) whose
+winning rows change, and replaces just these in the tables derived from them.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cirrus.functions.calendar import month_label
 from cirrus.operators.staging import rename_to_staged
 from cirrus.operators.versions import latest_per_day
-from cirrus.plans.keyed import KeyedTable
+from cirrus.plans.keyed import KeyedTable, match_groups
 from cirrus.schemas import RAW_SCHEMA
 
-DAY_KEYS = ["station_id", "date"]
+
+def station_month() -> dict[str, Column]:
+    return {"station_id": F.col("station_id"), "year_month": month_label("date")}
+
+
+def station() -> dict[str, Column]:
+    return {"station_id": F.col("station_id")}
 
 
-def latest_table(spark: SparkSession, table_dir: str, buckets: int = 64) -> KeyedTable:
+def latest_table(spark: SparkSession, table_dir: str, groups: dict[str, Column] | None = None,
+                 buckets: int = 16) -> KeyedTable:
     """The winning raw row per station-day, stored whole so later batches can be ranked."""
-    return KeyedTable(spark, table_dir, RAW_SCHEMA, DAY_KEYS, buckets)
+    return KeyedTable(spark, table_dir, RAW_SCHEMA, groups or station(), buckets)
 
 
 def merge_batch(table: KeyedTable, batch: DataFrame) -> None:
@@ -25,6 +41,25 @@ def merge_batch(table: KeyedTable, batch: DataFrame) -> None:
     table.upsert(batch, latest_per_day)
 
 
+def merge_and_follow(latest: KeyedTable, batch: DataFrame,
+                     marts: list[tuple[KeyedTable, Callable[[DataFrame], DataFrame]]]) -> None:
+    """Merge one raw batch and bring the derived tables up to date.
+
+    ``marts`` pairs each derived table with the function that computes its rows from staged rows.
+    The latest-per-day table takes its new rows last: a run stopped before finds the same changes
+    when it is repeated, and a run repeated after that finds none.
+    """
+    change = latest.prepare_upsert(batch, latest_per_day)
+    # A station-day never leaves the table, so each difference shows as a new row.
+    groups = (change.after.subtract(change.before)
+              .select(*[value.alias(name) for name, value in latest.bucket_by.items()]).distinct().persist())
+    staged = rename_to_staged(match_groups(change.after, groups, latest.bucket_by, "left_semi"))
+    for table, build in marts:
+        table.replace(groups, build(staged))
+    change.commit()
+    groups.unpersist()
+
+
 def read_staged(table: KeyedTable) -> DataFrame:
     """The table with staged column names, as the staged relation defines them."""
     return rename_to_staged(table.read())

@@ -1,13 +1,10 @@
-"""Materialised marts: rebuild all seven tables, or refresh monthly stats incrementally."""
+"""Materialised marts: the source tests, then all seven tables rebuilt from one snapshot."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cirrus.functions.calendar import month_label
 from cirrus.operators import marts, quality, rolling, staging
-from cirrus.operators.versions import latest_per_day
 from cirrus.plans.storage import publish_version, read_current
 
 # Stored table name -> the relation it holds, in dependency order.
@@ -22,11 +19,11 @@ def refresh_marts(spark: SparkSession, raw: DataFrame, warehouse: str) -> tuple[
 
     Test failures are reported, not fatal. Staging is written first and every later
     table is built from the stored staging table, so all seven reflect one snapshot of
-    the log. Each table is replaced in one step (new version, then pointer).
+    the log. Each table is replaced in one step (new version, then pointer). The test
+    results are stored beside them as ``source_tests``.
     Returns (source test results, per-table row counts).
     """
-    tests = quality.source_tests(raw)
-    test_rows = tests.collect()
+    publish_version(spark, quality.source_tests(raw), f"{warehouse}/source_tests")
     counts = []
     _, n = publish_version(spark, staging.staged_observations(raw), f"{warehouse}/stg_weather_data")
     counts.append(("stg_weather_data", n))
@@ -44,46 +41,5 @@ def refresh_marts(spark: SparkSession, raw: DataFrame, warehouse: str) -> tuple[
     for name, build in builders.items():
         _, n = publish_version(spark, build(enriched), f"{warehouse}/{name}")
         counts.append((name, n))
-    return (spark.createDataFrame(test_rows, tests.schema),
+    return (read_current(spark, f"{warehouse}/source_tests"),
             spark.createDataFrame(counts, "table_name string, rows bigint"))
-
-
-def touched_months(staged_before: DataFrame, staged_after: DataFrame) -> DataFrame:
-    """Station-months (null month included) whose staged rows differ between two snapshots."""
-    cols = staged_after.columns
-    changed = (staged_after.select(*cols).exceptAll(staged_before.select(*cols))
-               .unionByName(staged_before.select(*cols).exceptAll(staged_after.select(*cols))))
-    return (changed.select("station_id", month_label("weather_date").alias("year_month"))
-            .distinct())
-
-
-def _same_month(left: DataFrame, months: DataFrame):
-    """Null-safe match on station and month label (the null month is a real group)."""
-    return [left["station_id"] == months["station_id"], left["_ym"].eqNullSafe(months["year_month"])]
-
-
-def refresh_monthly_stats(stored_stats: DataFrame, stored_latest: DataFrame,
-                          new_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fold new raw rows into a latest-per-day table and update only affected months.
-
-    ``stored_latest`` holds the winning raw row per station-day so far. Returns
-    (updated monthly stats, updated latest-per-day table). Only station-months whose
-    winning rows change are recomputed; the rest of ``stored_stats`` is kept as stored.
-    """
-    candidates = latest_per_day(new_raw)
-    affected_days = candidates.select("station_id", "date").distinct()
-    same_day = [stored_latest["station_id"] == affected_days["station_id"],
-                stored_latest["date"].eqNullSafe(affected_days["date"])]
-    old_days = stored_latest.join(affected_days, same_day, "left_semi")
-    merged_days = latest_per_day(old_days.unionByName(candidates))
-    before = staging.rename_to_staged(old_days)
-    after = staging.rename_to_staged(merged_days)
-    months = touched_months(before, after)
-    latest = (stored_latest.join(affected_days, same_day, "left_anti")
-              .unionByName(merged_days))
-    staged = staging.rename_to_staged(latest).withColumn("_ym", month_label("weather_date"))
-    month_rows = staged.join(months, _same_month(staged, months), "left_semi").drop("_ym")
-    fresh = marts.monthly_stats(staging.enrich(month_rows))
-    kept = stored_stats.withColumn("_ym", F.col("year_month"))
-    kept = kept.join(months, _same_month(kept, months), "left_anti").drop("_ym")
-    return (kept.unionByName(fresh).orderBy(F.col("year_month").desc_nulls_last()), latest)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +28,11 @@ class FileSystem:
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = self._Path(path).getFileSystem(conf)
+        self._context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._fs.getUri(), conf)
+        rename_option = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+        self._keep_existing = spark.sparkContext._gateway.new_array(rename_option, 0)
 
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
@@ -48,13 +53,22 @@ class FileSystem:
         return sorted(s.getPath().getName() for s in self._fs.listStatus(p))
 
     def create_text(self, path: str, text: str) -> bool:
-        """Create a small file; False if it already exists (creation is the commit)."""
-        p = self._Path(path)
-        if self._fs.exists(p):
-            return False
-        out = self._fs.create(p, False)
+        """Create a small file; False if it already exists (its appearance is the commit).
+
+        The text is written under a hidden name first, so no reader finds the file half written.
+        """
+        folder, name = path.rsplit("/", 1)
+        hidden = self._Path(f"{folder}/.{name}-{uuid.uuid4().hex[:8]}")
+        out = self._fs.create(hidden, False)
         out.write(bytearray(text.encode("utf-8")))
         out.close()
+        try:
+            self._context.rename(hidden, self._Path(path), self._keep_existing)
+        except Py4JJavaError as error:
+            if "FileAlreadyExistsException" not in str(error.java_exception):
+                raise
+            self._fs.delete(hidden, False)
+            return False
         return True
 
     def read_text(self, path: str) -> str:
@@ -151,7 +165,7 @@ class ObservationLog:
         run = uuid.uuid4().hex[:12]
         staging = f"{self.root}/_staging-{run}"
         tagged = batches.withColumn("_batch", F.coalesce(F.col(batch_col).cast("string"), F.lit("null")))
-        tagged.drop(batch_col).repartition("_batch").write.partitionBy("_batch").parquet(staging)
+        tagged.drop(batch_col).hint("rebalance", "_batch").write.partitionBy("_batch").parquet(staging)
         written = {r["_batch"]: int(r["n"]) for r in
                    self.spark.read.parquet(staging).groupBy("_batch").count()
                    .withColumnRenamed("count", "n").collect()}

@@ -12,38 +12,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cirrus.plans.loading import refused_responses
 from cirrus.plans.storage import ObservationLog
 from cirrus.schemas import PENDING_SCHEMA, RAW_ALL_COLUMNS, RAW_SCHEMA, RESPONSE_SCHEMA
 from cirrus.sources.records import load_records
 from cirrus.sources.responses import flatten, parse_responses
 from cirrus.streaming.common import file_stream, run_available
 
-QUARANTINE_SCHEMA_DDL = ("response_id bigint, station_id bigint, target_ts timestamp, "
-                         "http_status int, reason string, body string, received_at timestamp")
-
-
 def ingest_responses(spark: SparkSession, responses_path: str, log: ObservationLog,
                      quarantine: ObservationLog, checkpoint: str) -> None:
     """Flatten and append accepted responses; quarantine refused ones; resumable."""
-    def handle(batch: DataFrame, epoch: int) -> None:
+    def handle(batch: DataFrame, epoch: str) -> None:
         parsed = parse_responses(batch).persist()
         rows = flatten(parsed, F.current_timestamp()).select(*RAW_ALL_COLUMNS)
-        log.append_once(rows, f"epoch-{epoch:010d}")
-        refused = (parsed.where(F.col("reason").isNotNull())
-                   .select("response_id", "station_id", "target_ts", "http_status", "reason",
-                           "body", "received_at"))
-        quarantine.append_once(refused, f"epoch-{epoch:010d}")
+        log.append_once(rows, epoch)
+        quarantine.append_once(refused_responses(parsed), epoch)
         parsed.unpersist()
 
     run_available(file_stream(spark, responses_path, RESPONSE_SCHEMA), handle, checkpoint,
                   "ingest_responses")
 
 
-def quarantine_log(spark: SparkSession, root: str) -> ObservationLog:
-    schema = spark.createDataFrame([], QUARANTINE_SCHEMA_DDL).schema
-    return ObservationLog(spark, root, schema)
-
-
 def response_log(spark: SparkSession, root: str) -> ObservationLog:
     return ObservationLog(spark, root, RAW_SCHEMA)
 
@@ -63,12 +52,12 @@ def load_record_files(spark: SparkSession, records_path: str, log: ObservationLo
     A file arrives whole, so all of its lines are in one micro-batch and the
     per-file verdict is taken inside the epoch.
     """
-    def handle(batch: DataFrame, epoch: int) -> None:
+    def handle(batch: DataFrame, epoch: str) -> None:
         rows, verdict = load_records(batch)
         rows = rows.persist()
-        loaded.append_once(rows, f"epoch-{epoch:010d}")
-        log.append_once(rows.select(*RAW_ALL_COLUMNS), f"epoch-{epoch:010d}")
-        refused.append_once(verdict.where(~F.col("loadable")), f"epoch-{epoch:010d}")
+        loaded.append_once(rows, epoch)
+        log.append_once(rows.select(*RAW_ALL_COLUMNS), epoch)
+        refused.append_once(verdict.where(~F.col("loadable")), epoch)
         rows.unpersist()
 
     run_available(file_stream(spark, records_path, PENDING_SCHEMA), handle, checkpoint,

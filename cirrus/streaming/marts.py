@@ -1,15 +1,15 @@
 """Marts kept current while observations stream in, in any order and with late rows.
 
-Each micro-batch is first folded into a latest-per-day table (the best version of every
-station-day so far). The derived rows of exactly the groups the batch touched are then
-recomputed from that table and replace the stored ones:
+Each micro-batch is merged into a latest-per-day table (the best version of every station-day so
+far). The derived rows of the groups whose days changed are recomputed from it and replace the
+stored ones:
 
 * monthly statistics and condition counts per station-month;
 * rain spells per station (a late wet day can join two spells, a better dry version can
   split one).
 
-Nothing is dropped for lateness and no watermark is needed: state lives in keyed tables
-bucketed by the group, so a recomputation reads only the buckets it needs.
+Nothing is dropped for lateness and no watermark is needed. All tables and the checkpoint lie in
+one state folder; a later run on the same folder continues where the last one stopped.
 """
 
 from __future__ import annotations
@@ -17,93 +17,66 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.functions.calendar import month_label
 from cirrus.operators import climate, marts, staging
-from cirrus.operators.versions import latest_per_day
-from cirrus.plans.keyed import KeyedTable, newest_per_group
+from cirrus.plans import merge
+from cirrus.plans.keyed import KeyedTable
 from cirrus.schemas import RAW_SCHEMA
 from cirrus.streaming.common import file_stream, run_available
 
+STATS_DDL = ("station_id bigint, year_month string, avg_temperature_c double, avg_humidity double, "
+             "avg_pressure double, avg_cloudiness double, avg_windspeed double, avg_rain_mm double, "
+             "total_rain_mm double, avg_snow_mm double, total_snow_mm double")
+COUNTS_DDL = "station_id bigint, year_month string, weather_condition string, occurrence_count bigint"
+SPELLS_DDL = ("station_id bigint, start_date date, end_date date, days bigint, total_rain_mm double, "
+              "max_rain_mm double")
 
 
-def _month():
-    return month_label("date")
-
-
-def latest_by_month(spark: SparkSession, root: str, buckets: int = 64) -> KeyedTable:
-    """Latest version per station-day, bucketed by station-month."""
-    return KeyedTable(spark, root, RAW_SCHEMA, ["station_id", "date"], buckets,
-                      bucket_by=["station_id", _month()])
-
-
-def latest_by_station(spark: SparkSession, root: str, buckets: int = 64) -> KeyedTable:
-    """Latest version per station-day, bucketed by station."""
-    return KeyedTable(spark, root, RAW_SCHEMA, ["station_id", "date"], buckets,
-                      bucket_by=["station_id"])
-
-
-def keep_latest_per_day(spark: SparkSession, raw_path: str, table: KeyedTable, checkpoint: str) -> None:
-    """Upsert every micro-batch's best rows into the latest-per-day table."""
-    def handle(batch: DataFrame, epoch: int) -> None:
-        table.upsert(batch, latest_per_day)
-
-    run_available(file_stream(spark, raw_path, RAW_SCHEMA), handle, checkpoint, "latest_per_day")
+def derived_table(spark: SparkSession, root: str, ddl: str, keys: list[str], buckets: int = 16) -> KeyedTable:
+    """A table of rows computed per group, the group being the columns ``keys``."""
+    schema = spark.createDataFrame([], ddl).schema
+    return KeyedTable(spark, root, schema, {k: F.col(k) for k in keys}, buckets)
 
 
-def _versioned(df: DataFrame, epoch: int) -> DataFrame:
-    return df.withColumn("_v", F.lit(epoch).cast("long"))
+def month_tables(spark: SparkSession, state: str, buckets: int = 16) -> tuple[KeyedTable, KeyedTable, KeyedTable]:
+    """Latest rows, monthly statistics and condition counts below ``state``."""
+    months = ["station_id", "year_month"]
+    return (merge.latest_table(spark, f"{state}/latest", merge.station_month(), buckets),
+            derived_table(spark, f"{state}/monthly", STATS_DDL, months, buckets),
+            derived_table(spark, f"{state}/conditions", COUNTS_DDL, months, buckets))
 
 
-def keep_month_marts(spark: SparkSession, raw_path: str, latest: KeyedTable,
-                     stats: KeyedTable, counts: KeyedTable, checkpoint: str) -> None:
-    """Maintain monthly statistics and condition counts, recomputing touched months."""
-    def handle(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        latest.upsert(batch, latest_per_day)
-        months = batch.select("station_id", _month().alias("year_month")).distinct()
-        rows = (latest.read_buckets_of(batch.select("station_id", "date"))
-                .withColumn("_ym", _month()))
-        rows = rows.join(months, [rows["station_id"] == months["station_id"],
-                                  rows["_ym"].eqNullSafe(months["year_month"])], "left_semi").drop("_ym")
-        enriched = staging.enrich(staging.rename_to_staged(rows))
-        stats.upsert(_versioned(marts.monthly_stats(enriched), epoch),
-                     newest_per_group(["station_id", "year_month"]))
-        counts.upsert(_versioned(marts.condition_counts(enriched), epoch),
-                      newest_per_group(["station_id", "year_month"]))
-        batch.unpersist()
+def monthly_stats(staged: DataFrame) -> DataFrame:
+    return marts.monthly_stats(staging.enrich(staged))
 
-    run_available(file_stream(spark, raw_path, RAW_SCHEMA), handle, checkpoint, "month_marts")
 
+def condition_counts(staged: DataFrame) -> DataFrame:
+    return marts.condition_counts(staging.enrich(staged))
 
-def keep_rain_spells(spark: SparkSession, raw_path: str, latest: KeyedTable,
-                     spells: KeyedTable, checkpoint: str) -> None:
-    """Maintain rain spells, recomputing the spells of each touched station."""
-    def handle(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        latest.upsert(batch, latest_per_day)
-        stations = batch.select("station_id").distinct()
-        rows = latest.read_buckets_of(stations).join(stations, "station_id", "left_semi")
-        fresh = climate.rain_spells(staging.rename_to_staged(rows)).withColumn("_marker", F.lit(False))
-        # One marker row per touched station, so a station left with no spell at all
-        # still replaces its older spells.
-        markers = (stations.withColumn("start_date", F.lit(None).cast("date"))
-                   .withColumn("_marker", F.lit(True)))
-        spells.upsert(_versioned(fresh.unionByName(markers, allowMissingColumns=True), epoch),
-                      newest_per_group(["station_id"]))
-        batch.unpersist()
 
-    run_available(file_stream(spark, raw_path, RAW_SCHEMA), handle, checkpoint, "rain_spells")
+def keep_latest_per_day(spark: SparkSession, raw_path: str, state: str, buckets: int = 16) -> KeyedTable:
+    """Merge every micro-batch into the latest-per-day table."""
+    table = merge.latest_table(spark, f"{state}/latest", buckets=buckets)
+    run_available(file_stream(spark, raw_path, RAW_SCHEMA),
+                  lambda batch, _: merge.merge_batch(table, batch), f"{state}/checkpoint", "latest_per_day")
+    return table
 
 
-STATS_DDL = ("station_id bigint, year_month string, avg_temperature_c double, avg_humidity double, "
-             "avg_pressure double, avg_cloudiness double, avg_windspeed double, avg_rain_mm double, "
-             "total_rain_mm double, avg_snow_mm double, total_snow_mm double, _v bigint")
-COUNTS_DDL = ("station_id bigint, year_month string, weather_condition string, "
-              "occurrence_count bigint, _v bigint")
-SPELLS_DDL = ("station_id bigint, start_date date, end_date date, days bigint, total_rain_mm double, "
-              "max_rain_mm double, _v bigint, _marker boolean")
+def keep_month_marts(spark: SparkSession, raw_path: str, state: str,
+                     buckets: int = 16) -> tuple[KeyedTable, KeyedTable]:
+    """Maintain monthly statistics and condition counts."""
+    latest, stats, counts = month_tables(spark, state, buckets)
+    follow = [(stats, monthly_stats), (counts, condition_counts)]
+    run_available(file_stream(spark, raw_path, RAW_SCHEMA),
+                  lambda batch, _: merge.merge_and_follow(latest, batch, follow),
+                  f"{state}/checkpoint", "month_marts")
+    return stats, counts
 
 
-def derived_table(spark: SparkSession, root: str, ddl: str, keys: list[str], buckets: int = 64) -> KeyedTable:
-    schema = spark.createDataFrame([], ddl).schema
-    return KeyedTable(spark, root, schema, keys, buckets)
+def keep_rain_spells(spark: SparkSession, raw_path: str, state: str, buckets: int = 16) -> KeyedTable:
+    """Maintain the rain spells of each station."""
+    latest = merge.latest_table(spark, f"{state}/latest", buckets=buckets)
+    spells = derived_table(spark, f"{state}/spells", SPELLS_DDL, ["station_id"], buckets)
+    run_available(file_stream(spark, raw_path, RAW_SCHEMA),
+                  lambda batch, _: merge.merge_and_follow(latest, batch, [(spells, climate.rain_spells)]),
+                  f"{state}/checkpoint", "rain_spells")
+    return spells

@@ -3,13 +3,16 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from cirrus import jobs
 from cirrus.operators import staging
-from cirrus.plans import merge
+from cirrus.plans import campaign, loading, merge
 from cirrus.plans.storage import ObservationLog
 from cirrus.schemas import RAW_ALL_COLUMNS, RAW_SCHEMA
 from cirrus.streaming import marts as smarts
+from tests.compare import diff_rows
 
 
 def _row(station, day, temp, loaded, main="Rain"):
@@ -63,12 +66,11 @@ def test_stream_restart_processes_each_file_once(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     landing = f"{root}/landing"
     _frame(spark, BATCHES[0]).write.parquet(f"{landing}/weather_raw-0.parquet")
-    table = smarts.latest_by_station(spark, f"{root}/latest", buckets=4)
-    smarts.keep_latest_per_day(spark, f"{landing}/weather_raw*", table, f"{root}/checkpoint")
+    smarts.keep_latest_per_day(spark, f"{landing}/weather_raw*", f"{root}/state", buckets=4)
     for i in (1, 2):
         _frame(spark, BATCHES[i]).write.parquet(f"{landing}/weather_raw-{i}.parquet")
-    smarts.keep_latest_per_day(spark, f"{landing}/weather_raw*", table, f"{root}/checkpoint")
-    smarts.keep_latest_per_day(spark, f"{landing}/weather_raw*", table, f"{root}/checkpoint")
+    smarts.keep_latest_per_day(spark, f"{landing}/weather_raw*", f"{root}/state", buckets=4)
+    table = smarts.keep_latest_per_day(spark, f"{landing}/weather_raw*", f"{root}/state", buckets=4)
     expected = staging.staged_observations(_frame(spark, [r for b in BATCHES for r in b]))
     assert _rows(staging.rename_to_staged(table.read())) == _rows(expected)
 
@@ -76,15 +78,80 @@ def test_stream_restart_processes_each_file_once(spark):
 def test_streamed_spells_follow_late_days(spark):
     root = tempfile.mkdtemp(prefix="spells-")
     landing = f"{root}/landing"
-    wet = [_row(5, d, 1.0, 1) for d in (1, 2, 4, 5)]
-    late = [_row(5, 3, 1.0, 2)]
-    _frame(spark, wet).write.parquet(f"{landing}/weather_raw-0.parquet")
-    latest = smarts.latest_by_station(spark, f"{root}/latest", buckets=4)
-    spells = smarts.derived_table(spark, f"{root}/spells", smarts.SPELLS_DDL, ["station_id"], buckets=4)
-    smarts.keep_rain_spells(spark, f"{landing}/weather_raw*", latest, spells, f"{root}/ck")
-    first = [(r.start_date.day, r.days) for r in spells.read().where("not _marker").collect()]
-    assert sorted(first) == [(1, 2), (4, 2)]
-    _frame(spark, late).write.parquet(f"{landing}/weather_raw-1.parquet")
-    smarts.keep_rain_spells(spark, f"{landing}/weather_raw*", latest, spells, f"{root}/ck")
-    merged = [(r.start_date.day, r.days) for r in spells.read().where("not _marker").collect()]
-    assert merged == [(1, 5)]
+
+    def spells():
+        table = smarts.keep_rain_spells(spark, f"{landing}/weather_raw*", f"{root}/state", buckets=4)
+        return sorted((r.start_date.day, r.days) for r in table.read().collect())
+
+    _frame(spark, [_row(5, d, 1.0, 1) for d in (1, 2, 4, 5)]).write.parquet(f"{landing}/weather_raw-0.parquet")
+    assert spells() == [(1, 2), (4, 2)]
+    _frame(spark, [_row(5, 3, 1.0, 2)]).write.parquet(f"{landing}/weather_raw-1.parquet")
+    assert spells() == [(1, 5)]
+
+
+def test_stop_before_the_checkpoint_commit_is_harmless(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="stopped-")
+    landing = f"{root}/landing"
+    _frame(spark, [r for b in BATCHES for r in b]).write.parquet(f"{landing}/weather_raw-0.parquet")
+    whole = merge.merge_and_follow
+
+    def stopped(*args):
+        whole(*args)
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(merge, "merge_and_follow", stopped)
+    with pytest.raises(Exception, match="stopped for the test"):
+        smarts.keep_month_marts(spark, f"{landing}/weather_raw*", f"{root}/state", buckets=4)
+    monkeypatch.setattr(merge, "merge_and_follow", whole)
+    stats, counts = smarts.keep_month_marts(spark, f"{landing}/weather_raw*", f"{root}/state", buckets=4)
+    staged = staging.staged_observations(_frame(spark, [r for b in BATCHES for r in b]))
+    assert _rows(stats.read()) == _rows(smarts.monthly_stats(staged))
+    assert _rows(counts.read()) == _rows(smarts.condition_counts(staged))
+
+
+def test_refresh_leaves_other_groups_as_stored(spark):
+    """A stored figure that no computation gives shows which groups were rewritten."""
+    latest, stats, _ = smarts.month_tables(spark, tempfile.mkdtemp(prefix="refresh-"), buckets=1)
+    follow = [(stats, smarts.monthly_stats)]
+    merge.merge_and_follow(latest, _frame(spark, BATCHES[0]), follow)
+    marked = spark.createDataFrame(stats.read().withColumn("avg_humidity", F.lit(-1.0)).collect(), stats.schema)
+    stats.replace(marked.select("station_id", "year_month"), marked)
+    # Station 2's row repeats what is stored, so only station 1 changes.
+    merge.merge_and_follow(latest, _frame(spark, [_row(1, 1, 7.0, 5), _row(2, 1, 9.0, 1)]), follow)
+    assert {r.station_id: r.avg_humidity for r in stats.read().collect()} == {1: 80.0, 2: -1.0}
+
+
+def test_campaign_goes_back_run_by_run(spark):
+    """Made-up service: station 1 answers days 1-3 and 6-10, station 2 only the last day before the floor."""
+    days = [(1, dt.date(2024, 1, d)) for d in (1, 2, 3, 6, 7, 8, 9, 10)] + [(2, dt.date(2023, 12, 31)), (3, None)]
+    answers = spark.createDataFrame(days, "station_id long, weather_date date")
+    state = tempfile.mkdtemp(prefix="campaign-")
+
+    def run():
+        found = campaign.run_campaign(spark, answers, state, floor="2024-01-01T00:00:00Z", max_days=4)
+        return sorted((r.station_id, r.run_no, r.start_date.day, r.days_requested, r.rows_appended, r.oldest_date.day)
+                      for r in found.collect())
+
+    want = [(1, 1, 10, 4, 4, 7), (1, 2, 6, 4, 2, 3), (1, 3, 2, 2, 2, 1)]
+    assert run() == want
+    assert run() == want  # the log already holds everything
+
+
+def test_backfill_runs_continue_on_one_state(spark, data_root):
+    folder, state = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="backfill-")
+    first = {r.station_id: r for r in jobs.backfill_run(spark, folder, state=state).collect()}
+    second = {r.station_id: r for r in jobs.backfill_run(spark, folder, state=state).collect()}
+    extended = [s for s, r in first.items() if r.rows_appended]
+    assert extended and all(second[s].start_ts < first[s].start_ts for s in extended)
+    refused = loading.quarantine_log(spark, f"{state}/quarantine").read()
+    assert refused.count() == refused.select("response_id").distinct().count() > 0
+
+
+def test_all_that_landed_is_appended_once(spark, data_root):
+    folder, state = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="landed-")
+    got = jobs.load_and_report(spark, folder, state=state)
+    parts = [jobs.raw_scan(spark, folder), jobs.flatten_responses(spark, folder), jobs.typed_json_load(spark, folder)]
+    parts = [p.select(*RAW_ALL_COLUMNS) for p in parts]
+    log = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    want = smarts.monthly_stats(staging.staged_observations(log))
+    assert diff_rows(map(tuple, want.collect()), map(tuple, got.collect())) == ([], [])

@@ -16,6 +16,7 @@ CASES = {
     "response_status_summary": responses.RESPONSE_STATUS_SUMMARY_SQL,
     "daily_version_rank": versions.DAILY_VERSION_RANK_SQL,
     "exact_duplicate_rows": versions.EXACT_DUPLICATE_ROWS_SQL,
+    "observation_history": versions.OBSERVATION_HISTORY_SQL,
     "instants_per_day": versions.INSTANTS_PER_DAY_SQL,
     "raw_compaction": versions.RAW_COMPACTION_SQL,
     "staged_observations": staging.STAGED_OBSERVATIONS_SQL,

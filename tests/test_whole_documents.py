@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from cirrus import jobs
 from cirrus.functions.jsonpath import json_kind, parse_whole_json
 from cirrus.operators import learning, marts, networks, staging
-from cirrus.operators.versions import latest_per_day
-from cirrus.plans import refresh
+from cirrus.plans import merge
+from cirrus.session import work_folder
 from cirrus.sources.responses import body_fields
 from cirrus.sources.tables import read_raw, read_stations
+from cirrus.streaming import marts as streamed
 from tests.compare import diff_rows
 
 
@@ -66,7 +67,8 @@ def test_refresh_equals_rebuild_with_null_dates(spark, data_root, folder, year):
     raw = read_raw(spark, f"{data_root}/{folder}")
     before = raw.where(F.col("ingested_at") < F.lit(f"{year}-06-01").cast("timestamp"))
     after = raw.exceptAll(before)
-    got, _ = refresh.refresh_monthly_stats(marts.monthly_stats(staging.enriched_observations(before)),
-                                           latest_per_day(before), after)
+    latest, stats, _ = streamed.month_tables(spark, work_folder(spark, "refresh-test"), buckets=2)
+    for batch in (before, after):
+        merge.merge_and_follow(latest, batch, [(stats, streamed.monthly_stats)])
     want = marts.monthly_stats(staging.enriched_observations(raw))
-    assert diff_rows(map(tuple, want.collect()), map(tuple, got.collect())) == ([], [])
+    assert diff_rows(map(tuple, want.collect()), map(tuple, stats.read().collect())) == ([], [])
