@@ -57,17 +57,25 @@ def distinct_versions(raw: DataFrame) -> DataFrame:
 def daily_version_rank(raw: DataFrame) -> DataFrame:
     """Every raw row with ``dns_rank``: 1, 2, 3 ... within its station-day, best first.
 
-    Exact repeats are collapsed first, ranked once, and expanded again into consecutive
-    ranks, so the sort only sees distinct versions of a day.
+    Rows are ranked within the hour they were loaded in, and the number of rows that the station-day
+    has from later hours is added. So a station-day with very many versions (such as all rows of a
+    station without a date) is sorted by many tasks, and only its hourly counts meet in one.
+    Exact repeats are collapsed first, ranked once, and expanded again into consecutive ranks.
     """
-    versions = distinct_versions(raw)
-    w = Window.partitionBy(*DAY_KEY).orderBy(*[F.col(c).desc_nulls_last() for c in RANK_ORDER])
-    ahead = F.coalesce(
-        F.sum("copies").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ranked = versions.withColumn("first_rank", ahead + 1)
-    return (ranked
-            .withColumn("dns_rank", F.explode(F.sequence(
-                F.col("first_rank"), F.col("first_rank") + F.col("copies") - 1)))
+    hour = F.date_trunc("hour", "ingested_at")
+    newest_hour = Window.partitionBy(*DAY_KEY).orderBy(F.col("load_hour").desc_nulls_last())
+    before = Window.unboundedPreceding, -1
+    later = (raw.groupBy(*DAY_KEY, hour.alias("load_hour")).agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.col("station_id").alias("s"), F.col("date").alias("d"), F.col("load_hour").alias("h"),
+                     F.coalesce(F.sum("rows").over(newest_hour.rowsBetween(*before)), F.lit(0)).alias("later_rows")))
+    best = (Window.partitionBy(*DAY_KEY, "load_hour")
+            .orderBy(*[F.col(c).desc_nulls_last() for c in RANK_ORDER]))
+    ranked = (distinct_versions(raw).withColumn("load_hour", hour)
+              .withColumn("ahead", F.coalesce(F.sum("copies").over(best.rowsBetween(*before)), F.lit(0)))
+              .join(later, F.col("station_id").eqNullSafe(F.col("s")) & F.col("date").eqNullSafe(F.col("d"))
+                    & F.col("load_hour").eqNullSafe(F.col("h"))))
+    first = F.col("later_rows") + F.col("ahead") + 1
+    return (ranked.withColumn("dns_rank", F.explode(F.sequence(first, first + F.col("copies") - 1)))
             .select(*RAW_ALL_COLUMNS, F.col("dns_rank").cast("long")))
 
 
