@@ -28,9 +28,9 @@ from cirrus.plans.storage import FileSystem
 
 @dataclass
 class Change:
-    """Rewritten buckets: ``before`` and ``after`` can be read, ``commit`` makes them current."""
+    """Rewritten buckets: their rows ``before`` and ``after``; ``commit`` makes the latter current."""
     before: DataFrame
-    after: DataFrame
+    after: Callable[[], DataFrame]
     commit: Callable[[], None]
 
 
@@ -80,7 +80,7 @@ class KeyedTable:
         buckets = {"0"} if self.buckets == 1 else {str(r[0]) for r in touched.distinct().collect()}
         before = self._read({b: folder for b, folder in current.items() if b in buckets})
         if not buckets:
-            return Change(before, before, lambda: None)
+            return Change(before, lambda: before, lambda: None)
         folder = f"change-{uuid.uuid4().hex[:12]}"
         rows = build(before).select(*self.schema.fieldNames(), self._bucket(list(self.bucket_by.values())))
         rows = rows if self.buckets == 1 else rows.hint("rebalance", "bucket")
@@ -94,7 +94,7 @@ class KeyedTable:
             if not self.fs.create_text(f"{self.dir}/_manifest/{seq + 1:010d}", json.dumps(manifest)):
                 raise RuntimeError(f"another run changed {self.dir} at the same time")
 
-        return Change(before, self._read(written), commit)
+        return Change(before, lambda: self._read(written), commit)
 
     def prepare_upsert(self, batch: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> Change:
         """An upsert that takes effect once the caller commits it."""

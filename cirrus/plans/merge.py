@@ -51,9 +51,10 @@ def merge_and_follow(latest: KeyedTable, batch: DataFrame,
     """
     change = latest.prepare_upsert(batch, latest_per_day)
     # A station-day never leaves the table, so each difference shows as a new row.
-    groups = (change.after.subtract(change.before)
+    after = change.after()
+    groups = (after.subtract(change.before)
               .select(*[value.alias(name) for name, value in latest.bucket_by.items()]).distinct().persist())
-    staged = rename_to_staged(match_groups(change.after, groups, latest.bucket_by, "left_semi"))
+    staged = rename_to_staged(match_groups(after, groups, latest.bucket_by, "left_semi"))
     for table, build in marts:
         table.replace(groups, build(staged))
     change.commit()

@@ -155,3 +155,14 @@ def test_all_that_landed_is_appended_once(spark, data_root):
     log = parts[0].unionByName(parts[1]).unionByName(parts[2])
     want = smarts.monthly_stats(staging.staged_observations(log))
     assert diff_rows(map(tuple, want.collect()), map(tuple, got.collect())) == ([], [])
+
+
+def test_streamed_landings_equal_the_batch_jobs(spark, data_root):
+    """Each stream is called twice on its state: the second call finds nothing new."""
+    folder, state = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="ingest-")
+    for streamed, whole in ((jobs.streaming_ingest, jobs.flatten_responses), (jobs.streaming_rejects, jobs.rejected_responses),
+                            (jobs.streaming_pending_load, jobs.typed_json_load)):
+        for _ in range(2):
+            got = streamed(spark, folder, state=f"{state}/{streamed.__name__}")
+        names = [c for c in got.columns if whole is jobs.typed_json_load or c != "ingested_at"]
+        assert _rows(got.select(*names)) == _rows(whole(spark, folder).select(*names))
