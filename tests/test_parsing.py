@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from cirrus.functions.calendar import meteorological_season
 from cirrus.functions.compass import wind_sector
