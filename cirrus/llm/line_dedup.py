@@ -72,7 +72,7 @@ def _batch(names: str, *columns: np.ndarray) -> pa.RecordBatch:
 def _over_lines(docs: DataFrame, schema: str, width: int, least_words: int, make, counts=None) -> DataFrame:
     """Rows that ``make(lines, doc, seen)`` returns for each part of the texts; ``seen`` lasts for the task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
+        seen: dict[int, int] = {}
         for batch in batches:
             for part in parts(batch):
                 lines = Lines(part.column(1), width, least_words, counts and counts.value)
@@ -81,14 +81,17 @@ def _over_lines(docs: DataFrame, schema: str, width: int, least_words: int, make
 
 
 def _prefixes(percent: int):
-    """Prefix tokens of the lines that a task meets for the first time, and for every line one row
-    with what equal token sets share, its size set to -1."""
-    def make(lines: Lines, doc: np.ndarray, seen: set[int]) -> list[np.ndarray]:
+    """Prefix tokens of each line that comes before all equal ones that the task has met, and for every line
+    one row with what equal token sets share, its size set to -1.
+
+    Texts come in any order, so the earliest line of a token set may follow its copies; it always gives its tokens.
+    """
+    def make(lines: Lines, doc: np.ndarray, seen: dict[int, int]) -> list[np.ndarray]:
         new = np.zeros(len(doc), bool)
         for i in np.flatnonzero(lines.counted & (lines.size > 0)):
-            kind = int(lines.kind[i])
-            if kind not in seen:
-                seen.add(kind)
+            kind, at = int(lines.kind[i]), (int(doc[i]) << 32) + int(lines.number[i])
+            if kind not in seen or at < seen[kind]:
+                seen[kind] = at
                 new[i] = True
         place = np.arange(len(lines.line)) - lines.first[lines.line]
         size = lines.size[lines.line]

@@ -51,6 +51,15 @@ def test_equals_comparing_all_lines(spark):
     assert {r.doc_id: r.text for r in got} == brute(docs) and len(got) == len(docs)
 
 
+def test_order_of_rows_makes_no_difference(spark):
+    line = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen"
+    docs = {1: line, 2: line + " more", 3: line, 4: "another line of some five words\n" + line}
+    rows = sorted(docs.items(), reverse=True)
+    df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(df).collect()}
+    assert got == brute(docs) == {1: line, 2: "", 3: "", 4: "another line of some five words"}
+
+
 def test_repeated_rows_null_keys_and_empty_tables(spark):
     text = "one two three four five six\nseven eight nine ten eleven twelve"
     df = spark.createDataFrame([(1, text), (1, text), (None, text), (2, "x\n" + text)], "doc_id long, text string")
