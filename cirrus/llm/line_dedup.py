@@ -42,7 +42,7 @@ def _line_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 class Lines:
     """The lines of a batch of texts as token sets; ``counts`` order the tokens."""
 
-    def __init__(self, texts: pa.Array, width: int, least_words: int, counts: np.ndarray | None = None):
+    def __init__(self, texts: pa.Array, width: int, counts: np.ndarray | None = None):
         self.data, offsets = text_buffers(texts)
         self.starts, self.text, self.number = _line_starts(self.data, offsets)
         words, bounds = hash_words(self.data, self.starts)
@@ -55,8 +55,7 @@ class Lines:
         self.tokens, self.line = tokens[fresh], line[fresh]
         self.size = np.bincount(self.line, minlength=len(self.text))
         self.first = np.concatenate([[0], np.cumsum(self.size)])
-        #: Lines that may be removed, and a value that equal token sets share.
-        self.counted = np.diff(bounds) >= least_words
+        #: A value that equal token sets share.
         total = np.zeros(len(self.text), np.uint64)
         full = np.flatnonzero(self.size)
         if len(full):
@@ -69,13 +68,13 @@ def _batch(names: str, *columns: np.ndarray) -> pa.RecordBatch:
                                       names=[x.split()[0] for x in names.split(", ")])
 
 
-def _over_lines(docs: DataFrame, schema: str, width: int, least_words: int, make, counts=None) -> DataFrame:
+def _over_lines(docs: DataFrame, schema: str, width: int, make, counts=None) -> DataFrame:
     """Rows that ``make(lines, doc, seen)`` returns for each part of the texts; ``seen`` lasts for the task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, int] = {}
         for batch in batches:
             for part in parts(batch):
-                lines = Lines(part.column(1), width, least_words, counts and counts.value)
+                lines = Lines(part.column(1), width, counts and counts.value)
                 yield _batch(schema, *make(lines, part.column(0).to_numpy(zero_copy_only=False)[lines.text], seen))
     return docs.mapInArrow(run, schema)
 
@@ -88,7 +87,7 @@ def _prefixes(percent: int):
     """
     def make(lines: Lines, doc: np.ndarray, seen: dict[int, int]) -> list[np.ndarray]:
         new = np.zeros(len(doc), bool)
-        for i in np.flatnonzero(lines.counted & (lines.size > 0)):
+        for i in np.flatnonzero(lines.size):
             kind, at = int(lines.kind[i]), (int(doc[i]) << 32) + int(lines.number[i])
             if kind not in seen or at < seen[kind]:
                 seen[kind] = at
@@ -97,7 +96,7 @@ def _prefixes(percent: int):
         size = lines.size[lines.line]
         use = new[lines.line] & (place < size + (-percent * size // 100) + 1)
         line = lines.line[use]
-        every = np.flatnonzero(lines.counted & (lines.size > 0))
+        every = np.flatnonzero(lines.size)
         line = np.append(line, every)
         return [np.append(lines.tokens[use].view(np.int64), lines.kind[every]), doc[line], lines.number[line],
                 np.append((size[use] << 32) + place[use], np.full(len(every), -1))]
@@ -143,11 +142,11 @@ def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
     return append_columns(joined, ["a", "b"], "similar boolean", build).where("similar").select("doc", "line").distinct()
 
 
-def _removed_lines(docs: DataFrame, width: int, percent: int, least_words: int) -> DataFrame:
+def _removed_lines(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """(doc, lines): numbers of the lines that repeat an earlier one."""
     counts = docs.sparkSession.sparkContext.broadcast(sketch.corpus_counts(
         docs, "text", lambda texts: hash_shingles(*_words_of_lines(texts), width)[0]).astype(np.uint32))
-    rows = _over_lines(docs, f"signature bigint, {_PLACE}, size_place bigint", width, least_words, _prefixes(percent), counts)
+    rows = _over_lines(docs, f"signature bigint, {_PLACE}, size_place bigint", width, _prefixes(percent), counts)
     sharing = settle(sharing_rows(rows, ["doc", "line"]), "line-sharing")
 
     def may_link(a: str, b: str) -> str:
@@ -177,19 +176,19 @@ def _words_of_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_words(data, _line_starts(data, offsets)[0])
 
 
-def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75,
-                        least_words: int = 5) -> DataFrame:
+def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75) -> DataFrame:
     """``df`` without the lines that repeat an earlier one, and with their number in ``lines_dropped``.
 
     A line repeats another if ``100 * intersection >= percent * union`` of their distinct shingles
     of ``width`` words. Earlier means a smaller whole-number ``key`` (null last), or a smaller line number of one
-    text; whether the earlier line is itself dropped makes no difference. Lines of fewer than
-    ``least_words`` words, such as headings and closings, stay. A null text stays null. Rows with equal keys are
+    text; whether the earlier line is itself dropped makes no difference. A line of fewer than ``width`` words,
+    such as a closing or a paragraph in a script without spaces, has its whole word sequence as its one shingle, so it
+    repeats lines of the same words. Lines without words stay. A null text stays null. Rows with equal keys are
     treated as one text where their lines agree in number, so repeated rows stay alike. Other columns pass through.
     """
     place = F.coalesce(F.col(key).cast("long"), F.lit(_LAST))
     docs = df.select(place.alias("doc"), F.col(text).alias("text"))
-    removed = _removed_lines(docs, width, percent, least_words)
+    removed = _removed_lines(docs, width, percent)
     joined = df.withColumn("doc_place", place).join(
         removed.select(F.col("doc").alias("doc_place"), F.col("lines").alias("repeated_lines")), "doc_place", "left")
 

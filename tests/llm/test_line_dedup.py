@@ -8,7 +8,7 @@ from cirrus.llm import jobs, line_dedup
 
 def tokens(line):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), line))
-    return frozenset(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if len(words) >= 5 else None
+    return frozenset(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if words else None
 
 
 def brute(docs):
@@ -60,6 +60,14 @@ def test_order_of_rows_makes_no_difference(spark):
     assert got == brute(docs) == {1: line, 2: "", 3: "", 4: "another line of some five words"}
 
 
+def test_short_lines_repeat_lines_of_the_same_words(spark):
+    paragraph = "数据清洗会删除重复的段落。" * 5
+    docs = {1: f"All rights reserved.\n{paragraph}\n\nEnd", 2: f"{paragraph}\nall  rights reserved.\n\nThe End", 3: "rights reserved."}
+    df = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(df).collect()}
+    assert got == brute(docs) == {1: docs[1], 2: "\nThe End", 3: "rights reserved."}
+
+
 def test_repeated_rows_null_keys_and_empty_tables(spark):
     text = "one two three four five six\nseven eight nine ten eleven twelve"
     df = spark.createDataFrame([(1, text), (1, text), (None, text), (2, "x\n" + text)], "doc_id long, text string")
