@@ -2,8 +2,8 @@
 
 Three plain patterns give the base spans: values assigned to a credential's name, access keys by
 their prefix, and long hexadecimal strings. Values that stand in looser credential contexts
-(``pwd``, ``passphrase``, ``bearer``, a password inside an address, ...) are spans as well if they
-are hard to guess.
+(``pwd``, ``passphrase``, ``bearer``, a password inside an address, ...) are spans as well, in their
+whole length, if they are hard to guess and no other span holds all of them.
 
 The guess cost of a value is the least number of bits over all ways to cut it into common words,
 dates, repeats, keyboard walks and brute-force characters, found by dynamic programming. The
@@ -29,8 +29,8 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 #: Runs of at least the wanted length; a shorter run can't hold a longer match.
 _ACCESS, _HEX = re.compile(r"AKIA[A-Z0-9]{12,}"), re.compile(r"[0-9a-f]{32,}")
 _LOOSE_NAMES = (b"pwd", b"passphrase", b"passcode", b"credential", b"private_key", b"access_key", b"bearer", b"://")
-_LOOSE = re.compile(r"""(?:(?:pwd|passphrase|passcode|credentials?|private_key|access_key)["']?\s{0,8}[:=]\s{0,8}["']?"""
-                    r"""|bearer\s{1,8}|://[^\s/:@"']{1,64}:)([^\s"'<>,;@]{8,512})""", re.IGNORECASE | re.ASCII)
+_LOOSE = re.compile(r"""(?:(?:pwd|passphrase|passcode|credentials?|private_key|access_key)["']?\s*[:=]\s*["']?"""
+                    r"""|bearer\s+|://[^\s/:@"']+:)([^\s"'<>,;@]{8,})""", re.IGNORECASE | re.ASCII)
 
 _KEYS = {key: (row, column + row / 2) for row, keys in enumerate(
     ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")) for column, key in enumerate(keys)}
@@ -57,10 +57,12 @@ def guess_bits(value: str, ranks: dict[str, int]) -> float:
     """Base-2 logarithm of the guesses needed for ``value``, by its cheapest segmentation.
 
     ``ranks`` numbers common words from 1, the most frequent first. Values longer than
-    VALUE_CHARS are the sum over their parts.
+    VALUE_CHARS are the sum over their parts; equal parts, as long repeats have, are weighed once.
     """
     if len(value) > VALUE_CHARS:
-        return sum(guess_bits(value[i:i + VALUE_CHARS], ranks) for i in range(0, len(value), VALUE_CHARS))
+        pieces = [value[i:i + VALUE_CHARS] for i in range(0, len(value), VALUE_CHARS)]
+        bits = {piece: guess_bits(piece, ranks) for piece in set(pieces)}
+        return sum(bits[piece] for piece in pieces)
     low, n = value.lower(), len(value)
     if len(low) != n:
         low = value
@@ -82,10 +84,12 @@ def guess_bits(value: str, ranks: dict[str, int]) -> float:
             if end - start >= 3:
                 reach(end, math.log2(len(_KEYS)) + 1.5 * math.log2(end - start) + 1)
         for unit in range(1, min(8, (n - start) // 2) + 1):
-            times = 1
-            while value.startswith(value[start:start + unit], start + times * unit):
-                times += 1
-                reach(start + times * unit, sum(map(_character_bits, value[start:start + unit])) + math.log2(times))
+            part, times = value[start:start + unit], 1
+            if value.startswith(part, start + unit):
+                once = sum(map(_character_bits, part))
+                while value.startswith(part, start + times * unit):
+                    times += 1
+                    reach(start + times * unit, once + math.log2(times))
         if date := _DATE.match(value, start):
             reach(date.end(), math.log2(365 * 100) if len(date[0]) > 4 else math.log2(100))
     return best[n]
@@ -104,7 +108,7 @@ def find_spans(text: str, ranks: dict[str, int], least_bits: float) -> list[tupl
     found += [("hex", *m.span(), guess_bits(m[0], ranks)) for m in _HEX.finditer(text)]
     if any(name in low for name in _LOOSE_NAMES):
         for m in _LOOSE.finditer(text):
-            if all(m.end(1) <= a or b <= m.start(1) for _, a, b, _ in found):
+            if not any(a <= m.start(1) and m.end(1) <= b for _, a, b, _ in found):
                 bits = guess_bits(m[1], ranks)
                 if bits >= least_bits:
                     found.append(("guess", *m.span(1), bits))

@@ -43,6 +43,17 @@ def test_loose_contexts_need_a_hard_value():
     assert [(k, a, b) for k, a, b, _ in spans] == [("guess", 7, 19), ("guess", 50, 63)]
 
 
+def test_long_values_are_whole_spans():
+    # Made up for the test, like the user name and the password.
+    rng = random.Random(5)
+    value = "eyJ" + "".join(rng.choices("ABCDEFGHJKLMNPQRSTUVWXYZghijkmnopqrstuvwxyz23456789-_.", k=3000))
+    mixed = value[:900] + "0123456789abcdef" * 2 + value[900:]
+    for before, secret in (("Authorization: Bearer ", value), ("Authorization: Bearer ", mixed), ("pwd" + " " * 20 + "= ", value),
+                           ("https://" + "user.name." * 20 + ":", "Zq8-Lr4_Tw6xK")):
+        spans = secrets.find_spans(f"{before}{secret}@host", RANKS, 45.0)
+        assert ("guess", len(before), len(before) + len(secret)) in [s[:3] for s in spans]
+
+
 def test_operator_on_odd_rows(spark):
     rows = [(1, None, 0), (2, "", 0), (3, "token=abcd1234", 1), (3, "token=abcd1234", 1),
             (None, "x" * 400_000 + " secret: 12345678", 2)]
