@@ -4,7 +4,8 @@ Every source gets a share of the word budget by its weight. Where the share is m
 few copies of all the source has, it stops there and the others share the excess by weight.
 The documents of a source are then chosen by length alone: whole passes over the source first, a
 proportional part of each length next, and a bounded-knapsack table over the exact lengths for
-the words that remain. Which documents of a length are chosen follows from a seeded hash, so
+the words that remain. Where long documents leave more than the table covers, or a gap, a bounded set of reachable
+sums finds the lengths that come nearest. Which documents of a length are chosen follows from a seeded hash, so
 reruns agree.
 
 Only the counts per source and length come together in one task, never documents: their number
@@ -25,6 +26,8 @@ from cirrus.llm.batches import settle
 WORD = r"[^\x20\x09-\x0D]+"
 #: Words of a source's budget that the knapsack table covers.
 TABLE_WORDS = 1 << 14
+#: Sums of long documents that are followed at a time, and how many of the longest the sums have room for.
+MOST_SUMS, LONGEST_FREE = 1 << 12, 12
 
 _PLAN = "source_key string, size long, extra long, passes long, source_size long, target double"
 
@@ -59,8 +62,24 @@ def fit_counts(sizes: np.ndarray, counts: np.ndarray, budget: float, table_words
     total = float((sizes * counts).sum())
     if total <= 0 or budget <= 0:
         return np.zeros(len(sizes), np.int64)
-    taken = np.minimum(counts, (counts * budget // total).astype(np.int64))
-    rest = int(round(budget - float((sizes * taken).sum())))
+    least = np.minimum(counts, (counts * budget // total).astype(np.int64))
+    rest = int(round(budget - float((sizes * least).sum())))
+    taken = _fit_table(sizes, counts, least.copy(), rest, table_words)
+    if rest <= table_words:
+        return taken
+
+    def missed(found: np.ndarray) -> int:
+        return abs(rest - int(((found - least) * sizes).sum()))
+
+    unit = int(np.gcd.reduce(sizes[counts > least]))
+    nearest = min(rest % unit, -rest % unit) if unit else rest  # no choice comes nearer
+    if missed(taken) > nearest:
+        taken = min(taken, _fit_sums(sizes, counts, least.copy(), rest, nearest), key=missed)
+    return taken
+
+
+def _fit_table(sizes: np.ndarray, counts: np.ndarray, taken: np.ndarray, rest: int, table_words: int) -> np.ndarray:
+    """``taken`` and about ``rest`` words more: long documents first, then the best choice of those that are left."""
     order = np.argsort(-sizes, kind="stable")
     for i in order:  # long documents first, down to what the table covers
         if rest <= table_words or sizes[i] == 0:
@@ -92,6 +111,40 @@ def fit_counts(sizes: np.ndarray, counts: np.ndarray, budget: float, table_words
     return taken
 
 
+def _fit_sums(sizes: np.ndarray, counts: np.ndarray, taken: np.ndarray, rest: int, nearest: int) -> np.ndarray:
+    """``taken`` and about ``rest`` words more, from the sums that documents of any length can make.
+
+    Up to MOST_SUMS sums are all followed; of more, the best and one in each of as many equal ranges. The search
+    ends when a sum is ``nearest`` words off.
+    """
+    order = [i for i in np.argsort(-sizes, kind="stable") if counts[i] > taken[i] and sizes[i] > 0]
+    room = LONGEST_FREE * int(sizes[order[0]]) if order else 0
+    for i in order:
+        n = max(0, min(int(counts[i] - taken[i]), (rest - room) // int(sizes[i])))
+        taken[i] += n
+        rest -= n * int(sizes[i])
+    most = 2 * rest  # anything larger misses by more than taking nothing
+    sums, steps = np.zeros(1, np.int64), []
+    for i in order:
+        left, bundle = min(int(counts[i] - taken[i]), most // int(sizes[i])), 1
+        while left > 0 and np.abs(sums - rest).min() > nearest:
+            n = min(bundle, left)
+            steps.append((i, n, sums))
+            more = sums + n * int(sizes[i])
+            sums = np.union1d(sums, more[more <= most])
+            if len(sums) > MOST_SUMS:
+                kept = np.diff(sums // (most // MOST_SUMS + 1), prepend=-1) > 0
+                kept[np.abs(sums - rest).argmin()] = True
+                sums = sums[kept]
+            left, bundle = left - n, bundle * 2
+    made = int(sums[np.abs(sums - rest).argmin()])
+    for i, n, earlier in reversed(steps):
+        if made not in earlier:
+            taken[i] += n
+            made -= int(sizes[i]) * n
+    return taken
+
+
 def _plan(rows: pd.DataFrame) -> pd.DataFrame:
     size, target = int(rows["source_size"].iloc[0]), float(rows["target"].iloc[0])
     rows = rows.sort_values("size")

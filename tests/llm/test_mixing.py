@@ -43,6 +43,20 @@ def test_budget_is_met_as_well_as_brute_force_can():
     assert abs((mixing.fit_counts(sizes, counts, 123_456_789) * sizes).sum() - 123_456_789) == 0
 
 
+def test_long_documents_come_as_near_as_any_choice():
+    for sizes, budget, words in (([200_000], 180_000, 200_000), ([300_000, 1_000_000], 1_250_000, 1_300_000),
+                                 ([400_000, 500_000, 600_000], 900_000, 900_000)):
+        assert (mixing.fit_counts(np.array(sizes), np.ones(len(sizes), int), budget) * sizes).sum() == words
+    rng = np.random.default_rng(4)
+    for _ in range(100):
+        sizes = rng.choice(np.arange(20_000, 900_000), 7, replace=False)
+        budget = int(rng.integers(1, sizes.sum()))
+        best = min(abs(sum(c) - budget) for c in itertools.product(*[(0, s) for s in sizes]))
+        assert abs((mixing.fit_counts(sizes, np.ones(7, int), budget) * sizes).sum() - budget) == best
+    sizes = np.sort(rng.choice(np.arange(70_000, 900_000), 2_000, replace=False))
+    assert abs((mixing.fit_counts(sizes, np.ones(2_000, int), 321_098_765) * sizes).sum() - 321_098_765) < 10
+
+
 def test_mix_reaches_targets_and_agrees_with_itself(spark):
     rows = [(i, " ".join(["w"] * (i * 7 % 50 + 1)), "abc"[min(2, i % 7)]) for i in range(3000)]
     rows += [(5000, None, "a"), (5001, "", None), (5002, "one two", None), (5002, "one two", None), (None, "x", "b")]
