@@ -7,7 +7,8 @@ expression without unions, such as ``body((nav)? article(h1(#text) (p(#text))+)
 depends on the kinds of elements, not on the number or length of pages.
 
 A wrapper then tells which texts of a page are its content. Elements that name themselves as
-menus, sidebars, notices, adverts, forms, comments and the like are left out with all they hold. On
+menus, sidebars, notices, adverts, forms, comments and the like are left out with all they hold, unless that is
+the page's article. On
 pages with an article or main element the rest of that element is the content. On others, it is what stands in slots:
 texts that are the same on all pages of a host belong to its template.
 """
@@ -18,6 +19,7 @@ import hashlib
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -35,7 +37,8 @@ LEFT_OUT = frozenset("""aside button dialog datalist footer form head iframe men
 style svg template textarea title video audio canvas""".split())
 RAW = frozenset("iframe noscript script style textarea title xmp".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Words in a class, id or role that mark an element as no part of the content.
+#: A class, id or role made of these words alone marks an element as no part of the content: ``cookie-notice`` does,
+#: ``has-sidebar`` doesn't.
 MARKS = frozenset("""ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
 complementary contentinfo cookie cookies consent disqus footer gdpr masthead menu modal nav navbar navigation newsletter
 notice notices notification pagination popup promo promoted promotion related replies search share sharing sidebar
@@ -59,7 +62,39 @@ def _left_out(tag: str, attributes: str, inside_content: bool) -> bool:
     if not attributes or tag in ("html", "body"):
         return False
     named = " ".join(filter(None, (x for m in _NAMES.findall(attributes) for x in m)))
-    return any(w in MARKS for w in _WORDS.findall(named.lower()))
+    return any(words and MARKS.issuperset(words) for words in map(_WORDS.findall, named.lower().split()))
+
+
+def _article_places(page: str) -> set[int]:
+    """Where the elements begin that are or hold the first main element and its first article, or else the first article.
+
+    Later articles are often comments or teasers, so they don't count.
+    """
+    found: dict[str, set[int]] = {}
+    stack: list[tuple[str, int]] = []
+    open_: Counter[str] = Counter()
+    at = 0
+    while m := _TAG.search(page, at):
+        at, tag = m.end(), (m[2] or "").lower()
+        if m[1]:
+            while open_[tag]:
+                last = stack.pop()[0]
+                open_[last] -= 1
+                if last == tag:
+                    break
+            if "main" in found and not open_["main"]:
+                break
+        elif tag in RAW:
+            end = re.compile(rf"</{re.escape(tag)}\s*(?:>|\Z)", re.IGNORECASE).search(page, at)
+            at = end.end() if end else len(page)
+        elif tag and tag != "p" and tag not in VOID and not m[3].endswith("/"):
+            stack.append((tag, m.start()))
+            open_[tag] += 1
+            if tag in ("article", "main") and tag not in found and not any(open_[t] for t in LEFT_OUT if t != "form"):
+                if tag == "main":
+                    found.clear()
+                found[tag] = {start for _, start in stack}
+    return set().union(*found.values())
 
 
 def read_blocks(page: str) -> list[tuple[tuple[str, ...], str | None]]:
@@ -73,6 +108,15 @@ def read_blocks(page: str) -> list[tuple[tuple[str, ...], str | None]]:
     path: tuple[str, ...] = ()
     held: list[str] = []
     at, skipped, depth = 0, "", 0
+    kept: set[int] | None = None
+
+    def holds_article(tag: str, start: int) -> bool:
+        nonlocal kept
+        if tag in LEFT_OUT and tag != "form":
+            return False
+        if kept is None:
+            kept = _article_places(page)
+        return start in kept
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(held)).split())
@@ -110,7 +154,8 @@ def read_blocks(page: str) -> list[tuple[tuple[str, ...], str | None]]:
                     del stack[i:]
                     path = stack[-1][1] if stack else ()
             continue
-        if tag not in VOID and not m[3].endswith("/") and _left_out(tag, m[3], "article" in path or "main" in path):
+        if (tag not in VOID and not m[3].endswith("/") and _left_out(tag, m[3], "article" in path or "main" in path)
+                and not holds_article(tag, m.start())):
             if tag in BLOCKS or tag in LEFT_OUT:
                 flush()
             skipped, depth = tag, 1

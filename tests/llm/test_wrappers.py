@@ -36,6 +36,16 @@ def test_surroundings_are_left_out():
     assert wrappers.main_text(page, []).split("\n\n") == ["Big <news>", "One bold word, next line", "Two", "a", "b", "End"]
 
 
+def test_layout_elements_keep_the_article_they_hold():
+    article = "<article><h1>News</h1><p>Text</p></article>"
+    for page in ('<div class="content has-sidebar">{}</div>', '<div class="no-sidebar">{}</div>', '<div class="sidebar">{}</div>',
+                 '<main class="search-results">{}</main>', '<main class="search">{}</main>', "<form>{}</form>",
+                 '<aside><article>Teaser</article></aside><div id="widget"><main role="search">{}</main></div>',
+                 '{}<div class="comments"><article>First!</article></div>', '<p class="notice">Beta{}'):
+        assert wrappers.main_text(f"<body>{page.format(article)}</body>", []) == "News\n\nText", page
+    assert wrappers.main_text('<body><div class="has-sidebar"><p>Plain</p></div><div class="sidebar">x</div></body>', []) == "Plain"
+
+
 def test_template_texts_go_where_no_article_is_marked(spark):
     page = "<body><div>Shop name</div><h1>{0}</h1><p>Text {0}</p><table><tr><td>{0}a<td>{0}b</table></body>"
     rows = [(i, "http://h.example.com/%d" % i, page.format(i), 0) for i in range(5)]
