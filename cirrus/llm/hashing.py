@@ -2,8 +2,8 @@
 
 The functions here work on one Arrow batch inside a Spark task. A word is a maximal run of
 bytes other than space, tab, line feed, vertical tab, form feed and carriage return, with the
-letters A-Z lowered. Its 64-bit hash is a random value for each byte, weighted by the byte's place in
-the word and summed, so that one pass of array arithmetic hashes every word of a batch.
+letters A-Z lowered unless case counts. Its 64-bit hash is a random value for each byte, weighted by the
+byte's place in the word and summed, so that one pass of array arithmetic hashes every word of a batch.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ SEED = 20240229
 BLOCK_BYTES = 1 << 17
 
 _rng = np.random.default_rng(SEED)
-_BYTE_VALUE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_CASED_VALUE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BYTE_VALUE = _CASED_VALUE.copy()
 _BYTE_VALUE[65:91] = _BYTE_VALUE[97:123]
 _PLACE = _rng.integers(1, 2**63, 1 << 12, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SLOT = _rng.integers(1, 2**63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -35,7 +36,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-def _hash_block(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_block(data: np.ndarray, breaks: np.ndarray, byte_value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes and word starts of a byte block; ``breaks`` are places where a text begins."""
     word = ~_SPACE[data]
     first = word.copy()
@@ -49,8 +50,10 @@ def _hash_block(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.nd
     number = np.searchsorted(at, starts)
     lengths = np.diff(np.append(number, len(at)))
     place = np.arange(len(at), dtype=np.int64) - np.repeat(number, lengths)
-    values = _BYTE_VALUE[data[at]] * _PLACE[place & (len(_PLACE) - 1)]
-    values += (place >> 12).astype(np.uint64)
+    values = byte_value[data[at]] * _PLACE[place & (len(_PLACE) - 1)]
+    far = np.flatnonzero(place >= len(_PLACE))
+    if len(far):  # a weight for each further stretch of a long word, so that no two places weigh the same
+        values[far] *= mix((place[far] // len(_PLACE)).astype(np.uint64)) | np.uint64(1)
     return mix(np.add.reduceat(values, number) + lengths.astype(np.uint64)), starts
 
 
@@ -80,19 +83,31 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data else np.empty(0, np.uint8), offsets
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Byte positions at which the words of the given ranges begin."""
+    begin, end = int(offsets[0]), int(offsets[-1])
+    first = ~_SPACE[data[begin:end]]
+    after = np.append(True, ~first[:-1])  # after white space or at the start of a range
+    inner = offsets[offsets < end] - begin
+    after[inner] = True
+    return np.flatnonzero(first & after[:len(first)]) + begin
+
+
+def hash_words(data: np.ndarray, offsets: np.ndarray, cased: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the given byte ranges, and the offsets of each range's words.
 
     ``offsets`` are ascending byte positions; range i runs from ``offsets[i]`` to
-    ``offsets[i + 1]``.
+    ``offsets[i + 1]``. With ``cased``, words that differ in the case of a letter differ.
     """
+    byte_value = _CASED_VALUE if cased else _BYTE_VALUE
     hashes, starts, i = [], [], 0
     while i < len(offsets) - 1:
         begin = int(offsets[i])
         j = max(i + 1, int(np.searchsorted(offsets, begin + BLOCK_BYTES, "right")) - 1)
         at = begin
         for stop in _cuts(data, begin, int(offsets[j])):
-            h, s = _hash_block(data[at:stop], offsets[i:j] - at if at == begin else np.empty(0, np.int64))
+            h, s = _hash_block(data[at:stop], offsets[i:j] - at if at == begin else np.empty(0, np.int64),
+                               byte_value)
             hashes.append(h)
             starts.append(s + at)
             at = stop

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.llm import bpe, chat, language, line_dedup, mixing, near_vectors, neighbours, ngram_join, secrets, wrappers
+from cirrus.llm import (
+    bpe, chat, language, line_dedup, mixing, near_vectors, neighbours, ngram_join, passages, secrets, wrappers,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -95,3 +97,11 @@ def line_dedup_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs)
+
+
+def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without passages of 20 words or more that repeat earlier ones: counts and a digest of its words."""
+    found = passages.drop_repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("passages", F.lit(0).cast("long"), lambda n, p: n + p["end"] - p["first"])
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2(words, 256).alias("kept_sha256"))
