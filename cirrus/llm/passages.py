@@ -66,9 +66,10 @@ def _windows(docs: DataFrame, width: int) -> DataFrame:
                 hashes[known] = mix(doc[known].view(np.uint64))
                 start[known] = -1 - start[known]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(doc), pa.array(start.astype(np.int32))],
-                    names=["signature", "doc", "start"])
-    return docs.mapInArrow(run, "signature bigint, doc bigint, start int")
+                    [pa.array(doc), pa.array(hashes.view(np.int64)), pa.array(start.astype(np.int32))],
+                    names=["doc", "signature", "start"])
+    # Neighbouring windows differ in signature and start only; side by side, the two compress best.
+    return docs.mapInArrow(run, "doc bigint, signature bigint, start int")
 
 
 def _later(windows: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def _later(windows: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = [np.empty(0, np.int64)] * 3  # the first window of the last group seen
         for batch in batches:
-            signature, doc, start = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            doc, signature, start = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
             known = start < 0
             signature, doc_new, start_new = (
                 np.append(f, c[~known]) for f, c in zip(first, (signature, doc, start), strict=True))
