@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cirrus.session import checkpoint_root, work_folder
@@ -45,13 +46,30 @@ def append_columns(df: DataFrame, inputs: list[str], added: str,
     return df.mapInArrow(run, StructType([df.schema[c] for c in kept] + list(made)))
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove the shuffle files of each query as soon as it has ended."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def settle(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
 
-    Later steps start from the stored rows, so a lost executor repeats only its own reading.
+    Later steps start from the stored rows, so a lost executor repeats only its own reading, and
+    the shuffle files that led to them are no longer needed.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     path = work_folder(spark, name)
-    df.write.parquet(path)
+    with _shuffles_removed(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
