@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cirrus.llm import (
-    bpe, chat, language, line_dedup, mixing, near_vectors, neighbours, ngram_join, passages, secrets, wrappers,
+    bpe, chat, importance, language, line_dedup, mixing, near_vectors, neighbours, ngram_join, passages, secrets,
+    wrappers,
 )
 
 
@@ -105,3 +106,10 @@ def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("passages", F.lit(0).cast("long"), lambda n, p: n + p["end"] - p["first"])
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2(words, 256).alias("kept_sha256"))
+
+
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents most like the benchmark texts: weight and score of every document, and the rank of those drawn."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = importance.draw_by_importance(docs, _table(spark, data_dir, "benchmark").select("text"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
