@@ -180,14 +180,14 @@ def bucket_gains(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:
 
 def draw_by_importance(df: DataFrame, target: DataFrame, key: str = "doc_id", text: str = "text", seed: int = 42,
                        percent: int = 5, least_words: int = 20) -> DataFrame:
-    """``df`` with ``n_features``, ``weight``, ``score`` and ``rank``; a document without a rank is not drawn.
+    """One row per document: its key, ``n_features``, ``weight``, ``score`` and ``rank``, which is null if it isn't drawn.
 
     ``target`` has texts in a column of the same name. Words are runs of ASCII letters (case is ignored), digits and all
     characters beyond ASCII. Of the N documents with ``least_words`` or more, the ``percent * N / 100``
     (rounded down) with the highest scores are drawn, ties to the smaller key, and ranked from 1. The noise is a function of
     ``seed`` and key, so reruns agree, and rows with equal keys and texts get equal scores and ranks next to each
     other. A null text has no features and weighs 0. If either table is empty, its bucket shares are all alike. Other
-    columns pass through, but for those named like the four new ones.
+    columns aren't used: texts stay where they are, for the caller to join the drawn ones by key.
     """
     spark = df.sparkSession
     head = spark.sparkContext.broadcast(_frequent_runs(df, text))
@@ -208,9 +208,7 @@ def draw_by_importance(df: DataFrame, target: DataFrame, key: str = "doc_id", te
             return [features, weight]
         return weigh
 
-    new = ("n_features", "weight", "score", "rank")
-    kept = [c for c in df.columns if c.lower() not in new]
-    rows = df.select(F.struct(*kept).alias("row"), F.col(text).alias("text"), F.col(key).alias("key"))
+    rows = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
     weighed = append_columns(rows, ["text"], "n_features bigint, weight bigint", build).drop("text")
     h = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("key").cast("string"), F.lit(""))), 256), 1, 8),
                16, 10).cast("double")
@@ -222,4 +220,4 @@ def draw_by_importance(df: DataFrame, target: DataFrame, key: str = "doc_id", te
     drawn = F.col("rank") <= ranked.count() * percent // 100
     out = ranked.withColumn("rank", F.when(drawn, F.col("rank"))).unionByName(
         scored.where(~enough).withColumn("rank", F.lit(None).cast("long")))
-    return out.select(*[F.col("row")[c].alias(c) for c in kept], *new)
+    return out.select(F.col("key").alias(key), "n_features", "weight", "score", "rank")

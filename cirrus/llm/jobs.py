@@ -110,6 +110,4 @@ def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents most like the benchmark texts: weight and score of every document, and the rank of those drawn."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    found = importance.draw_by_importance(docs, _table(spark, data_dir, "benchmark").select("text"))
-    return found.select("doc_id", "n_features", "weight", "score", "rank")
+    return importance.draw_by_importance(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
