@@ -13,6 +13,8 @@ from cirrus.session import checkpoint_root, work_folder
 
 #: A batch is handed over in parts of about this size; a single larger row is a part of its own.
 PART_BYTES = 1 << 22
+#: Names of the folders that ``settle`` has made.
+_settled: set[str] = set()
 
 
 def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -47,7 +49,7 @@ def append_columns(df: DataFrame, inputs: list[str], added: str,
 
 
 @contextmanager
-def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
     """Let Spark remove the shuffle files of each query as soon as it has ended."""
     name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(name, None)
@@ -70,6 +72,16 @@ def settle(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     checkpoint_root(spark)
     path = work_folder(spark, name)
-    with _shuffles_removed(spark):
+    with shuffles_removed(spark):
         df.write.parquet(path)
+    _settled.add(path.rsplit("/", 1)[1])
     return spark.read.schema(df.schema).parquet(path)
+
+
+def discard(stored: DataFrame) -> None:
+    """Delete a table that ``settle`` wrote in this run, once nothing reads it any more."""
+    spark = stored.sparkSession
+    for folder in {file.rsplit("/", 1)[0] for file in stored.inputFiles()}:
+        if folder.rsplit("/", 1)[1] in _settled:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cirrus.llm import sketch
-from cirrus.llm.batches import append_columns, settle
+from cirrus.llm.batches import append_columns, discard, settle, shuffles_removed
 from cirrus.llm.hashing import distinct_sets, hash_shingles, hash_words, mix, text_buffers
 from cirrus.llm.sharing import sharing_rows
 from cirrus.operators.components import component_labels
@@ -135,10 +135,9 @@ def link_documents(df: DataFrame, key: str = "doc_id", text: str = "text", width
     the one with the smallest ``text_hash``; rows that repeat key and text are all marked. Rows with a null key are linked like others, but give no id to
     their component. Other columns of ``df`` are left out.
     """
-    members = settle(_members(df, key, text, width, percent), "ngram-members")
-    classes = members.where("class is not null").groupBy("class")
-    first = classes.agg(F.min(F.struct(F.col("key").isNull(), "key", "text_hash")).alias("first"),
-                        F.min("n_shingles").alias("n")).select("class", "n", "first.key", "first.text_hash")
+    signed_members = settle(_members(df, key, text, width, percent), "ngram-signatures")
+    members = settle(signed_members.drop("signatures", "places"), "ngram-members")
+    classes = signed_members.where("class is not null").groupBy("class")
     signed = F.first(F.struct("signatures", "places")).alias("signed")
     rows = (classes.agg(F.min("n_shingles").alias("n"), signed)
             .select("class", "n", F.explode(F.arrays_zip("signed.signatures", "signed.places")).alias("s"))
@@ -147,6 +146,10 @@ def link_documents(df: DataFrame, key: str = "doc_id", text: str = "text", width
     sharing = settle(sharing_rows(rows, ["class"]).select(
         "signature", "class", F.shiftright("size_place", 32).alias("n"),
         F.col("size_place").bitwiseAND(2**32 - 1).alias("place")), "ngram-sharing")
+    discard(signed_members)
+    classes = members.where("class is not null").groupBy("class")
+    first = classes.agg(F.min(F.struct(F.col("key").isNull(), "key", "text_hash")).alias("first")).select(
+        "class", "first.key", "first.text_hash")
 
     # All common shingles lie behind the first common one, in either set.
     may_link = F.expr(f"(100 + {percent}) * least(a.n - a.place, b.n - b.place) >= {percent} * (a.n + b.n)")
@@ -162,7 +165,8 @@ def link_documents(df: DataFrame, key: str = "doc_id", text: str = "text", width
            .where(F.col("a.class") != F.col("b.class")).where(may_link)
            .select(F.col("a.class").alias("src"), F.col("b.class").alias("dst")).distinct())
     links = settle(_verified(led, texts, width, percent), "ngram-links")
-    labels = component_labels(links)
+    with shuffles_removed(df.sparkSession):
+        labels = component_labels(links)
     labelled = sharing.join(labels.withColumnRenamed("node", "class"), "class", "left").withColumn(
         "component", F.coalesce("component", "class"))
     mixed = (labelled.groupBy("signature").agg(F.min("component").alias("a"), F.max("component").alias("b"))
@@ -171,14 +175,16 @@ def link_documents(df: DataFrame, key: str = "doc_id", text: str = "text", width
     across = (rest.alias("a").join(rest.alias("b"), "signature")
               .where(F.col("a.component") < F.col("b.component")).where(may_link)
               .select(F.col("a.class").alias("src"), F.col("b.class").alias("dst")).distinct())
-    more = _verified(across, texts, width, percent)
-    labels = component_labels(links.unionByName(more)).withColumnRenamed("node", "class")
+    more = settle(_verified(across, texts, width, percent), "ngram-links")
+    discard(texts)
+    with shuffles_removed(df.sparkSession):
+        labels = component_labels(links.unionByName(more)).withColumnRenamed("node", "class")
 
     whole = first.join(labels, "class", "left").withColumn("component", F.coalesce("component", "class"))
     heads = whole.groupBy("component").agg(F.min(F.struct(F.col("key").isNull(), "key", "text_hash")).alias("head"))
     ids = whole.join(heads, "component").select("class", F.col("head.key").alias("component_id"),
                                                 F.col("head.text_hash").alias("head_hash"))
-    found = members.drop("signatures").join(ids, "class", "left")
+    found = members.join(ids, "class", "left")
     alone = F.col("class").isNull()
     return found.select(
         F.col("key").alias(key), "text_hash", "n_shingles",
@@ -194,8 +200,10 @@ def keep_one_of_each(df: DataFrame, key: str = "doc_id", text: str = "text", wid
     That is the one with the smallest key. Of rows that repeat key and text one stays. Documents
     without words are like no other and all stay.
     """
-    kept = link_documents(df, key, text, width, percent).where("kept").select(
-        F.col(key).alias("kept_key"), F.col("text_hash").alias("kept_hash")).distinct()
-    rows = df.withColumn("row_hash", F.xxhash64(text))
-    return (rows.join(kept, rows[key].eqNullSafe(kept["kept_key"]) & (rows["row_hash"] == kept["kept_hash"]))
-            .dropDuplicates(["kept_key", "kept_hash"]).select(*df.columns))
+    # Keys without nulls, so that the join leaves the texts where dropping repeated rows needs them.
+    named = [F.col(key).isNull().alias("keyless"), F.coalesce(F.col(key).cast("string"), F.lit("")).alias("key")]
+    kept = settle(link_documents(df, key, text, width, percent).where("kept").select(
+        *named, F.col("text_hash").alias("hash")).distinct(), "ngram-kept")
+    rows = df.select(F.struct(*df.columns).alias("row"), *named, F.xxhash64(text).alias("hash"))
+    same = ["keyless", "key", "hash"]
+    return rows.join(kept, same).dropDuplicates(same).select(*[F.col("row")[c].alias(c) for c in df.columns])

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cirrus.llm.batches import parts
+from cirrus.llm.batches import parts, shuffles_removed
 
 #: Counters of the table, whatever the size of the corpus: four megabytes for each task and the driver.
 COUNTERS = 1 << 20
@@ -46,7 +46,9 @@ def corpus_counts(df: DataFrame, column: str, hashes: Callable[[pa.Array], np.nd
     kind = "chunk int, counts binary"
     table = np.zeros(COUNTERS, np.int64)
     summed = df.select(F.col(column)).mapInArrow(count, kind).repartition("chunk").mapInArrow(add, kind)
-    for row in summed.collect():
+    with shuffles_removed(df.sparkSession):
+        rows = summed.collect()
+    for row in rows:
         table[row.chunk * _CHUNK:(row.chunk + 1) * _CHUNK] = np.frombuffer(row.counts, np.uint32)
     return table
 

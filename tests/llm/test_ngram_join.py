@@ -96,3 +96,14 @@ def test_empty_table_and_job(spark, data_root):
     d = f"{data_root}/sf0.001"
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{d}/documents.parquet").collect()]
     assert sorted(map(tuple, jobs.ngram_components(spark, d).collect()), key=repr) == brute(rows)
+
+
+def test_keeping_one_of_each_leaves_other_columns_alone(spark):
+    text = "a b c d e f g h"
+    rows = [(1, text, 5, "x"), (1, text, 5, "x"), (2, text, 6, "y"), (None, "own words only here", 7, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, row_hash int, key string")
+    got = ngram_join.keep_one_of_each(df)
+    assert got.columns == df.columns
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted([rows[0], rows[3]], key=repr)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 2  # one for the texts, one for the kept keys
