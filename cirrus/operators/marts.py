@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cirrus.functions.calendar import month_label
-from cirrus.functions.numeric import exact, round2
+from cirrus.functions.numeric import rounded_aggregate
 from cirrus.schemas import MEASURES
 
 
@@ -20,7 +20,7 @@ def measure_aggregates():
     out = []
     for name, agg, col, rounded in MEASURES:
         fn = F.avg if agg == "avg" else F.sum
-        value = round2(fn(exact(col))) if rounded else fn(col).cast("double")
+        value = rounded_aggregate(fn, col) if rounded else fn(col).cast("double")
         out.append(value.alias(name))
     return out
 
