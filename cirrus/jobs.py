@@ -393,7 +393,7 @@ def streaming_latest_per_day(spark: SparkSession, data_dir: str, state: str | No
     """The log streamed into a latest-per-day table; returns it with staged names."""
     table = streamed.keep_latest_per_day(spark, landing_glob(data_dir, "weather_raw"),
                                          state or work_folder(spark, "streaming_latest_per_day"))
-    return staging.rename_to_staged(table.read())
+    return table.read_staged()
 
 
 def streaming_monthly_stats(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:

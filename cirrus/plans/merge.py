@@ -1,8 +1,14 @@
 """A persistent latest-per-day table, and marts that follow it.
 
-``latest_table`` holds the winning raw row of every station-day. ``merge_batch`` merges new rows
-into it. ``merge_and_follow`` also recomputes the groups (station-months, or stations) whose
-winning rows change, and replaces just these in the tables derived from them.
+Both are logs that only grow, written and read by plain Spark jobs:
+
+* A ``LatestTable`` holds the best rows of each merged batch. Readers take the best row of each station-day
+  over all of them. So merging costs no more than the batch, whatever the table's size, and merging again changes
+  nothing.
+* A ``GroupTable`` holds the rows computed for whole groups, such as a station-month. Readers take each
+  group's newest rows, so a group is corrected without touching the others.
+
+After every ``FOLD_AFTER`` merges the current rows are written as one batch that stands for all before it.
 """
 
 from __future__ import annotations
@@ -11,12 +17,22 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cirrus.functions.calendar import month_label
 from cirrus.operators.staging import rename_to_staged
-from cirrus.operators.versions import latest_per_day
-from cirrus.plans.keyed import KeyedTable, match_groups
-from cirrus.schemas import RAW_SCHEMA
+from cirrus.operators.versions import DAY_KEY, latest_per_day, version_struct
+from cirrus.plans.storage import ObservationLog
+from cirrus.schemas import RAW_ALL_COLUMNS, RAW_SCHEMA
+
+FOLD_AFTER = 50
+
+
+def match_groups(rows: DataFrame, groups: DataFrame, by: dict[str, Column]) -> DataFrame:
+    """Rows of the given groups, null keys matching nulls; ``by`` gives the groups' columns as values in ``rows``."""
+    tagged = rows.select("*", *[value.alias(f"_group_{name}") for name, value in by.items()])
+    same = [tagged[f"_group_{name}"].eqNullSafe(groups[name]) for name in by]
+    return tagged.join(groups, same, "left_semi").select(*rows.columns)
 
 
 def station_month() -> dict[str, Column]:
@@ -27,40 +43,83 @@ def station() -> dict[str, Column]:
     return {"station_id": F.col("station_id")}
 
 
-def latest_table(spark: SparkSession, table_dir: str, groups: dict[str, Column] | None = None,
-                 buckets: int = 16) -> KeyedTable:
-    """The winning raw row per station-day, stored whole so later batches can be ranked."""
-    return KeyedTable(spark, table_dir, RAW_SCHEMA, groups or station(), buckets)
+class LatestTable:
+    """The winning raw row of every station-day, whole, so that later batches can be ranked against it."""
 
+    def __init__(self, spark: SparkSession, table_dir: str):
+        self.log = ObservationLog(spark, table_dir, RAW_SCHEMA)
 
-def merge_batch(table: KeyedTable, batch: DataFrame) -> None:
-    """Merge one raw batch: per station-day keep the better of stored and new versions.
+    def read(self) -> DataFrame:
+        return latest_per_day(self.log.read()).select(*RAW_ALL_COLUMNS)
 
-    Merging the same batch again changes nothing.
-    """
-    table.upsert(batch, latest_per_day)
+    def read_staged(self) -> DataFrame:
+        """The table with staged column names, as the staged relation defines them."""
+        return rename_to_staged(self.read())
+
+    def merge(self, batch: DataFrame) -> None:
+        """Merge raw rows: each station-day keeps the better of its stored and new versions."""
+        self.log.append(latest_per_day(batch).select(*RAW_ALL_COLUMNS))
+        if len(self.log.commits()) > FOLD_AFTER:
+            self.log.append(self.read(), whole=True)
+
+    def merge_in_turn(self, batches: DataFrame, batch_col: str, order: list) -> None:
+        """Merge many batches, told apart by ``batch_col``, one after the other in the given order.
+
+        One job finds the best rows of all batches; each batch then takes effect by itself, and a run stopped
+        midway leaves the table as the batches before made it.
+        """
+        best = (batches.groupBy(batch_col, *DAY_KEY).agg(F.max(version_struct()).alias("v"))
+                .select(batch_col, "station_id", *[F.col(f"v.{c}").alias(c) for c in RAW_ALL_COLUMNS if c != "station_id"]))
+        self.log.append_ordered(best, batch_col, order)
 
 
-def merge_and_follow(latest: KeyedTable, batch: DataFrame,
-                     marts: list[tuple[KeyedTable, Callable[[DataFrame], DataFrame]]]) -> None:
+class GroupTable:
+    """Rows computed per group; ``by`` are the group's columns, which come first in ``schema``."""
+
+    def __init__(self, spark: SparkSession, table_dir: str, schema: T.StructType, by: list[str]):
+        self.schema, self.by = schema, by
+        self.others = T.StructType([f for f in schema if f.name not in by])
+        self.log = ObservationLog(spark, table_dir, T.StructType(
+            [schema[c] for c in by] + [T.StructField("change", T.LongType()), T.StructField("rows", T.ArrayType(self.others))]))
+
+    def _newest(self) -> DataFrame:
+        return self.log.read().groupBy(*self.by).agg(F.max("change").alias("change"), F.max_by("rows", "change").alias("rows"))
+
+    def read(self) -> DataFrame:
+        return self._newest().select(*self.by, F.inline("rows")).select(*self.schema.fieldNames())
+
+    def replace(self, groups: DataFrame, rows: DataFrame) -> None:
+        """Let ``rows`` take the place of all stored rows of ``groups``; a group may be left without any."""
+        change = self.log.read().agg(F.coalesce(F.max("change"), F.lit(-1)) + 1).first()[0]
+        row = F.struct(*self.others.fieldNames())
+        told = groups.select(*self.by, F.lit(None).cast(self.others).alias("row")).unionByName(rows.select(*self.by, row.alias("row")))
+        self.log.append(told.groupBy(*self.by).agg(F.collect_list("row").alias("rows"))
+                        .select(*self.by, F.lit(change).cast("long").alias("change"), "rows"))
+        if len(self.log.commits()) > FOLD_AFTER:
+            self.log.append(self._newest(), whole=True)
+
+
+def merge_and_follow(latest: LatestTable, batch: DataFrame, by: dict[str, Column],
+                     marts: list[tuple[GroupTable, Callable[[DataFrame], DataFrame]]]) -> None:
     """Merge one raw batch and bring the derived tables up to date.
 
-    ``marts`` pairs each derived table with the function that computes its rows from staged rows.
+    Only groups whose winning rows change are computed again; ``by`` gives a group's columns as values in a raw
+    row. ``marts`` pairs each derived table with the function that computes its rows from staged rows.
     The latest-per-day table takes its new rows last: a run stopped before finds the same changes
     when it is repeated, and a run repeated after that finds none.
     """
-    change = latest.prepare_upsert(batch, latest_per_day)
-    # A station-day never leaves the table, so each difference shows as a new row.
-    after = change.after()
-    groups = (after.subtract(change.before)
-              .select(*[value.alias(name) for name, value in latest.bucket_by.items()]).distinct().persist())
-    staged = rename_to_staged(match_groups(after, groups, latest.bucket_by, "left_semi"))
+    batch = batch.select(*RAW_ALL_COLUMNS)
+    new = latest_per_day(batch).select(*RAW_ALL_COLUMNS)
+    stored = latest.read()
+    versions = (new.select(*DAY_KEY, version_struct().alias("new"), F.lit(None).cast(new.select(version_struct()).schema[0].dataType).alias("old"))
+                .unionByName(match_groups(stored, new.select("station_id").distinct(), station())
+                             .select(*DAY_KEY, F.lit(None).cast(new.select(version_struct()).schema[0].dataType).alias("new"),
+                                     version_struct().alias("old")))
+                .groupBy(*DAY_KEY).agg(F.max("new").alias("new"), F.max("old").alias("old")))
+    better = F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("new") > F.col("old")))
+    groups = versions.where(better).select(*[value.alias(name) for name, value in by.items()]).distinct().persist()
+    staged = rename_to_staged(latest_per_day(match_groups(stored.unionByName(new), groups, by)))
     for table, build in marts:
         table.replace(groups, build(staged))
-    change.commit()
     groups.unpersist()
-
-
-def read_staged(table: KeyedTable) -> DataFrame:
-    """The table with staged column names, as the staged relation defines them."""
-    return rename_to_staged(table.read())
+    latest.merge(batch)

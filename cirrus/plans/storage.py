@@ -1,10 +1,10 @@
-"""Folder-level commits on any Hadoop-compatible file system.
+"""Commits of whole folders on any Hadoop-compatible file system.
 
 Spark writes the data; these helpers only decide when a write becomes visible:
 
-* ``ObservationLog``: an append-only log made of committed batch folders. A batch is
-  written to a hidden staging folder and renamed into place, so a stopped run leaves
-  the log unchanged and can simply be rerun.
+* ``ObservationLog``: an append-only log made of batch folders. A batch can be read once its
+  folder holds the ``_SUCCESS`` file that Spark writes last; nothing is renamed, so this holds on
+  object stores too. A stopped run leaves a folder that no reader takes, and can simply be rerun.
 * ``publish_version`` / ``read_current``: a table replaced in one step. Each version is a
   new folder; a numbered pointer file, created only if absent, makes it current, so
   readers see the old or the new version and never a mix.
@@ -23,7 +23,7 @@ from cirrus.schemas import same_columns
 
 
 class FileSystem:
-    """Thin access to the Hadoop FileSystem of a path (exists, list, rename, small files)."""
+    """Thin access to the Hadoop FileSystem of a path (list, delete, small files)."""
 
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
@@ -34,15 +34,9 @@ class FileSystem:
         rename_option = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
         self._keep_existing = spark.sparkContext._gateway.new_array(rename_option, 0)
 
-    def exists(self, path: str) -> bool:
-        return bool(self._fs.exists(self._Path(path)))
-
     def mkdirs(self, path: str) -> None:
         self._fs.mkdirs(self._Path(path))
 
-    def rename(self, src: str, dst: str) -> bool:
-        return bool(self._fs.rename(self._Path(src), self._Path(dst)))
-
     def delete(self, path: str) -> None:
         self._fs.delete(self._Path(path), True)
 
@@ -52,6 +46,10 @@ class FileSystem:
             return []
         return sorted(s.getPath().getName() for s in self._fs.listStatus(p))
 
+    def parents(self, pattern: str) -> list[str]:
+        """Folders of all files that match a glob pattern."""
+        return [f.getPath().getParent().toString() for f in self._fs.globStatus(self._Path(pattern)) or []]
+
     def create_text(self, path: str, text: str) -> bool:
         """Create a small file; False if it already exists (its appearance is the commit).
 
@@ -91,7 +89,7 @@ def observed_write(df: DataFrame, path: str, mode: str = "errorifexists",
 
 
 class ObservationLog:
-    """Append-only observation log: read-only base tables plus committed batch folders."""
+    """Append-only log: read-only base tables plus committed batch folders, one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
                  base_paths: list[str] | None = None):
@@ -100,87 +98,77 @@ class ObservationLog:
         self.fs = FileSystem(spark, self.root)
 
     def commits(self) -> list[str]:
-        return [f"{self.root}/{n}" for n in self.fs.children(self.root) if n.startswith("commit-")]
-
-    def read(self) -> DataFrame:
+        """Folders of the committed batches in order, from the last that stands for all before it."""
+        found = (self.fs.parents(f"{self.root}/commit-*/_SUCCESS")
+                 + self.fs.parents(f"{self.root}/batches-*/_batch=*/_SUCCESS"))
+        found.sort(key=self._number)
+        whole = [i for i, path in enumerate(found) if path.endswith("-whole")]
+        return found[whole[-1]:] if whole else found
+
+    def _number(self, path: str) -> int:
+        """Place of a batch in the log, from its folder's name."""
+        return int(path[path.rindex("/_batch=") - 21 if "/_batch=" in path else path.rindex("/commit-") + 8:][:8])
+
+    def _next(self) -> str:
+        commits = self.commits()
+        return f"{self._number(commits[-1]) + 1 if commits else 0:08d}-{uuid.uuid4().hex[:12]}"
+
+    def read(self, extra: str | None = None) -> DataFrame:
+        """All rows; ``extra`` declares columns that some batches hold besides the log's own (null in others)."""
+        schema = self.schema if extra is None else T.StructType(self.schema.fields + T.StructType.fromDDL(extra).fields)
         paths = self.base_paths + self.commits()
         if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def append(self, batch: DataFrame) -> int:
-        """Commit one batch; returns rows written. An empty batch commits nothing.
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
-        The batch's column names and types must equal the log's, else nothing is written.
-        """
+    def _check(self, batch: DataFrame) -> None:
         if not same_columns(batch.schema, self.schema):
             raise ValueError(f"batch schema {batch.schema.simpleString()} differs from "
                              f"log schema {self.schema.simpleString()}")
-        run = uuid.uuid4().hex[:12]
-        staging = f"{self.root}/_staging-{run}"
-        rows = observed_write(batch, staging)
+
+    def append(self, batch: DataFrame, extra: tuple[str, ...] = (), whole: bool = False, name: str = "") -> int:
+        """Commit one batch; returns rows written. An empty batch commits nothing.
+
+        The batch's column names and types must equal the log's, but for the ``extra`` ones, else nothing is
+        written. With ``whole``, the batch takes the place of all earlier ones.
+        """
+        self._check(batch.drop(*extra))
+        folder = f"{self.root}/commit-{self._next()}{name}{'-whole' if whole else ''}"
+        rows = observed_write(batch, folder)
         if rows == 0:
-            self.fs.delete(staging)
-            return 0
-        seq = len(self.commits())
-        if not self.fs.rename(staging, f"{self.root}/commit-{seq:08d}-{run}"):
-            raise RuntimeError(f"could not commit {staging}")
+            self.fs.delete(folder)
         return rows
 
-
     def append_once(self, batch: DataFrame, commit_id: str) -> int:
         """Commit ``batch`` under a fixed id; a replay of an id already committed is a no-op.
 
         Streaming micro-batches use their epoch as the id, so a batch re-run after a
         restart never appends twice.
         """
-        name = f"commit-{commit_id}"
-        if self.fs.exists(f"{self.root}/{name}"):
-            return 0
-        if not same_columns(batch.schema, self.schema):
-            raise ValueError(f"batch schema {batch.schema.simpleString()} differs from "
-                             f"log schema {self.schema.simpleString()}")
-        staging = f"{self.root}/_staging-{commit_id}-{uuid.uuid4().hex[:8]}"
-        rows = observed_write(batch, staging)
-        if rows == 0:
-            self.fs.delete(staging)
+        if any(path.endswith(f".{commit_id}") for path in self.commits()):
             return 0
-        if not self.fs.rename(staging, f"{self.root}/{name}"):
-            raise RuntimeError(f"could not commit {staging}")
-        return rows
+        return self.append(batch, name=f".{commit_id}")
 
     def append_ordered(self, batches: DataFrame, batch_col: str, order: list) -> list[tuple[object, int]]:
         """Commit many batches in the given order, writing them all in one distributed job.
 
         ``batches`` holds every batch's rows tagged by ``batch_col``; each tag value is one
-        batch. All batches are written to a hidden staging folder in one job (a folder per
-        batch); the batch folders are then committed one by one, in ``order``, by rename.
-        Returns (batch, rows written) per batch, counted from the committed files, so a
+        batch. One job writes a folder per batch; the folders are then made readable one by one, in
+        ``order``. Returns (batch, rows written) per batch, counted from the written files, so a
         batch that wrote nothing commits nothing and counts 0.
         """
-        data = batches.drop(batch_col)
-        if not same_columns(data.schema, self.schema):
-            raise ValueError(f"batch schema {data.schema.simpleString()} differs from "
-                             f"log schema {self.schema.simpleString()}")
-        run = uuid.uuid4().hex[:12]
-        staging = f"{self.root}/_staging-{run}"
+        self._check(batches.drop(batch_col))
+        folder = f"{self.root}/batches-{self._next()}"
         tagged = batches.withColumn("_batch", F.coalesce(F.col(batch_col).cast("string"), F.lit("null")))
-        tagged.drop(batch_col).hint("rebalance", "_batch").write.partitionBy("_batch").parquet(staging)
-        written = {r["_batch"]: int(r["n"]) for r in
-                   self.spark.read.parquet(staging).groupBy("_batch").count()
-                   .withColumnRenamed("count", "n").collect()}
+        tagged.drop(batch_col).hint("rebalance", "_batch").write.partitionBy("_batch").parquet(folder)
+        written = {r["_batch"]: int(r["rows"]) for r in self.spark.read.parquet(folder).groupBy(
+            F.col("_batch").cast("string").alias("_batch")).agg(F.count(F.lit(1)).alias("rows")).collect()}
         out = []
-        seq = len(self.commits())
         for value in order:
             key = "null" if value is None else str(value)
-            folder = f"{staging}/_batch={key}"
-            n = written.get(key, 0)
-            if n and self.fs.exists(folder):
-                if not self.fs.rename(folder, f"{self.root}/commit-{seq:08d}-{run}"):
-                    raise RuntimeError(f"could not commit {folder}")
-                seq += 1
-            out.append((value, n))
-        self.fs.delete(staging)
+            if key in written:
+                self.fs.create_text(f"{folder}/_batch={key}/_SUCCESS", "")
+            out.append((value, written.get(key, 0)))
         return out
 
 

@@ -109,5 +109,5 @@ def same_columns(actual: T.StructType, expected: T.StructType) -> bool:
     """True when names and types agree field by field; nullability is ignored."""
     if len(actual.fields) != len(expected.fields):
         return False
-    return all(a.name == e.name and a.dataType == e.dataType
+    return all(a.name == e.name and a.dataType.simpleString() == e.dataType.simpleString()
                for a, e in zip(actual.fields, expected.fields))

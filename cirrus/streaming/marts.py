@@ -14,12 +14,12 @@ one state folder; a later run on the same folder continues where the last one st
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from cirrus.operators import climate, marts, staging
 from cirrus.plans import merge
-from cirrus.plans.keyed import KeyedTable
+from cirrus.plans.merge import GroupTable, LatestTable
 from cirrus.schemas import RAW_SCHEMA
 from cirrus.streaming.common import file_stream, run_available
 
@@ -31,18 +31,15 @@ SPELLS_DDL = ("station_id bigint, start_date date, end_date date, days bigint, t
               "max_rain_mm double")
 
 
-def derived_table(spark: SparkSession, root: str, ddl: str, keys: list[str], buckets: int = 16) -> KeyedTable:
-    """A table of rows computed per group, the group being the columns ``keys``."""
-    schema = spark.createDataFrame([], ddl).schema
-    return KeyedTable(spark, root, schema, {k: F.col(k) for k in keys}, buckets)
+def derived_table(spark: SparkSession, root: str, ddl: str, by: dict[str, Column]) -> GroupTable:
+    return GroupTable(spark, root, T.StructType.fromDDL(ddl), list(by))
 
 
-def month_tables(spark: SparkSession, state: str, buckets: int = 16) -> tuple[KeyedTable, KeyedTable, KeyedTable]:
+def month_tables(spark: SparkSession, state: str) -> tuple[LatestTable, GroupTable, GroupTable]:
     """Latest rows, monthly statistics and condition counts below ``state``."""
-    months = ["station_id", "year_month"]
-    return (merge.latest_table(spark, f"{state}/latest", merge.station_month(), buckets),
-            derived_table(spark, f"{state}/monthly", STATS_DDL, months, buckets),
-            derived_table(spark, f"{state}/conditions", COUNTS_DDL, months, buckets))
+    months = merge.station_month()
+    return (LatestTable(spark, f"{state}/latest"), derived_table(spark, f"{state}/monthly", STATS_DDL, months),
+            derived_table(spark, f"{state}/conditions", COUNTS_DDL, months))
 
 
 def monthly_stats(staged: DataFrame) -> DataFrame:
@@ -53,30 +50,29 @@ def condition_counts(staged: DataFrame) -> DataFrame:
     return marts.condition_counts(staging.enrich(staged))
 
 
-def keep_latest_per_day(spark: SparkSession, raw_path: str, state: str, buckets: int = 16) -> KeyedTable:
+def keep_latest_per_day(spark: SparkSession, raw_path: str, state: str) -> LatestTable:
     """Merge every micro-batch into the latest-per-day table."""
-    table = merge.latest_table(spark, f"{state}/latest", buckets=buckets)
+    table = LatestTable(spark, f"{state}/latest")
     run_available(file_stream(spark, raw_path, RAW_SCHEMA),
-                  lambda batch, _: merge.merge_batch(table, batch), f"{state}/checkpoint", "latest_per_day")
+                  lambda batch, _: table.merge(batch), f"{state}/checkpoint", "latest_per_day")
     return table
 
 
-def keep_month_marts(spark: SparkSession, raw_path: str, state: str,
-                     buckets: int = 16) -> tuple[KeyedTable, KeyedTable]:
+def keep_month_marts(spark: SparkSession, raw_path: str, state: str) -> tuple[GroupTable, GroupTable]:
     """Maintain monthly statistics and condition counts."""
-    latest, stats, counts = month_tables(spark, state, buckets)
+    latest, stats, counts = month_tables(spark, state)
     follow = [(stats, monthly_stats), (counts, condition_counts)]
     run_available(file_stream(spark, raw_path, RAW_SCHEMA),
-                  lambda batch, _: merge.merge_and_follow(latest, batch, follow),
+                  lambda batch, _: merge.merge_and_follow(latest, batch, merge.station_month(), follow),
                   f"{state}/checkpoint", "month_marts")
     return stats, counts
 
 
-def keep_rain_spells(spark: SparkSession, raw_path: str, state: str, buckets: int = 16) -> KeyedTable:
+def keep_rain_spells(spark: SparkSession, raw_path: str, state: str) -> GroupTable:
     """Maintain the rain spells of each station."""
-    latest = merge.latest_table(spark, f"{state}/latest", buckets=buckets)
-    spells = derived_table(spark, f"{state}/spells", SPELLS_DDL, ["station_id"], buckets)
+    latest = LatestTable(spark, f"{state}/latest")
+    spells = derived_table(spark, f"{state}/spells", SPELLS_DDL, merge.station())
     run_available(file_stream(spark, raw_path, RAW_SCHEMA),
-                  lambda batch, _: merge.merge_and_follow(latest, batch, [(spells, climate.rain_spells)]),
+                  lambda batch, _: merge.merge_and_follow(latest, batch, merge.station(), [(spells, climate.rain_spells)]),
                   f"{state}/checkpoint", "rain_spells")
     return spells

@@ -1,6 +1,7 @@
 """Stateful plans on small made-up batches: merges, ordered appends, stream restarts."""
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -37,16 +38,32 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_merge_in_turn_equals_bulk_and_rebuild(spark):
+def test_merge_in_turn_equals_bulk_and_rebuild(spark, monkeypatch):
     root = tempfile.mkdtemp(prefix="merge-")
-    seq = merge.latest_table(spark, f"{root}/seq", buckets=4)
+    seq, bulk, turns = (merge.LatestTable(spark, f"{root}/{name}") for name in ("seq", "bulk", "turns"))
+    monkeypatch.setattr(merge, "FOLD_AFTER", 2)
     for b in BATCHES:
-        merge.merge_batch(seq, _frame(spark, b))
-    merge.merge_batch(seq, _frame(spark, BATCHES[1]))  # a replayed batch changes nothing
-    bulk = merge.latest_table(spark, f"{root}/bulk", buckets=4)
-    merge.merge_batch(bulk, _frame(spark, [r for b in BATCHES for r in b]))
-    rebuilt = staging.staged_observations(_frame(spark, [r for b in BATCHES for r in b]))
-    assert _rows(merge.read_staged(seq)) == _rows(merge.read_staged(bulk)) == _rows(rebuilt)
+        seq.merge(_frame(spark, b))
+    assert len(seq.log.commits()) == 1  # folded
+    seq.merge(_frame(spark, BATCHES[1]))  # a replayed batch changes nothing
+    every = _frame(spark, [r for b in BATCHES for r in b])
+    bulk.merge(every)
+    turns.merge_in_turn(every.withColumn("load_date", F.to_date("ingested_at")), "load_date",
+                        [dt.date(2024, 2, d) for d in (1, 2, 3)] + [None])
+    assert len(turns.log.commits()) == 4
+    rebuilt = _rows(staging.staged_observations(every))
+    assert [_rows(t.read_staged()) for t in (seq, bulk, turns)] == [rebuilt] * 3
+
+
+def test_unfinished_batches_are_not_read(spark):
+    """A folder without Spark's closing file stands for a write that was stopped."""
+    log = ObservationLog(spark, f"{tempfile.mkdtemp(prefix='log-')}/log", RAW_SCHEMA)
+    log.append(_frame(spark, BATCHES[0]))
+    log.append(_frame(spark, BATCHES[1]))
+    os.remove(f"{log.commits()[1].removeprefix('file:')}/_SUCCESS")
+    assert _rows(log.read()) == sorted(BATCHES[0], key=repr)
+    assert log.append(_frame(spark, BATCHES[2])) == 3 and log.read().count() == 6
+    assert log.append(_frame(spark, [])) == 0 and len(log.commits()) == 2
 
 
 def test_ordered_append_keeps_every_row(spark):
@@ -66,13 +83,13 @@ def test_stream_restart_processes_each_file_once(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     landing = f"{root}/landing"
     _frame(spark, BATCHES[0]).write.parquet(f"{landing}/weather_raw-0.parquet")
-    smarts.keep_latest_per_day(spark, f"{landing}/weather_raw*", f"{root}/state", buckets=4)
+    smarts.keep_latest_per_day(spark, f"{landing}/weather_raw*", f"{root}/state")
     for i in (1, 2):
         _frame(spark, BATCHES[i]).write.parquet(f"{landing}/weather_raw-{i}.parquet")
-    smarts.keep_latest_per_day(spark, f"{landing}/weather_raw*", f"{root}/state", buckets=4)
-    table = smarts.keep_latest_per_day(spark, f"{landing}/weather_raw*", f"{root}/state", buckets=4)
+    smarts.keep_latest_per_day(spark, f"{landing}/weather_raw*", f"{root}/state")
+    table = smarts.keep_latest_per_day(spark, f"{landing}/weather_raw*", f"{root}/state")
     expected = staging.staged_observations(_frame(spark, [r for b in BATCHES for r in b]))
-    assert _rows(staging.rename_to_staged(table.read())) == _rows(expected)
+    assert _rows(table.read_staged()) == _rows(expected)
 
 
 def test_streamed_spells_follow_late_days(spark):
@@ -80,7 +97,7 @@ def test_streamed_spells_follow_late_days(spark):
     landing = f"{root}/landing"
 
     def spells():
-        table = smarts.keep_rain_spells(spark, f"{landing}/weather_raw*", f"{root}/state", buckets=4)
+        table = smarts.keep_rain_spells(spark, f"{landing}/weather_raw*", f"{root}/state")
         return sorted((r.start_date.day, r.days) for r in table.read().collect())
 
     _frame(spark, [_row(5, d, 1.0, 1) for d in (1, 2, 4, 5)]).write.parquet(f"{landing}/weather_raw-0.parquet")
@@ -101,9 +118,9 @@ def test_stop_before_the_checkpoint_commit_is_harmless(spark, monkeypatch):
 
     monkeypatch.setattr(merge, "merge_and_follow", stopped)
     with pytest.raises(Exception, match="stopped for the test"):
-        smarts.keep_month_marts(spark, f"{landing}/weather_raw*", f"{root}/state", buckets=4)
+        smarts.keep_month_marts(spark, f"{landing}/weather_raw*", f"{root}/state")
     monkeypatch.setattr(merge, "merge_and_follow", whole)
-    stats, counts = smarts.keep_month_marts(spark, f"{landing}/weather_raw*", f"{root}/state", buckets=4)
+    stats, counts = smarts.keep_month_marts(spark, f"{landing}/weather_raw*", f"{root}/state")
     staged = staging.staged_observations(_frame(spark, [r for b in BATCHES for r in b]))
     assert _rows(stats.read()) == _rows(smarts.monthly_stats(staged))
     assert _rows(counts.read()) == _rows(smarts.condition_counts(staged))
@@ -111,13 +128,13 @@ def test_stop_before_the_checkpoint_commit_is_harmless(spark, monkeypatch):
 
 def test_refresh_leaves_other_groups_as_stored(spark):
     """A stored figure that no computation gives shows which groups were rewritten."""
-    latest, stats, _ = smarts.month_tables(spark, tempfile.mkdtemp(prefix="refresh-"), buckets=1)
+    latest, stats, _ = smarts.month_tables(spark, tempfile.mkdtemp(prefix="refresh-"))
     follow = [(stats, smarts.monthly_stats)]
-    merge.merge_and_follow(latest, _frame(spark, BATCHES[0]), follow)
+    merge.merge_and_follow(latest, _frame(spark, BATCHES[0]), merge.station_month(), follow)
     marked = spark.createDataFrame(stats.read().withColumn("avg_humidity", F.lit(-1.0)).collect(), stats.schema)
     stats.replace(marked.select("station_id", "year_month"), marked)
     # Station 2's row repeats what is stored, so only station 1 changes.
-    merge.merge_and_follow(latest, _frame(spark, [_row(1, 1, 7.0, 5), _row(2, 1, 9.0, 1)]), follow)
+    merge.merge_and_follow(latest, _frame(spark, [_row(1, 1, 7.0, 5), _row(2, 1, 9.0, 1)]), merge.station_month(), follow)
     assert {r.station_id: r.avg_humidity for r in stats.read().collect()} == {1: 80.0, 2: -1.0}
 
 

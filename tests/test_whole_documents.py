@@ -67,8 +67,8 @@ def test_refresh_equals_rebuild_with_null_dates(spark, data_root, folder, year):
     raw = read_raw(spark, f"{data_root}/{folder}")
     before = raw.where(F.col("ingested_at") < F.lit(f"{year}-06-01").cast("timestamp"))
     after = raw.exceptAll(before)
-    latest, stats, _ = streamed.month_tables(spark, work_folder(spark, "refresh-test"), buckets=2)
+    latest, stats, _ = streamed.month_tables(spark, work_folder(spark, "refresh-test"))
     for batch in (before, after):
-        merge.merge_and_follow(latest, batch, [(stats, streamed.monthly_stats)])
+        merge.merge_and_follow(latest, batch, merge.station_month(), [(stats, streamed.monthly_stats)])
     want = marts.monthly_stats(staging.enriched_observations(raw))
     assert diff_rows(map(tuple, want.collect()), map(tuple, stats.read().collect())) == ([], [])
