@@ -297,7 +297,10 @@ def _log(spark: SparkSession, data_dir: str, work: str) -> ObservationLog:
 
 
 def typed_json_load(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
-    """Load every fully valid landed file into the log; returns the loaded typed rows."""
+    """Load every fully valid landed file into the log; returns the loaded typed rows.
+
+    A second call on the same ``state`` folder loads only files that have landed since.
+    """
     state = state or work_folder(spark, "typed_json_load")
     result = loading.load_pending_files(spark, read_pending(spark, data_dir), _log(spark, data_dir, state),
                                         f"{state}/runs/{uuid.uuid4().hex[:12]}")

@@ -32,17 +32,28 @@ class LoadResult:
     rows_written: int        # rows the append actually committed
 
 
+#: Logged rows name the record file or response they came from, so that it isn't loaded again.
+ORIGIN_DDL = "batch_id bigint, response_id bigint"
+ORIGIN = ("batch_id", "response_id")
+
+
+def not_loaded(landed: DataFrame, log: ObservationLog, key: str) -> DataFrame:
+    """Landings that no row of the log came from; ``key`` is one of ``ORIGIN``."""
+    known = log.read(ORIGIN_DDL).where(F.col(key).isNotNull()).select(key).distinct()
+    return landed.join(known, key, "left_anti").select(*landed.columns)
+
+
 def load_pending_files(spark: SparkSession, records: DataFrame, log: ObservationLog,
                        work_dir: str) -> LoadResult:
-    """Validate landed record files, append every loadable file to the log in one commit.
+    """Validate landed record files that the log doesn't hold yet, append every loadable one in one commit.
 
     Files holding any invalid line load nothing and are reported with their first invalid
     line. The typed rows and the report are stored in ``work_dir``.
     """
-    rows, verdict = load_records(records)
+    rows, verdict = load_records(not_loaded(records, log, "batch_id"))
     typed = stored(spark, rows, f"{work_dir}/typed")
     report = stored(spark, verdict, f"{work_dir}/files")
-    written = log.append(typed.select(*RAW_ALL_COLUMNS))
+    written = log.append(typed.select(*RAW_ALL_COLUMNS, "batch_id"), extra=("batch_id",))
     return LoadResult(typed, report, written)
 
 
@@ -87,22 +98,23 @@ def run_backfill(spark: SparkSession, stations: DataFrame, log: ObservationLog,
 
 def load_landed(spark: SparkSession, responses: DataFrame, records: DataFrame, log: ObservationLog,
                 state: str, now) -> LoadResult:
-    """Append all that has landed, accepted responses and valid record files, in one commit.
+    """Append what has landed since the last call, accepted responses and valid record files, in one commit.
 
     Refused responses go to the quarantine below ``state``; the verdict on each record file, the
     rows written per source and the source tests of the new log are stored below it as well.
     The report gives the rows per source.
     """
     run = f"{state}/runs/{uuid.uuid4().hex[:12]}"
-    parsed = parse_responses(responses).persist()
-    rows, verdict = load_records(records)
-    landed = (flatten(parsed, now).select(*RAW_ALL_COLUMNS, F.lit("responses").alias("source"))
-              .unionByName(rows.select(*RAW_ALL_COLUMNS, F.lit("record files").alias("source"))))
+    parsed = parse_responses(not_loaded(responses, log, "response_id")).persist()
+    rows, verdict = load_records(not_loaded(records, log, "batch_id"))
+    landed = (flatten(parsed, now).select(*RAW_ALL_COLUMNS, "response_id", F.lit("responses").alias("source"))
+              .unionByName(rows.select(*RAW_ALL_COLUMNS, "batch_id", F.lit("record files").alias("source")),
+                           allowMissingColumns=True))
     batch = stored(spark, landed, f"{run}/rows")
     stored(spark, verdict, f"{run}/files")
     quarantine_new(parsed, quarantine_log(spark, f"{state}/quarantine"))
     parsed.unpersist()
-    written = log.append(batch.select(*RAW_ALL_COLUMNS))
+    written = log.append(batch.select(*RAW_ALL_COLUMNS, *ORIGIN), extra=ORIGIN)
     report = stored(spark, batch.groupBy("source").agg(F.count(F.lit(1)).alias("rows_written")), f"{run}/sources")
     stored(spark, quality.source_tests(log.read()), f"{run}/source_tests")
     return LoadResult(batch, report, written)

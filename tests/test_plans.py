@@ -12,6 +12,8 @@ from cirrus.operators import staging
 from cirrus.plans import campaign, loading, merge
 from cirrus.plans.storage import ObservationLog
 from cirrus.schemas import RAW_ALL_COLUMNS, RAW_SCHEMA
+from cirrus.sources import records
+from cirrus.sources.tables import read_pending
 from cirrus.streaming import marts as smarts
 from tests.compare import diff_rows
 
@@ -171,7 +173,27 @@ def test_all_that_landed_is_appended_once(spark, data_root):
     parts = [p.select(*RAW_ALL_COLUMNS) for p in parts]
     log = parts[0].unionByName(parts[1]).unionByName(parts[2])
     want = smarts.monthly_stats(staging.staged_observations(log))
-    assert diff_rows(map(tuple, want.collect()), map(tuple, got.collect())) == ([], [])
+    want = list(map(tuple, want.collect()))
+    assert diff_rows(want, map(tuple, got.collect())) == ([], [])
+    # Nothing new has landed.
+    assert diff_rows(want, map(tuple, jobs.load_and_report(spark, folder, state=state).collect())) == ([], [])
+    assert jobs.typed_json_load(spark, folder, state=state).count() == 0
+
+
+def test_only_new_files_are_loaded(spark, data_root):
+    log = ObservationLog(spark, f"{tempfile.mkdtemp(prefix='files-')}/log", RAW_SCHEMA)
+    landed = read_pending(spark, f"{data_root}/sf0.001")
+    every = {r.batch_id for r in records.typed_json_load(landed).select("batch_id").collect()}
+    half = sorted(every)[len(every) // 2]
+
+    def load(files):
+        result = loading.load_pending_files(spark, files, log, tempfile.mkdtemp(prefix="load-"))
+        return {r.batch_id for r in result.rows.collect()}, result.rows_written
+
+    first, n = load(landed.where(F.col("batch_id") < half))
+    second, m = load(landed)
+    assert first and second and first | second == every and not first & second
+    assert load(landed) == (set(), 0) and log.read().count() == n + m
 
 
 def test_streamed_landings_equal_the_batch_jobs(spark, data_root):
