@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from cirrus.functions.calendar import utc_date
 from cirrus.operators import (
-    backfill, climate, coverage, learning, marts, networks, quality, rolling, staging, versions,
+    backfill, climate, coverage, learning, loads, marts, neighbours, networks, quality, reports, return_levels, rolling,
+    staging, versions,
 )
 from cirrus.sources import records, responses
-from cirrus.plans import campaign, export, loading, refresh, views
+from cirrus.plans import campaign, export, loading, refresh, spread, views
 from cirrus.plans.storage import ObservationLog
 from cirrus.schemas import RAW_SCHEMA, STAGED_COLUMNS
 from cirrus.session import work_folder
@@ -288,6 +289,26 @@ def station_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.station_clusters(_staged(spark, data_dir), read_stations(spark, data_dir))
 
 
+def load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.load_runs(read_raw(spark, data_dir))
+
+
+def monthly_reports_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_reports_as_of(read_raw(spark, data_dir))
+
+
+def rain_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return return_levels.rain_return_levels(_staged(spark, data_dir))
+
+
+def neighbour_infill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return neighbours.neighbour_infill(_staged(spark, data_dir), read_stations(spark, data_dir))
+
+
+def sensor_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return neighbours.sensor_breaks(_staged(spark, data_dir), read_stations(spark, data_dir))
+
+
 # --- plans that write --------------------------------------------------------------
 
 def _log(spark: SparkSession, data_dir: str, work: str) -> ObservationLog:
@@ -330,6 +351,13 @@ def backfill_campaign(spark: SparkSession, data_dir: str, state: str | None = No
     return campaign.run_campaign(spark, _staged(spark, data_dir), state or work_folder(spark, "backfill_campaign"))
 
 
+def condition_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations that saw each condition in every span of years, answered from monthly summaries stored first."""
+    summaries = f"{work_folder(spark, 'condition_spread')}/summaries"
+    spread.store_summaries(spark, _staged(spark, data_dir), summaries)
+    return spread.condition_spread(spark, summaries)
+
+
 def layered_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the seven views over the log and list them."""
     return views.publish_views(spark, read_raw(spark, data_dir))

@@ -20,8 +20,8 @@ from cirrus.operators.versions import latest_per_day
 from cirrus.schemas import STAGED_RENAMES
 
 
-def rename_to_staged(latest: DataFrame) -> DataFrame:
-    """Rename winning raw rows to the staged columns; ``dns_rank`` is always 1.
+def rename_to_staged(latest: DataFrame, *kept: str) -> DataFrame:
+    """Rename winning raw rows to the staged columns; ``dns_rank`` is always 1. Columns named in ``kept`` stay.
 
     The rename comes after the dedup aggregate, so a caller's filter on
     ``weather_date`` is rewritten to ``date`` and pushed into the Parquet scan.
@@ -29,7 +29,7 @@ def rename_to_staged(latest: DataFrame) -> DataFrame:
     return latest.select(
         "station_id",
         *[F.col(raw).alias(staged) for raw, staged in STAGED_RENAMES],
-        F.lit(1).cast("long").alias("dns_rank"),
+        F.lit(1).cast("long").alias("dns_rank"), *kept,
     )
 
 
