@@ -48,6 +48,12 @@ def append_columns(df: DataFrame, inputs: list[str], added: str,
     return df.mapInArrow(run, StructType([df.schema[c] for c in kept] + list(made)))
 
 
+def set_aside(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with numbered column names, and the name of each: helper columns of any name can then be added."""
+    names = {c: f"given_{i}" for i, c in enumerate(df.columns)}
+    return df.toDF(*names.values()), names
+
+
 @contextmanager
 def shuffles_removed(spark: SparkSession) -> Iterator[None]:
     """Let Spark remove the shuffle files of each query as soon as it has ended."""

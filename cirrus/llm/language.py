@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cirrus.llm.batches import append_columns, settle
+from cirrus.llm.batches import append_columns, set_aside, settle
 from cirrus.llm.hashing import text_buffers
 
 #: Size of the trigram table, and neighbouring trigrams that count as one independent observation.
@@ -53,15 +53,15 @@ def fit_language_model(labelled: DataFrame, text: str = "text", language: str =
                        rows_per_language: int = 400) -> LanguageModel:
     """Fit trigram probabilities on about ``rows_per_language`` labelled texts of each language.
 
-    The sample is bounded by that parameter and chosen by a hash of the text, so it is the same on
-    every run. Languages are all values of ``language`` but null.
+    The sample is bounded by that parameter and chosen by a hash of the whole row, so it is the same on
+    every run, and copies of one text under many keys are not drawn together. Languages are all values of ``language`` but null.
     """
     sizes = labelled.where(F.col(language).isNotNull()).groupBy(language).count().collect()
     languages = sorted(r[0] for r in sizes)
     if not languages:
         return LanguageModel(["und"], np.zeros((1, TRIGRAMS), np.float32))
     share = F.create_map(*[F.lit(x) for r in sizes for x in (r[0], min(1.0, rows_per_language / r["count"]))])
-    luck = F.pmod(F.xxhash64(text), F.lit(1_000_003)) / 1_000_003
+    luck = F.pmod(F.xxhash64(*labelled.columns), F.lit(1_000_003)) / 1_000_003
     sample = labelled.where(luck < share[F.col(language)]).select(F.col(language).alias("l"), F.col(text).alias("t"))
     counts = np.full((len(languages), TRIGRAMS), 0.1)
     for r in sample.toLocalIterator():
@@ -149,10 +149,11 @@ def identify_language(df: DataFrame, model: LanguageModel, text: str = "text", d
     to be rejected, if the text is null, empty or without letters, or if it is far likelier to be
     random letters than text of any language. Repeated rows are judged alike. Columns of ``df`` with the new names are replaced.
     """
-    added = ["language", "probability", "evidence", "host_key", "prior"]
     languages = model.languages
+    given, names = set_aside(df)
+    text, declared, host, address = (c and names[c] for c in (text, declared, host, address))
     key = F.coalesce(F.lower(F.col(host)), F.lit("")) if host else F.lit("")
-    rows = df.drop("language", "probability").withColumn("host_key", key)
+    rows = given.withColumn("host_key", key)
     scored = _text_evidence(rows.select(F.col(text).alias("text"), "host_key"), model, "text")
     logs = [F.col("evidence"), F.col("prior")]
     if declared:
@@ -165,8 +166,8 @@ def identify_language(df: DataFrame, model: LanguageModel, text: str = "text", d
               .withColumn("prior", _posterior(_add(*logs))))
     best = F.array_max("prior")
     known = F.array_max("evidence") >= UNLIKELY
-    names = F.array(*[F.lit(x) for x in languages])
+    every = F.array(*[F.lit(x) for x in languages])
     return judged.select(
-        *[c for c in df.columns if c.lower() not in added[:2]],
-        F.when(known, names[F.array_position("prior", best).cast("int") - 1]).alias("language"),
+        *[F.col(n).alias(c) for c, n in names.items() if c.lower() not in ("language", "probability")],
+        F.when(known, every[F.array_position("prior", best).cast("int") - 1]).alias("language"),
         F.when(known, best).alias("probability"))

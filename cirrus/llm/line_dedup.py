@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cirrus.llm import sketch
-from cirrus.llm.batches import append_columns, parts, settle
+from cirrus.llm.batches import append_columns, parts, set_aside, settle
 from cirrus.llm.hashing import distinct_sets, hash_shingles, hash_words, mix, text_buffers
 from cirrus.llm.sharing import sharing_rows
 
@@ -189,8 +189,9 @@ def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
     place = F.coalesce(F.col(key).cast("long"), F.lit(_LAST))
     docs = df.select(place.alias("doc"), F.col(text).alias("text"))
     removed = _removed_lines(docs, width, percent)
-    joined = df.withColumn("doc_place", place).join(
-        removed.select(F.col("doc").alias("doc_place"), F.col("lines").alias("repeated_lines")), "doc_place", "left")
+    given, names = set_aside(df)
+    joined = given.withColumn("doc", F.coalesce(F.col(names[key]).cast("long"), F.lit(_LAST))).join(
+        removed.withColumnRenamed("lines", "repeated"), "doc", "left")
 
     def build():
         def drop(texts: pa.Array, repeated: pa.Array) -> list:
@@ -205,5 +206,5 @@ def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
             return [pa.array(out, pa.string()), pa.array(dropped, pa.int64())]
         return drop
 
-    made = append_columns(joined, [text, "repeated_lines"], f"`{text}` string, lines_dropped bigint", build)
-    return made.select(*[c for c in df.columns if c.lower() != "lines_dropped"], "lines_dropped")
+    made = append_columns(joined, [names[text], "repeated"], f"{names[text]} string, lines_dropped bigint", build)
+    return made.select(*[F.col(n).alias(c) for c, n in names.items() if c.lower() != "lines_dropped"], "lines_dropped")

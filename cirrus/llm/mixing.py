@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cirrus.llm.batches import settle
+from cirrus.llm.batches import set_aside, settle
 
 #: A word: a run of characters other than space, tab, line and page breaks.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -165,8 +165,10 @@ def mix_sources(df: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: fl
     names of new ones are replaced; an empty table stays empty.
     """
     added = ["size", "source_size", "target", "copies"]
+    given, names = set_aside(df)
+    key, text, source = names[key], names[text], names[source]
     word_hash = F.xxhash64(F.lit(seed), F.col(key))
-    rows = df.drop(*added).withColumns({
+    rows = given.withColumns({
         "size": F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long"),
         "source_key": F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit("")),
         "seeded": word_hash, "bucket": F.shiftrightunsigned(word_hash, 52), "content": F.xxhash64(text)})
@@ -184,4 +186,4 @@ def mix_sources(df: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: fl
     ranked = rows.withColumn("rank", F.row_number().over(inside))
     copies = F.col("passes") + (F.col("before") + F.col("rank") <= F.col("extra")).cast("long")
     return (ranked.join(starts, ["source_key", "size", "bucket"]).withColumn("copies", copies)
-            .select(*[c for c in df.columns if c.lower() not in added], *added))
+            .select(*[F.col(n).alias(c) for c, n in names.items() if c.lower() not in added], *added))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cirrus.llm.batches import append_columns
+from cirrus.llm.batches import append_columns, settle
 
 #: Base kinds in the order in which equal starts are listed.
 KINDS = ("assign", "access", "hex", "guess")
@@ -123,7 +123,9 @@ def common_words(df: DataFrame, text: str = "text", size: int = 20_000) -> dict[
     words = df.select(F.explode(F.split(F.lower(text), "[^a-z]+")).alias("word"))
     top = (words.where(F.length("word").between(3, WORD_CHARS)).groupBy("word").count()
            .orderBy(F.desc("count"), "word").limit(size))
-    return {r.word: i + 1 for i, r in enumerate(top.collect())}
+    # Stored first: collecting a sorted limit would send as many words from every task.
+    stored = settle(top, "common-words").orderBy(F.desc("count"), "word")
+    return {r.word: i + 1 for i, r in enumerate(stored.collect())}
 
 
 def scan_secrets(df: DataFrame, text: str = "text", least_bits: float = 45.0) -> DataFrame:

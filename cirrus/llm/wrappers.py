@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cirrus.llm.batches import append_columns, parts, settle
+from cirrus.llm.batches import append_columns, parts, set_aside, settle
 
 #: Elements that begin a new block of text.
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption
@@ -331,9 +331,10 @@ def extract_text(df: DataFrame, url: str = "url", page: str = "html") -> DataFra
     address form a host of their own. Character references are decoded, white space within a
     block becomes one space. Repeated rows are extracted alike; a column ``main_text`` is replaced.
     """
-    host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    rows = df.withColumn("host_key", host)
-    wrappers = settle(infer_wrappers(rows, "host_key", page), "wrappers").select(
+    given, names = set_aside(df)
+    host = F.coalesce(F.lower(F.regexp_extract(F.col(names[url]), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
+    rows = given.withColumn("host_key", host)
+    wrappers = settle(infer_wrappers(rows, "host_key", names[page]), "wrappers").select(
         F.col("host").alias("host_key"), F.col("template").alias("host_template"))
 
     def build():
@@ -342,5 +343,5 @@ def extract_text(df: DataFrame, url: str = "url", page: str = "html") -> DataFra
                               zip(pages.to_pylist(), templates.to_pylist(), strict=True)], pa.string())]
         return extract
 
-    joined = rows.join(wrappers, "host_key", "left").drop("host_key")
-    return append_columns(joined, [page, "host_template"], "main_text string", build).drop("host_template")
+    made = append_columns(rows.join(wrappers, "host_key", "left"), [names[page], "host_template"], "main_text string", build)
+    return made.select(*[F.col(n).alias(c) for c, n in names.items() if c.lower() != "main_text"], "main_text")
