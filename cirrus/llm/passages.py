@@ -45,11 +45,23 @@ def _repeats(doc: np.ndarray, start: np.ndarray, begins: np.ndarray) -> np.ndarr
     return (doc != doc[first]) | (start != start[first])
 
 
+def _covering(places: np.ndarray, doc: np.ndarray, start: np.ndarray, width: int) -> np.ndarray:
+    """As few of the given windows as cover the same words: of each run of neighbours every ``width``-th and the last.
+
+    ``places`` are ascending positions in ``doc`` and ``start``, which hold each text's windows in order.
+    """
+    begins = np.append(True, (np.diff(start[places]) != 1) | (np.diff(doc[places]) != 0))[:len(places)]
+    at = np.arange(len(places))
+    since = at - np.maximum.accumulate(np.where(begins, at, 0))
+    return places[(since % width == 0) | np.append(begins[1:], True)[:len(places)]]
+
+
 def _windows(docs: DataFrame, width: int) -> DataFrame:
     """One row for each window, with its hash as signature.
 
     Where a few megabytes of text hold equal windows, all but the earliest are known to be repeats. So that a passage
-    found everywhere doesn't fill one task later, these go by their document instead, and with ``-1 - start``.
+    found everywhere doesn't fill one task later, these go by their document instead, with ``-1 - start``, and only as
+    many of them as cover the same words.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,9 +74,14 @@ def _windows(docs: DataFrame, width: int) -> DataFrame:
                 order = np.argsort(hashes, kind="stable")
                 sorted_hashes = hashes[order]
                 begins = np.append(True, sorted_hashes[1:] != sorted_hashes[:-1])[:len(order)]
-                known = order[_repeats(doc[order], start[order], begins)]
+                known = np.sort(order[_repeats(doc[order], start[order], begins)])
+                kept = np.ones(len(order), bool)
+                kept[known] = False
+                known = _covering(known, doc, start, width)
+                kept[known] = True
                 hashes[known] = mix(doc[known].view(np.uint64))
                 start[known] = -1 - start[known]
+                hashes, doc, start = hashes[kept], doc[kept], start[kept]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(doc), pa.array(hashes.view(np.int64)), pa.array(start.astype(np.int32))],
                     names=["doc", "signature", "start"])
