@@ -64,7 +64,7 @@ def fit_language_model(labelled: DataFrame, text: str = "text", language: str =
     luck = F.pmod(F.xxhash64(*labelled.columns), F.lit(1_000_003)) / 1_000_003
     sample = labelled.where(luck < share[F.col(language)]).select(F.col(language).alias("l"), F.col(text).alias("t"))
     counts = np.full((len(languages), TRIGRAMS), 0.1)
-    for r in sample.toLocalIterator():
+    for r in sample.collect():
         data = np.frombuffer((r.t or "").encode(), np.uint8)
         if len(data) >= 3:
             places, letters = _trigrams(data)

@@ -56,3 +56,13 @@ def test_job_keeps_documents_with_a_language(spark, data_root):
     rows = jobs.document_languages(spark, d).collect()
     assert len(rows) == spark.read.parquet(f"{d}/documents.parquet").count()
     assert sum(r.kept for r in rows) > 0.97 * len(rows)
+
+
+def test_sample_is_read_in_parallel(spark):
+    """Fitting takes few jobs, however many partitions the labelled texts lie in."""
+    rows = spark.range(400, numPartitions=40).selectExpr("concat('some words ', id) as text", "'en' as lang")
+    sc = spark.sparkContext
+    sc.setJobGroup("language-sample", "")
+    fit_language_model(rows)
+    sc.setJobGroup("other", "")
+    assert len(sc.statusTracker().getJobIdsForGroup("language-sample")) < 10
