@@ -1,77 +1,123 @@
 """Temperatures against what the nearest stations reported on the same day.
 
-Which stations report changes from day to day, so the nearest ones are sought per day, in growing rings: in the
-first ring only stations of the same day within 25 km are paired, found by cells of a grid. Days with fewer than
-the wanted number of neighbours go on to the next ring, four times as wide, until the whole Earth is covered. Where stations
-stand close, a small ring settles all days; wide rings see only the days and regions with few reports.
+Which stations report changes from day to day, but where they stand does not. So each station's nearest others are listed
+once, and a day's reports are looked up in those lists, one calendar month in a task's hands at a time. Only where too few stations of a
+list report on a day are all reports of that day searched.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cirrus.functions.calendar import month_label
-from cirrus.functions.geo import EARTH_RADIUS_KM, chord_for_km, haversine_km, unit_vector
+from cirrus.functions.geo import EARTH_RADIUS_KM, unit_vector
 from cirrus.operators.climate import temperature_anomalies
 from cirrus.operators.coverage import gap_interpolation
-from cirrus.session import checkpoint_root
 
-FIRST_RING_KM = 25.0
+#: Length of each station's list of nearest stations, itself included.
+LISTED = 32
+#: Distances, and days looked up, that are held in memory at once.
+_DISTANCES, _LOOKUPS = 1 << 21, 1 << 15
 _DAY = ["station_id", "weather_date"]
 
 
-def _cells(km: float, around: bool) -> Column:
-    """Cells of a station for a ring of ``km``: its own, or all that the ring may reach."""
-    if km >= math.pi * EARTH_RADIUS_KM:
-        return F.array(F.lit("all"))
-    corner = [F.floor(c / chord_for_km(km)) for c in unit_vector(F.col("lat"), F.col("lon"))]
-    steps = itertools.product((-1, 0, 1), repeat=3) if around else [(0, 0, 0)]
-    return F.array(*[F.concat_ws(":", *[c + d for c, d in zip(corner, step, strict=True)]) for step in steps])
+def nearest_points(points: np.ndarray, spots: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the ``count`` points nearest to each spot, nearest first, and their squared chords.
 
-
-def nearest_reports(asked: DataFrame, reports: DataFrame, k: int = 5) -> DataFrame:
+    Points and spots lie on the unit sphere; of equally distant points the earlier comes first. Unknown positions are as far as can be.
+    """
+    count = min(count, len(points))
+    places, chords = np.zeros((len(spots), count), np.int32), np.zeros((len(spots), count))
+    step = max(1, _DISTANCES // max(1, len(points)))
+    for at in range(0, len(spots) if count else 0, step):
+        away = sum((spots[at:at + step, None, i] - points[None, :, i]) ** 2 for i in range(3))
+        away[np.isnan(away)] = 4.0
+        edges = np.partition(away, count - 1, axis=1)[:, count - 1]
+        for i, (row, edge) in enumerate(zip(away, edges, strict=True), at):
+            close = np.flatnonzero(row <= edge)
+            places[i] = close[np.argsort(row[close], kind="stable")][:count]
+            chords[i] = row[places[i]]
+    return places, chords
+
+
+def _station_lists(stations: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Ids of all stations in order, their points, and the list of nearest stations of each with squared chords."""
+    spark = stations.sparkSession
+    known = (stations.where("station_id is not null").groupBy("station_id").agg(F.min(F.struct("lat", "lon")).alias("at"))
+             .select("station_id", *[c.alias(n) for n, c in zip("xyz", unit_vector(F.col("at.lat"), F.col("at.lon")), strict=True)])
+             .toPandas().sort_values("station_id"))
+    points = known[["x", "y", "z"]].to_numpy(float)
+    shared = spark.sparkContext.broadcast(points)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, chords = nearest_points(shared.value, shared.value[batch.column("id").to_numpy()], LISTED)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(list(places), pa.list_(pa.int32())),
+                                              pa.array(list(chords), pa.list_(pa.float64()))], ["id", "places", "chords"])
+
+    lists = spark.range(len(points)).mapInArrow(search, "id long, places array<int>, chords array<double>").toPandas().sort_values("id")
+    wide = len(points), min(LISTED, len(points))
+    return (known["station_id"].to_numpy(np.int64), points, np.array(lists["places"].tolist(), np.int32).reshape(wide),
+            np.array(lists["chords"].tolist(), float).reshape(wide))
+
+
+def nearest_reports(days: DataFrame, stations: DataFrame, k: int = 5) -> DataFrame:
     """What the ``k`` nearest other stations that report on a day say on average.
 
-    ``asked`` has distinct ``station_id``, ``weather_date`` with ``lat`` and ``lon``; ``reports`` has the same and an ``anomaly``.
-    Returns (station_id, weather_date, neighbour_anomaly, neighbours, farthest_km) for each asked day on which any
-    other station reports. Equal distances go by station id.
+    ``days`` has distinct ``station_id``, ``weather_date`` with an ``anomaly``, null if the station reports none, and whether the
+    day is ``asked`` for. Returns (station_id, weather_date, anomaly, neighbour_anomaly, neighbours, farthest_km) for each asked day.
+    Equal distances go by station id. A task holds one calendar month, at most 31 reports of each station.
     """
-    checkpoint_root(asked.sparkSession)
-    open_days, reports = asked.select(*_DAY, "lat", "lon").checkpoint(), reports.checkpoint()
-    km, settled = FIRST_RING_KM, []
-    while True:
-        last = km >= math.pi * EARTH_RADIUS_KM
-        other = reports.select("weather_date", F.col("station_id").alias("other"), F.col("lat").alias("other_lat"),
-                               F.col("lon").alias("other_lon"), "anomaly", F.explode(_cells(km, False)).alias("cell"))
-        away = haversine_km(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon"))
-        nearest = Window.partitionBy(*_DAY).orderBy("km", "other")
-        found = (open_days.withColumn("cell", F.explode(_cells(km, True))).join(other, ["weather_date", "cell"])
-                 .where(F.col("other") != F.col("station_id")).withColumn("km", away)
-                 .where(F.lit(last) | (F.col("km") <= km)).withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k)
-                 .groupBy(*_DAY).agg(F.avg("anomaly").alias("neighbour_anomaly"), F.count(F.lit(1)).cast("int").alias("neighbours"),
-                                     F.max("km").alias("farthest_km"))
-                 .where(F.lit(last) | (F.col("neighbours") == k)).checkpoint())
-        settled.append(found)
-        if last:
-            break
-        open_days = open_days.join(found, _DAY, "left_anti").checkpoint()
-        if open_days.isEmpty():
-            break
-        km *= 4
-    out = settled[0]
-    for ring in settled[1:]:
-        out = out.unionByName(ring)
-    return out
-
-
-def _located_anomalies(staged: DataFrame, stations: DataFrame) -> DataFrame:
-    return temperature_anomalies(staged).join(stations.select("station_id", "lat", "lon"), "station_id")
+    shared = days.sparkSession.sparkContext.broadcast(_station_lists(stations))
+
+    def look_up(table: pa.Table) -> pa.Table:
+        ids, points, lists, chords = shared.value
+        station = table.column("station_id").fill_null(0).to_numpy()
+        place = np.searchsorted(ids, station)
+        known = table.column("station_id").is_valid().to_numpy() & np.isin(station, ids)
+        day = table.column("weather_date").cast(pa.int32()).to_numpy()
+        day = day - day.min()
+        reports = known & table.column("anomaly").is_valid().to_numpy()
+        have = np.zeros((day.max() + 1, len(ids)), bool)
+        value = np.zeros(have.shape)
+        have[day[reports], place[reports]] = True
+        value[day[reports], place[reports]] = table.column("anomaly").fill_null(0.0).to_numpy()[reports]
+        asked = table.column("asked").to_numpy()
+        number, mean, far = np.zeros(len(day), np.int32), np.zeros(len(day)), np.zeros(len(day))
+
+        def choose(rows: np.ndarray, others: np.ndarray, away: np.ndarray) -> None:
+            at = day[rows, None]
+            use = have[at, others] & (others != place[rows, None])
+            use &= np.cumsum(use, axis=1) <= k
+            number[rows] = use.sum(axis=1)
+            mean[rows] = np.where(use, value[at, others], 0).sum(axis=1) / np.maximum(number[rows], 1)
+            far[rows] = np.where(use, away, 0).max(axis=1, initial=0)
+
+        rows = np.flatnonzero(asked & known)
+        for at in range(0, len(rows), _LOOKUPS):
+            part = rows[at:at + _LOOKUPS]
+            choose(part, lists[place[part]], chords[place[part]])
+        few = rows[number[rows] < k] if len(ids) > LISTED else rows[:0]
+        for d in np.unique(day[few]):
+            part, present = few[day[few] == d], np.flatnonzero(have[d])
+            spots, spot = np.unique(points[place[part]], axis=0, return_inverse=True)
+            others, away = nearest_points(points[present], spots, k + 1)
+            choose(part, present[others[spot.ravel()]] if len(present) else others[spot.ravel()], away[spot.ravel()])
+        none = number[asked] == 0
+        km = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(1, np.sqrt(far[asked]) / 2))
+        return pa.table([*[table.column(c).filter(pa.array(asked)) for c in (*_DAY, "anomaly")], pa.array(mean[asked], mask=none),
+                         pa.array(number[asked]), pa.array(km, mask=none)],
+                        [*_DAY, "anomaly", "neighbour_anomaly", "neighbours", "farthest_km"])
+
+    return (days.select(*_DAY, "anomaly", "asked").groupBy(F.trunc("weather_date", "month"))
+            .applyInArrow(look_up, "station_id bigint, weather_date date, anomaly double, neighbour_anomaly double, neighbours int, farthest_km double"))
 
 
 def neighbour_infill(staged: DataFrame, stations: DataFrame, k: int = 5) -> DataFrame:
@@ -80,14 +126,14 @@ def neighbour_infill(staged: DataFrame, stations: DataFrame, k: int = 5) -> Data
     One row for each day between a station's known days that has no temperature. The estimate is null where the
     station has no normal for that month, or no other station an anomaly for that day.
     """
-    gaps = gap_interpolation(staged).where("interpolated").select(*_DAY)
-    normals = (temperature_anomalies(staged).groupBy("station_id", F.month("weather_date").alias("month"))
+    gaps = gap_interpolation(staged).where("interpolated")
+    anomalies = temperature_anomalies(staged)
+    normals = (anomalies.groupBy("station_id", F.month("weather_date").alias("month"))
                .agg(F.first("normal_temp").alias("normal_temp")))
-    near = nearest_reports(gaps.join(stations.select("station_id", "lat", "lon"), "station_id"),
-                           _located_anomalies(staged, stations), k)
-    return (gaps.withColumn("month", F.month("weather_date")).join(normals, ["station_id", "month"], "left").join(near, _DAY, "left")
-            .select(*_DAY, (F.col("normal_temp") + F.col("neighbour_anomaly")).alias("temp_celsius"),
-                    F.coalesce("neighbours", F.lit(0)).alias("neighbours"), "farthest_km"))
+    days = (gaps.select(*_DAY, F.lit(None).cast("double").alias("anomaly"), F.lit(True).alias("asked"))
+            .unionByName(anomalies.select(*_DAY, "anomaly", F.lit(False).alias("asked"))))
+    return (nearest_reports(days, stations, k).withColumn("month", F.month("weather_date")).join(normals, ["station_id", "month"], "left")
+            .select(*_DAY, (F.col("normal_temp") + F.col("neighbour_anomaly")).alias("temp_celsius"), "neighbours", "farthest_km"))
 
 
 def cut_into_periods(values: np.ndarray) -> list[int]:
@@ -124,8 +170,9 @@ def sensor_breaks(staged: DataFrame, stations: DataFrame, k: int = 5) -> DataFra
     A month's value is the median difference between the station's anomalies and those of its nearest neighbours. A
     station has at most one value per calendar month, so its series is cut in one small task.
     """
-    own = _located_anomalies(staged, stations)
-    months = (own.join(nearest_reports(own, own, k), _DAY).groupBy("station_id", month_label("weather_date").alias("month"))
+    own = temperature_anomalies(staged).withColumn("asked", F.lit(True))
+    months = (nearest_reports(own, stations, k).where("neighbours > 0")
+              .groupBy("station_id", month_label("weather_date").alias("month"))
               .agg(F.median(F.col("anomaly") - F.col("neighbour_anomaly")).alias("value")))
 
     def cut(rows: pd.DataFrame) -> pd.DataFrame:

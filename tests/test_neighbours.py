@@ -1,15 +1,17 @@
 """Nearest reporting stations, breaks against them, and spans from summaries, each against a plain version."""
 
+import datetime as dt
 import itertools
 import math
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cirrus import jobs
 from cirrus.functions.geo import EARTH_RADIUS_KM
-from cirrus.operators.neighbours import cut_into_periods
+from cirrus.operators.neighbours import LISTED, cut_into_periods, nearest_reports
 
 
 def _km(a, b):
@@ -73,6 +75,25 @@ def test_breaks(spark, data_root):
         assert (r.step_c is None) == (key[1] == min(months[key[0]]))
 
 
+def test_many_stations_at_one_place(spark):
+    """Work grows with the stations, not with the pairs of those that stand close; days on which a whole list is silent are answered too."""
+    near, days = 3000, [dt.date(2020, 1, 1), dt.date(2020, 1, 2)]
+    stations = spark.range(near + 10).selectExpr("id as station_id", f"if(id < {near}, 50D, 50D + (id - {near} + 1) / 10) as lat", "8D as lon")
+    reports = spark.range(near + 10).selectExpr("id as station_id", "explode(array(date'2020-01-01', date'2020-01-02')) as weather_date")
+    silent = (F.col("weather_date") == days[1]) & (F.col("station_id") < near)
+    rows = nearest_reports(reports.select("*", F.when(~silent, F.col("station_id").cast("double")).alias("anomaly"),
+                                          F.lit(True).alias("asked")), stations).collect()
+    assert near > LISTED and len(rows) == 2 * (near + 10)
+    got = {(r.station_id, r.weather_date): r for r in rows}
+    assert got[0, days[0]].neighbour_anomaly == 3 and got[7, days[0]].neighbour_anomaly == 2
+    assert got[near - 1, days[0]].farthest_km == 0
+    for station in (0, near - 1):
+        r = got[station, days[1]]
+        assert (r.neighbours, r.neighbour_anomaly) == (5, near + 2)
+        assert r.farthest_km == pytest.approx(math.radians(0.5) * EARTH_RADIUS_KM, abs=1e-3)
+    assert got[near, days[1]].neighbour_anomaly == near + 3
+
+
 def test_cuts_are_the_best_of_all():
     random = np.random.default_rng(4)
     for n in range(1, 11):
