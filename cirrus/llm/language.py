@@ -124,6 +124,16 @@ def _add(*arrays: Column) -> Column:
     return total
 
 
+def likeliest(shares: Column) -> Column:
+    """The largest probability and its place in the array, the first of equal ones.
+
+    Both come from one look at the array. Spark may compute it anew for each use, and exponentials can then differ in
+    the last bit, so a value found in one copy need not occur in another.
+    """
+    best = F.array_max(F.transform(shares, lambda p, i: F.struct(p.alias("probability"), (-i).alias("before"))))
+    return F.struct(best["probability"].alias("probability"), (-best["before"]).alias("place"))
+
+
 def _host_priors(scored: DataFrame, languages: list[str]) -> DataFrame:
     """(host_key, prior): language shares of each host, smoothed by its domain and the corpus."""
     each = [F.sum(F.col("shares")[i]).alias(f"s{i}") for i in range(len(languages))]
@@ -164,10 +174,10 @@ def identify_language(df: DataFrame, model: LanguageModel, text: str = "text", d
     priors = settle(_host_priors(scored, languages), "language-priors")
     judged = (_text_evidence(rows, model, text).join(priors, "host_key", "left")
               .withColumn("prior", _posterior(_add(*logs))))
-    best = F.array_max("prior")
+    best = likeliest(F.col("prior"))
     known = F.array_max("evidence") >= UNLIKELY
     every = F.array(*[F.lit(x) for x in languages])
     return judged.select(
         *[F.col(n).alias(c) for c, n in names.items() if c.lower() not in ("language", "probability")],
-        F.when(known, every[F.array_position("prior", best).cast("int") - 1]).alias("language"),
-        F.when(known, best).alias("probability"))
+        F.when(known, every[best["place"]]).alias("language"),
+        F.when(known, best["probability"]).alias("probability"))

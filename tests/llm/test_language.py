@@ -63,6 +63,16 @@ def test_sample_is_read_in_parallel(spark):
     rows = spark.range(400, numPartitions=40).selectExpr("concat('some words ', id) as text", "'en' as lang")
     sc = spark.sparkContext
     sc.setJobGroup("language-sample", "")
-    fit_language_model(rows)
+    language.fit_language_model(rows)
     sc.setJobGroup("other", "")
     assert len(sc.statusTracker().getJobIdsForGroup("language-sample")) < 10
+
+
+def test_likeliest_when_an_array_is_computed_anew(spark):
+    """Random numbers stand for values that change each time Spark computes them; the place must exist all the same."""
+    shares = F.array(*[F.rand(i) for i in range(4)])
+    names = F.array(*[F.lit(c) for c in "abcd"])
+    rows = spark.range(500).select(names[language.likeliest(shares)["place"]].alias("name")).collect()
+    assert {r.name for r in rows} == set("abcd")
+    fixed = F.array(*[F.lit(x) for x in (0.1, 0.4, 0.4, 0.1)])
+    assert spark.range(1).select(language.likeliest(fixed).alias("b")).first().b == (0.4, 1)
