@@ -59,6 +59,10 @@ class LatestTable:
     def merge(self, batch: DataFrame) -> None:
         """Merge raw rows: each station-day keeps the better of its stored and new versions."""
         self.log.append(latest_per_day(batch).select(*RAW_ALL_COLUMNS))
+        self.fold()
+
+    def fold(self) -> None:
+        """Write the current rows as one batch once there are many."""
         if len(self.log.commits()) > FOLD_AFTER:
             self.log.append(self.read(), whole=True)
 
@@ -108,18 +112,26 @@ def merge_and_follow(latest: LatestTable, batch: DataFrame, by: dict[str, Column
     The latest-per-day table takes its new rows last: a run stopped before finds the same changes
     when it is repeated, and a run repeated after that finds none.
     """
-    batch = batch.select(*RAW_ALL_COLUMNS)
-    new = latest_per_day(batch).select(*RAW_ALL_COLUMNS)
-    stored = latest.read()
-    versions = (new.select(*DAY_KEY, version_struct().alias("new"), F.lit(None).cast(new.select(version_struct()).schema[0].dataType).alias("old"))
-                .unionByName(match_groups(stored, new.select("station_id").distinct(), station())
-                             .select(*DAY_KEY, F.lit(None).cast(new.select(version_struct()).schema[0].dataType).alias("new"),
-                                     version_struct().alias("old")))
-                .groupBy(*DAY_KEY).agg(F.max("new").alias("new"), F.max("old").alias("old")))
-    better = F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("new") > F.col("old")))
-    groups = versions.where(better).select(*[value.alias(name) for name, value in by.items()]).distinct().persist()
-    staged = rename_to_staged(latest_per_day(match_groups(stored.unionByName(new), groups, by)))
+    log = latest.log
+    folder = log.prepare(latest_per_day(batch).select(*RAW_ALL_COLUMNS))
+    if folder is None:
+        return
+    new = batch.sparkSession.read.schema(RAW_SCHEMA).parquet(folder)
+    if log.commits():
+        stored = match_groups(log.read(), new.select("station_id").distinct(), station())
+        none = F.lit(None).cast(new.select(version_struct()).schema[0].dataType)
+        versions = (new.select(*DAY_KEY, version_struct().alias("new"), none.alias("old"))
+                    .unionByName(stored.select(*DAY_KEY, none.alias("new"), version_struct().alias("old")))
+                    .groupBy(*DAY_KEY).agg(F.max("new").alias("new"), F.max("old").alias("old")))
+        better = F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("new") > F.col("old")))
+        changed = versions.where(better).select(*DAY_KEY)
+        rows = log.read().unionByName(new)
+    else:
+        changed = new
+    groups = changed.select(*[value.alias(name) for name, value in by.items()]).distinct().persist()
+    staged = rename_to_staged(latest_per_day(match_groups(rows, groups, by)) if log.commits() else new)
     for table, build in marts:
         table.replace(groups, build(staged))
     groups.unpersist()
-    latest.merge(batch)
+    log.commit(folder)
+    latest.fold()

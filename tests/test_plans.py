@@ -205,3 +205,20 @@ def test_streamed_landings_equal_the_batch_jobs(spark, data_root):
             got = streamed(spark, folder, state=f"{state}/{streamed.__name__}")
         names = [c for c in got.columns if whole is jobs.typed_json_load or c != "ingested_at"]
         assert _rows(got.select(*names)) == _rows(whole(spark, folder).select(*names))
+
+
+def test_marts_read_a_batch_once(spark, sf, tmp_path):
+    """A batch may be costly to derive, so merging it reads it once, however many marts follow."""
+    raw = jobs.raw_scan(spark, sf).limit(500).localCheckpoint()
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    latest, stats, counts = smarts.month_tables(spark, str(tmp_path))
+    merge.merge_and_follow(latest, raw.mapInArrow(count, raw.schema), merge.station_month(),
+                           [(stats, smarts.monthly_stats), (counts, smarts.condition_counts)])
+    assert seen.value == 500
+    assert latest.read().count() == raw.select("station_id", "date").distinct().count()
