@@ -222,3 +222,13 @@ def test_marts_read_a_batch_once(spark, sf, tmp_path):
                            [(stats, smarts.monthly_stats), (counts, smarts.condition_counts)])
     assert seen.value == 500
     assert latest.read().count() == raw.select("station_id", "date").distinct().count()
+
+
+@pytest.mark.parametrize("name", ["backfill_campaign"])
+def test_staged_rows_are_derived_once(spark, data_root, monkeypatch, name):
+    """Jobs that go over the staged rows many times read them from storage."""
+    reads = []
+    stored = loading.stored
+    monkeypatch.setattr(loading, "stored", lambda *given: reads.append(stored(*given)) or reads[-1])
+    getattr(jobs, name)(spark, f"{data_root}/sf0.001").count()
+    assert len(reads) == 1 and "weather_date" in reads[0].columns
