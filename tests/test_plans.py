@@ -224,7 +224,7 @@ def test_marts_read_a_batch_once(spark, sf, tmp_path):
     assert latest.read().count() == raw.select("station_id", "date").distinct().count()
 
 
-@pytest.mark.parametrize("name", ["station_clusters", "backfill_campaign"])
+@pytest.mark.parametrize("name", ["temperature_forecast", "station_clusters", "backfill_campaign"])
 def test_staged_rows_are_derived_once(spark, data_root, monkeypatch, name):
     """Jobs that go over the staged rows many times read them from storage."""
     reads = []
