@@ -8,13 +8,13 @@ from concurrent.futures import Future
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from cirrus.session import use_utc
+from cirrus.session import read_in_small_parts, use_utc
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files under ``path`` as a stream, read with the declared schema."""
-    use_utc(spark)
+    read_in_small_parts(use_utc(spark))
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

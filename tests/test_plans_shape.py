@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cirrus import jobs
+from cirrus.session import SPLIT_SETTING
 
 
 def _plan(df) -> str:
@@ -33,3 +34,20 @@ def test_windows_are_partitioned(spark, sf, name):
 def test_no_python_udfs(spark, sf, name):
     plan = _plan(getattr(jobs, name)(spark, sf))
     assert "EvalPython" not in plan
+
+
+def test_tasks_read_small_parts_of_the_log(spark, sf):
+    """Aggregates over the log hold all rows that a task reads; a session's own setting stays."""
+    spark.conf.unset(SPLIT_SETTING)
+    jobs.exact_duplicate_rows(spark, sf)
+    assert spark.conf.get(SPLIT_SETTING) == "16777216b"
+    spark.conf.set(SPLIT_SETTING, "32m")
+    jobs.exact_duplicate_rows(spark, sf)
+    assert spark.conf.get(SPLIT_SETTING) == "32m"
+    spark.conf.unset(SPLIT_SETTING)
+
+
+def test_runs_are_counted_without_expanding_their_dates(spark, sf):
+    """A run may hold a whole history, so its dates are not turned back into rows."""
+    plan = _plan(jobs.load_runs(spark, sf))
+    assert "Generate explode(dates" not in plan and "Join" not in plan
