@@ -19,13 +19,14 @@ def refresh_marts(spark: SparkSession, raw: DataFrame, warehouse: str) -> tuple[
 
     Test failures are reported, not fatal. Staging is written first and every later
     table is built from the stored staging table, so all seven reflect one snapshot of
-    the log. Each table is replaced in one step (new version, then pointer). The test
+    the log. It is stored station by station, so that each task that reads it sums up whole months
+    before it sends them on. Each table is replaced in one step (new version, then pointer). The test
     results are stored beside them as ``source_tests``.
     Returns (source test results, per-table row counts).
     """
     publish_version(spark, quality.source_tests(raw), f"{warehouse}/source_tests")
     counts = []
-    _, n = publish_version(spark, staging.staged_observations(raw), f"{warehouse}/stg_weather_data")
+    _, n = publish_version(spark, staging.staged_observations(raw).repartition("station_id"), f"{warehouse}/stg_weather_data")
     counts.append(("stg_weather_data", n))
     staged = read_current(spark, f"{warehouse}/stg_weather_data")
     _, n = publish_version(spark, staging.enrich(staged), f"{warehouse}/int_winddirection_season")
