@@ -113,7 +113,8 @@ def merge_and_follow(latest: LatestTable, batch: DataFrame, by: dict[str, Column
     when it is repeated, and a run repeated after that finds none.
     """
     log = latest.log
-    folder = log.prepare(latest_per_day(batch).select(*RAW_ALL_COLUMNS))
+    # Stored station by station, so that each task that reads the rows sums up whole groups before it sends them on.
+    folder = log.prepare(latest_per_day(batch).select(*RAW_ALL_COLUMNS).repartition("station_id"))
     if folder is None:
         return
     new = batch.sparkSession.read.schema(RAW_SCHEMA).parquet(folder)

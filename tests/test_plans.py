@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cirrus import jobs
 from cirrus.operators import staging
-from cirrus.plans import campaign, loading, merge
-from cirrus.plans.storage import ObservationLog
+from cirrus.plans import campaign, loading, merge, refresh
+from cirrus.plans.storage import ObservationLog, read_current
 from cirrus.schemas import RAW_ALL_COLUMNS, RAW_SCHEMA
 from cirrus.sources import records
 from cirrus.sources.tables import read_pending
@@ -224,6 +224,21 @@ def test_marts_read_a_batch_once(spark, sf, tmp_path):
     assert latest.read().count() == raw.select("station_id", "date").distinct().count()
 
 
+def test_latest_rows_are_stored_station_by_station(spark, tmp_path):
+    """Tasks that read them then sum up whole months; made-up days of two stations."""
+    raw = _frame(spark, [_row(s, d, 1.0, 1) for s in (1, 2) for d in range(1, 21)])
+    latest, stats, _ = smarts.month_tables(spark, str(tmp_path))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # which would put so few rows into one file anyway
+    try:
+        merge.merge_and_follow(latest, raw, merge.station_month(), [(stats, smarts.monthly_stats)])
+        refresh.refresh_marts(spark, raw, f"{tmp_path}/marts")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    for stored in (latest.log.read(), read_current(spark, f"{tmp_path}/marts/stg_weather_data")):
+        files = stored.select("station_id", F.input_file_name().alias("file")).distinct()
+        assert stored.count() == 40 and files.count() == 2
+
+
 @pytest.mark.parametrize("name", ["temperature_forecast", "station_clusters", "backfill_campaign"])
 def test_staged_rows_are_derived_once(spark, data_root, monkeypatch, name):
     """Jobs that go over the staged rows many times read them from storage."""
