@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cirrus import jobs
-from cirrus.session import SPLIT_SETTING
+from cirrus import jobs, session
+from cirrus.session import SHUFFLE_SETTING, SPLIT_SETTING
 
 
 def _plan(df) -> str:
@@ -47,6 +47,21 @@ def test_tasks_read_small_parts_of_the_log(spark, sf):
     spark.conf.unset(SPLIT_SETTING)
 
 
+def test_larger_tables_are_shuffled_in_more_parts(spark, sf, monkeypatch):
+    """What a task holds after a shuffle then doesn't grow with the log; a higher number stays."""
+    monkeypatch.setattr(session, "PART_BYTES", 10_000)
+    try:
+        plan = _plan(jobs.enriched_observations(spark, sf))
+        parts = int(spark.conf.get(SHUFFLE_SETTING))
+        assert parts > 8 and "Exchange hashpartitioning(station_id#" in plan and f", {parts})" in plan
+        monkeypatch.setattr(session, "PART_BYTES", 20_000)
+        jobs.enriched_observations(spark, sf)
+        assert int(spark.conf.get(SHUFFLE_SETTING)) == parts
+    finally:
+        spark.conf.unset(SHUFFLE_SETTING)
+        spark.conf.unset(SPLIT_SETTING)
+
+
 def test_runs_are_counted_without_expanding_their_dates(spark, sf):
     """A run may hold a whole history, so its dates are not turned back into rows."""
     plan = _plan(jobs.load_runs(spark, sf))
