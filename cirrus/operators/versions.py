@@ -32,13 +32,16 @@ def version_struct(prefix: str = "") -> Column:
     return F.struct(*[F.col(prefix + c).alias(c) for c in RANK_ORDER])
 
 
-def latest_per_day(raw: DataFrame) -> DataFrame:
+def latest_per_day(raw: DataFrame, *dealt_by: str) -> DataFrame:
     """The winning raw row of every (station_id, date), null date being one group.
 
+    ``dealt_by`` names columns that follow from the date and that the rows are already partitioned by
+    (with the station), so that they needn't be shuffled again.
+
     Returns the 14 raw columns. One combining aggregate: partial ``max`` per map task,
     then one row per key crosses the shuffle.
     """
-    best = raw.groupBy(*DAY_KEY).agg(F.max(version_struct()).alias("v"))
+    best = raw.groupBy(*DAY_KEY, *dealt_by).agg(F.max(version_struct()).alias("v"))
     # ``date`` is taken from the grouping key, so a caller's date filter is pushed
     # through the aggregate into the Parquet scan.
     return best.select("station_id", "date",

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,26 +113,29 @@ def merge_and_follow(latest: LatestTable, batch: DataFrame, by: dict[str, Column
     when it is repeated, and a run repeated after that finds none.
     """
     log = latest.log
-    # Stored station by station, so that each task that reads the rows sums up whole groups before it sends them on.
-    folder = log.prepare(latest_per_day(batch).select(*RAW_ALL_COLUMNS).repartition("station_id"))
+    # Stored in whole months of a station, so that each task that reads the rows sums them up before it sends them on.
+    # The best rows are chosen within the same parts, so the batch is shuffled once.
+    months = batch.withColumn("month", F.trunc("date", "month")).repartition("station_id", "month")
+    folder = log.prepare(latest_per_day(months, "month").select(*RAW_ALL_COLUMNS))
     if folder is None:
         return
     new = batch.sparkSession.read.schema(RAW_SCHEMA).parquet(folder)
     if log.commits():
-        stored = match_groups(log.read(), new.select("station_id").distinct(), station())
-        none = F.lit(None).cast(new.select(version_struct()).schema[0].dataType)
-        versions = (new.select(*DAY_KEY, version_struct().alias("new"), none.alias("old"))
-                    .unionByName(stored.select(*DAY_KEY, none.alias("new"), version_struct().alias("old")))
-                    .groupBy(*DAY_KEY).agg(F.max("new").alias("new"), F.max("old").alias("old")))
-        better = F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("new") > F.col("old")))
-        changed = versions.where(better).select(*DAY_KEY)
-        rows = log.read().unionByName(new)
+        touched = new.select(*[value.alias(name) for name, value in by.items()]).distinct()
+        stored = match_groups(log.read(), touched, by)
+        # Dealt out by group once: a group's days are ranked, compared and kept or left in the same task.
+        days = (new.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+                .withColumns(by).repartition(*by).groupBy(*dict.fromkeys([*by, *DAY_KEY]))
+                .agg(F.max(version_struct()).alias("best"), F.max(F.when(~F.col("is_new"), version_struct())).alias("old")))
+        better = F.col("old").isNull() | (F.col("best") > F.col("old"))
+        changed = (days.withColumn("changed", F.max(better).over(Window.partitionBy(*by))).where("changed")
+                   .select(*dict.fromkeys([*by, "station_id"]), *[F.col(f"best.{c}").alias(c) for c in RAW_ALL_COLUMNS if c != "station_id"])
+                   .persist())
     else:
-        changed = new
-    groups = changed.select(*[value.alias(name) for name, value in by.items()]).distinct().persist()
-    staged = rename_to_staged(latest_per_day(match_groups(rows, groups, by)) if log.commits() else new)
+        changed = new.withColumns(by)
+    groups = changed.select(*by).distinct()
     for table, build in marts:
-        table.replace(groups, build(staged))
-    groups.unpersist()
+        table.replace(groups, build(rename_to_staged(changed)))
+    changed.unpersist()
     log.commit(folder)
     latest.fold()

@@ -224,6 +224,19 @@ def test_marts_read_a_batch_once(spark, sf, tmp_path):
     assert latest.read().count() == raw.select("station_id", "date").distinct().count()
 
 
+def test_merged_rows_are_shuffled_once(spark, tmp_path, monkeypatch):
+    """Made-up batches: the best rows are chosen in the parts that they are stored in."""
+    plans, prepare = [], ObservationLog.prepare
+    monkeypatch.setattr(ObservationLog, "prepare", lambda log, rows: plans.append(
+        rows._jdf.queryExecution().executedPlan().toString()) or prepare(log, rows))
+    latest, stats, _ = smarts.month_tables(spark, str(tmp_path))
+    for batch in BATCHES:
+        merge.merge_and_follow(latest, _frame(spark, batch), merge.station_month(), [(stats, smarts.monthly_stats)])
+    assert [plan.count("Exchange") for plan in plans] == [1, 1, 1]
+    every = _frame(spark, [r for b in BATCHES for r in b])
+    assert _rows(stats.read()) == _rows(smarts.monthly_stats(staging.staged_observations(every)))
+
+
 def test_latest_rows_are_stored_station_by_station(spark, tmp_path):
     """Tasks that read them then sum up whole months; made-up days of two stations."""
     raw = _frame(spark, [_row(s, d, 1.0, 1) for s in (1, 2) for d in range(1, 21)])
