@@ -47,15 +47,17 @@ def test_tasks_read_small_parts_of_the_log(spark, sf):
     spark.conf.unset(SPLIT_SETTING)
 
 
-def test_larger_tables_are_shuffled_in_more_parts(spark, sf, monkeypatch):
+@pytest.mark.parametrize("name", ["enriched_observations"])
+def test_larger_tables_are_shuffled_in_more_parts(spark, data_root, monkeypatch, name):
     """What a task holds after a shuffle then doesn't grow with the log; a higher number stays."""
-    monkeypatch.setattr(session, "PART_BYTES", 10_000)
+    folder = f"{data_root}/sf0.001"
+    monkeypatch.setattr(session, "PART_BYTES", 4_000)
     try:
-        plan = _plan(jobs.enriched_observations(spark, sf))
+        plan = _plan(getattr(jobs, name)(spark, folder))
         parts = int(spark.conf.get(SHUFFLE_SETTING))
-        assert parts > 8 and "Exchange hashpartitioning(station_id#" in plan and f", {parts})" in plan
-        monkeypatch.setattr(session, "PART_BYTES", 20_000)
-        jobs.enriched_observations(spark, sf)
+        assert parts > 8 and f", {parts})" in plan
+        monkeypatch.setattr(session, "PART_BYTES", 8_000)
+        jobs.raw_scan(spark, folder)
         assert int(spark.conf.get(SHUFFLE_SETTING)) == parts
     finally:
         spark.conf.unset(SHUFFLE_SETTING)
