@@ -47,7 +47,8 @@ def test_tasks_read_small_parts_of_the_log(spark, sf):
     spark.conf.unset(SPLIT_SETTING)
 
 
-@pytest.mark.parametrize("name", ["enriched_observations", "approx_temperature_quantiles"])
+@pytest.mark.parametrize("name", ["enriched_observations", "approx_temperature_quantiles",
+                                  "condition_spread"])
 def test_larger_tables_are_shuffled_in_more_parts(spark, data_root, monkeypatch, name):
     """What a task holds after a shuffle then doesn't grow with the log; a higher number stays."""
     folder = f"{data_root}/sf0.001"
