@@ -48,7 +48,8 @@ def test_tasks_read_small_parts_of_the_log(spark, sf):
 
 
 @pytest.mark.parametrize("name", ["enriched_observations", "approx_temperature_quantiles",
-                                  "condition_spread", "gap_interpolation", "daily_series_filled"])
+                                  "condition_spread", "gap_interpolation", "daily_series_filled",
+                                  "calendar_rolling_means"])
 def test_larger_tables_are_shuffled_in_more_parts(spark, data_root, monkeypatch, name):
     """What a task holds after a shuffle then doesn't grow with the log; a higher number stays."""
     folder = f"{data_root}/sf0.001"
