@@ -25,6 +25,7 @@ _PLACE = _rng.integers(1, 2**63, 1 << 12, dtype=np.uint64) * np.uint64(2) + np.u
 _SLOT = _rng.integers(1, 2**63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_CASED_VALUE[_SPACE] = _BYTE_VALUE[_SPACE] = 0
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -38,21 +39,23 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def _hash_block(data: np.ndarray, breaks: np.ndarray, byte_value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes and word starts of a byte block; ``breaks`` are places where a text begins."""
-    word = ~_SPACE[data]
+    word = (data != 32) & (data - np.uint8(9) > 4)  # comparing is faster than looking each byte up
     first = word.copy()
     first[1:] &= ~word[:-1]
     breaks = breaks[breaks < len(data)]
     first[breaks] = word[breaks]
-    at = np.flatnonzero(word)
     starts = np.flatnonzero(first)
     if not len(starts):
         return np.empty(0, np.uint64), starts
-    number = np.searchsorted(at, starts)
-    lengths = np.diff(np.append(number, len(at)))
-    place = np.arange(len(at), dtype=np.int64) - np.repeat(number, lengths)
-    values = byte_value[data[at]] * _PLACE[place & (len(_PLACE) - 1)]
-    far = np.flatnonzero(place >= len(_PLACE))
-    if len(far):  # a weight for each further stretch of a long word, so that no two places weigh the same
+    last = word.copy()
+    last[:-1] &= ~word[1:] | first[1:]
+    lengths = np.flatnonzero(last) - starts + 1
+    # The white space after a word counts as part of it here; its bytes have the value 0.
+    number = starts - starts[0]
+    place = np.arange(len(data) - starts[0]) - np.repeat(number, np.diff(np.append(starts, len(data))))
+    values = byte_value[data[starts[0]:]] * _PLACE[place & (len(_PLACE) - 1)]
+    if lengths.max() > len(_PLACE):  # a weight for each further stretch of a long word, so that no two places weigh the same
+        far = np.flatnonzero(place >= len(_PLACE))
         values[far] *= mix((place[far] // len(_PLACE)).astype(np.uint64)) | np.uint64(1)
     return mix(np.add.reduceat(values, number) + lengths.astype(np.uint64)), starts
 
@@ -126,14 +129,11 @@ def hash_shingles(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np
     made = np.where(counts >= width, counts - width + 1, np.minimum(counts, 1))
     out = np.concatenate([[0], np.cumsum(made)]).astype(np.int64)
     first = np.repeat(bounds[:-1] - out[:-1], made) + np.arange(out[-1])
-    left = np.repeat(bounds[1:], made) - first
     padded = np.append(words, np.zeros(width, np.uint64))
-    total = np.zeros(len(first), np.uint64)
-    for k in range(width):
-        w = padded[first + k] * _SLOT[k]
-        if k:
-            w[left <= k] = 0
-        total += w
+    total = sum(padded[k:k + len(words)] * _SLOT[k] for k in range(width))[first]
+    # Texts with too few words must not take in those of the next one.
+    few = np.flatnonzero((counts > 0) & (counts < width))
+    total[out[few]] = sum(np.where(counts[few] > k, padded[bounds[few] + k], np.uint64(0)) * _SLOT[k] for k in range(width))
     return mix(total), out
 
 

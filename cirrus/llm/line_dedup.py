@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cirrus.llm import sketch
 from cirrus.llm.batches import append_columns, parts, set_aside, settle
-from cirrus.llm.hashing import distinct_sets, hash_shingles, hash_words, mix, text_buffers
+from cirrus.llm.hashing import hash_shingles, hash_words, mix, text_buffers
 from cirrus.llm.sharing import sharing_rows
 
 _PLACE = "doc bigint, line bigint"
@@ -39,6 +39,37 @@ def _line_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return np.append(starts, offsets[-1]), owner, number
 
 
+def _token_order(line: np.ndarray, count: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Order of tokens by line, count and hash.
+
+    Line, count and as much of the hash as there is room for are sorted as one number, which takes a fraction
+    of the time. Should unlike tokens agree in it, all three are compared.
+    """
+    if not len(tokens):
+        return np.empty(0, np.int64)
+    high = 64 - int(line.max()).bit_length()
+    low = high - int(count.max()).bit_length()
+    if 0 < low < 64:
+        packed = tokens >> np.uint64(64 - low) | count.astype(np.uint64) << np.uint64(low)
+        if high < 64:
+            packed |= line.astype(np.uint64) << np.uint64(high)
+        order = np.argsort(packed)
+        packed, sorted_tokens = packed[order], tokens[order]
+        if not ((packed[1:] == packed[:-1]) & (sorted_tokens[1:] != sorted_tokens[:-1])).any():
+            return order
+    return np.lexsort((tokens, count, line))
+
+
+def _distinct_tokens(line: np.ndarray, tokens: np.ndarray,
+                     counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each line's distinct tokens in order, the line of each, and the lines of those left out as repeats."""
+    order = _token_order(line, np.zeros(len(tokens), np.uint32) if counts is None else counts[sketch.slots(tokens)], tokens)
+    tokens, line = tokens[order], line[order]
+    fresh = np.ones(len(tokens), bool)
+    fresh[1:] = (tokens[1:] != tokens[:-1]) | (line[1:] != line[:-1])
+    return tokens[fresh], line[fresh], line[~fresh]
+
+
 class Lines:
     """The lines of a batch of texts as token sets; ``counts`` order the tokens."""
 
@@ -48,11 +79,7 @@ class Lines:
         words, bounds = hash_words(self.data, self.starts)
         tokens, ends = hash_shingles(words, bounds, width)
         line = np.repeat(np.arange(len(self.text)), np.diff(ends))
-        order = np.lexsort((tokens, line)) if counts is None else np.lexsort((tokens, counts[sketch.slots(tokens)], line))
-        tokens, line = tokens[order], line[order]
-        fresh = np.ones(len(tokens), bool)
-        fresh[1:] = (tokens[1:] != tokens[:-1]) | (line[1:] != line[:-1])
-        self.tokens, self.line = tokens[fresh], line[fresh]
+        self.tokens, self.line, _ = _distinct_tokens(line, tokens, counts)
         self.size = np.bincount(self.line, minlength=len(self.text))
         self.first = np.concatenate([[0], np.cumsum(self.size)])
         #: A value that equal token sets share.
@@ -87,17 +114,16 @@ def _prefixes(percent: int):
     """
     def make(lines: Lines, doc: np.ndarray, seen: dict[int, int]) -> list[np.ndarray]:
         new = np.zeros(len(doc), bool)
-        for i in np.flatnonzero(lines.size):
-            kind, at = int(lines.kind[i]), (int(doc[i]) << 32) + int(lines.number[i])
+        every = np.flatnonzero(lines.size)
+        for i, kind, d, n in zip(*[x.tolist() for x in (every, lines.kind[every], doc[every], lines.number[every])], strict=True):
+            at = (d << 32) + n
             if kind not in seen or at < seen[kind]:
                 seen[kind] = at
                 new[i] = True
         place = np.arange(len(lines.line)) - lines.first[lines.line]
         size = lines.size[lines.line]
         use = new[lines.line] & (place < size + (-percent * size // 100) + 1)
-        line = lines.line[use]
-        every = np.flatnonzero(lines.size)
-        line = np.append(line, every)
+        line = np.append(lines.line[use], every)
         return [np.append(lines.tokens[use].view(np.int64), lines.kind[every]), doc[line], lines.number[line],
                 np.append((size[use] << 32) + place[use], np.full(len(every), -1))]
     return make
@@ -128,13 +154,16 @@ def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The later places (doc, line) of the pairs whose lines are similar enough."""
     def build():
+        def distinct(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            tokens, ends = hash_shingles(*hash_words(*text_buffers(texts)), width)
+            return _distinct_tokens(np.repeat(np.arange(len(texts)), np.diff(ends)), tokens)[:2]
+
         def compare(a: pa.Array, b: pa.Array) -> list:
-            left, right = (distinct_sets(*hash_shingles(*hash_words(*text_buffers(x)), width)) for x in (a, b))
-            out = []
-            for x, y in zip(left, right, strict=True):
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                out.append(100 * both >= percent * (len(x) + len(y) - both))
-            return [pa.array(out, pa.bool_())]
+            (left, left_pair), (right, right_pair) = distinct(a), distinct(b)
+            # Of the distinct tokens of both lines, those that come twice are shared.
+            _, union, both = _distinct_tokens(np.append(left_pair, right_pair), np.append(left, right))
+            union, both = (np.bincount(x, minlength=len(a)) for x in (union, both))
+            return [pa.array(100 * both >= percent * union, pa.bool_())]
         return compare
 
     joined = (pairs.join(texts.withColumnRenamed("text", "a"), ["doc", "line"])

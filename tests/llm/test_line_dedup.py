@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+
 from cirrus.llm import jobs, line_dedup
 
 
@@ -31,6 +33,21 @@ def brute(docs):
     return out
 
 
+def test_packed_order_equals_comparing_line_count_and_hash():
+    """Also where unlike tokens agree in all that fits into the packed number."""
+    rng = np.random.default_rng(5)
+    line = np.sort(rng.integers(0, 50, 4000))
+    count = rng.integers(0, 3, 4000).astype(np.uint32)
+    spread = rng.integers(0, 2**63, 4000, dtype=np.uint64) * np.uint64(2)
+    close = rng.integers(0, 9, 4000).astype(np.uint64)
+    for tokens in (spread, close):
+        for counts in (count, count * np.uint32(2**30), np.zeros(4000, np.uint32)):
+            order = line_dedup._token_order(line, counts, tokens)
+            assert sorted(order) == list(range(4000))
+            told = list(zip(line[order], counts[order], tokens[order], strict=True))
+            assert told == sorted(told)
+
+
 def test_equals_comparing_all_lines(spark):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(300)]
